@@ -222,3 +222,172 @@ def reconciliation_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FX feed with its declared schema."""
     return read_fx(spark, source_paths(data_dir)["fx_rates"])
+
+
+# ------------------------------------------------- sinks, warehouse, jobs
+# These reports write into a new folder under the session's shared working
+# folder (``spark.checkpoint.dir``) and return what they read back.
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger written as CSV with a header and read back by column name."""
+    from ledgerwatch.session import new_run_dir
+    from ledgerwatch.sources.csvio import round_trip_csv
+    from ledgerwatch.sources.schemas import LEDGER_SCHEMA
+    return round_trip_csv(spark, ledger_load(spark, data_dir), new_run_dir(spark, "csv_round_trip"),
+                          LEDGER_SCHEMA)
+
+
+def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from ledgerwatch.plans.exports import CSV_EXPORTS, export_csv
+    from ledgerwatch.session import new_run_dir
+    m = _model(spark, data_dir)
+    table = {"account_summary": lambda: m.summary,
+             "jurisdiction_exposure": lambda: m.exposure,
+             "structuring_flags": lambda: m.flags,
+             "flagged_transactions": lambda: m.flagged_transactions}[name]()
+    return export_csv(spark, table, f"{new_run_dir(spark, 'exports')}/{name}", CSV_EXPORTS[name])
+
+
+def account_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return _export(spark, data_dir, "account_summary") \
+        .orderBy(F.desc("total_volume_usd"), F.asc("account_id"))
+
+
+def jurisdiction_exposure_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return _export(spark, data_dir, "jurisdiction_exposure") \
+        .orderBy(F.desc_nulls_last("total_volume_usd"), F.asc_nulls_last("jurisdiction"))
+
+
+def structuring_flags_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export(spark, data_dir, "structuring_flags")
+
+
+def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all five exports and count the rows each reads back."""
+    from ledgerwatch.plans.exports import export_row_counts, write_exports
+    from ledgerwatch.session import new_run_dir
+    m = _model(spark, data_dir)
+    read_back = write_exports(spark, new_run_dir(spark, "exports"), {
+        "account_summary": m.summary,
+        "flagged_transactions": m.flagged_transactions,
+        "jurisdiction_exposure": m.exposure,
+        "structuring_flags": m.flags,
+    }, m.kpis)
+    return export_row_counts(read_back)
+
+
+def executive_kpis_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive KPIs written as one JSON object and read back."""
+    from ledgerwatch.plans.exports import export_json_object
+    from ledgerwatch.session import new_run_dir
+    return export_json_object(spark, _model(spark, data_dir).kpis,
+                              f"{new_run_dir(spark, 'exports')}/executive_kpis")
+
+
+def _published(spark: SparkSession, data_dir: str):
+    from ledgerwatch.plans.warehouse import Warehouse
+    from ledgerwatch.session import new_run_dir
+    m = _model(spark, data_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    run_id = wh.publish({"dim_accounts": m.register, "fact_transactions": m.fact,
+                         "account_summary": m.summary, "structuring_flags": m.flags})
+    return wh, run_id
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four reporting tables and count the stored rows."""
+    wh, run_id = _published(spark, data_dir)
+    return wh.row_counts(run_id)
+
+
+def fact_lookup_by_account_time(spark: SparkSession, data_dir: str,
+                                account_id: str = "ACC-100007",
+                                start: str = "2024-03-01 00:00:00",
+                                end: str = "2024-04-01 00:00:00") -> DataFrame:
+    """One account's fact rows in [start, end), read from the stored fact table."""
+    wh, run_id = _published(spark, data_dir)
+    return wh.lookup_account(account_id, start, end, run_id)
+
+
+def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
+    """Run a SQL question over the stored tables (default: exposure per jurisdiction)."""
+    from ledgerwatch.plans.warehouse import EXPOSURE_BY_JURISDICTION_SQL
+    wh, _ = _published(spark, data_dir)
+    return wh.sql(query or EXPOSURE_BY_JURISDICTION_SQL)
+
+
+def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, split and write the ledger; returns the quarantine log."""
+    from ledgerwatch.plans import jobs
+    from ledgerwatch.session import new_run_dir
+    return jobs.data_quality_run(spark, data_dir, new_run_dir(spark, "data_quality"))
+
+
+def compliance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full job; one headline row, or no rows when the gate halts the run."""
+    import logging
+
+    from ledgerwatch.plans import jobs
+    from ledgerwatch.session import new_run_dir
+    from ledgerwatch.sources.schemas import HEADLINE_SCHEMA
+    try:
+        return jobs.compliance_run(spark, data_dir, new_run_dir(spark, "compliance")).headline
+    except checks.ValidationFailed as failed:
+        logging.getLogger(__name__).error("compliance run halted: %s", failed)
+        return spark.createDataFrame([], HEADLINE_SCHEMA)
+
+
+# ------------------------------------------------------ synthetic sources
+
+def sources_load_or_generate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each source where it exists, else build, store and read it back."""
+    from pyspark.sql import functions as F
+
+    from ledgerwatch.sources import synthetic
+    from ledgerwatch.sources.load_or_generate import load_or_generate
+    from ledgerwatch.sources.schemas import FX_SCHEMA, GENERATED_LEDGER_SCHEMA, REGISTER_SCHEMA, LEDGER_SCHEMA
+    paths = source_paths(data_dir)
+    register, reg_new = load_or_generate(
+        spark, paths["account_register"], REGISTER_SCHEMA,
+        lambda: synthetic.generate_accounts(spark, 500, 42))
+    ledger_schema = LEDGER_SCHEMA if not reg_new else GENERATED_LEDGER_SCHEMA
+    ledger, led_new = load_or_generate(
+        spark, paths["ledger_entries"], ledger_schema,
+        lambda: synthetic.generate_transactions(spark, register, 20000, 42))
+    fx, fx_new = load_or_generate(
+        spark, paths["fx_rates"], FX_SCHEMA, lambda: synthetic.reference_fx_rates(spark, 42))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("source"), "row_count", F.lit(new).alias("generated"))
+             for name, df, new in (("account_register", register, reg_new),
+                                   ("ledger_entries", ledger, led_new), ("fx_rates", fx, fx_new))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def generated_accounts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic register as large as the given one (its rows are not read)."""
+    from ledgerwatch.sources import synthetic
+    n = register_load(spark, data_dir).count()
+    return synthetic.generate_accounts(spark, n, seed)
+
+
+def generated_transactions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A synthetic ledger over the given register's accounts, sized like the given ledger."""
+    from ledgerwatch.sources import synthetic
+    n = ledger_load(spark, data_dir).count()
+    return synthetic.generate_transactions(spark, register_load(spark, data_dir), n, seed)
+
+
+def defect_injection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The standard ledger defects planted into the given ledger's payment columns."""
+    from ledgerwatch.sources import synthetic
+    from ledgerwatch.sources.schemas import GENERATED_LEDGER_SCHEMA
+    cols = [f.name for f in GENERATED_LEDGER_SCHEMA.fields]
+    return synthetic.inject_defects(ledger_load(spark, data_dir).select(*cols), seed)
+
+
+def defect_injection_register(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The given register with exactly 1% (at least one) KYC values set null."""
+    from ledgerwatch.sources import synthetic
+    return synthetic.inject_register_defects(register_load(spark, data_dir), seed)
