@@ -65,6 +65,7 @@ def _early_reason(min_amount: float):
 
 def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 min_amount: float = 0.01, seen_ids: DataFrame | None = None,
+                order_by: tuple[str, ...] = ("ingest_seq",),
                 max_broadcast_ids: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The ledger with a ``reason`` column (null for clean rows).
 
@@ -73,9 +74,10 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     duplicates.  This is how incremental and streaming runs judge duplicates
     across batches.
 
-    The ledger may carry the hidden ``_delivery_pos`` column; it decides which
-    of several identical copies stays.  Without it, copies are ranked by a
-    window over the repeated IDs only.
+    ``order_by`` ranks the rows of one transaction_id; the first stays.  The
+    ledger may carry the hidden ``_delivery_pos`` column; it decides which of
+    several identical copies stays.  Without it, copies are ranked by a window
+    over the repeated IDs only.
     """
     has_pos = POSITION_COL in ledger.columns
     marked = mark_references(ledger, register, fx).withColumn(_EARLY, _early_reason(min_amount))
@@ -93,7 +95,7 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     repeated = (ledger.groupBy("transaction_id").count()
                 .filter(F.col("count") > 1).select("transaction_id"))
     broadcastable = bounded_count(repeated, max_broadcast_ids) <= max_broadcast_ids
-    order = [F.col("ingest_seq")] + ([F.col(POSITION_COL)] if has_pos else [])
+    order = [F.col(c) for c in order_by] + ([F.col(POSITION_COL)] if has_pos else [])
     rank_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
 
     if broadcastable:
@@ -118,7 +120,7 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
         tagged = tagged.withColumn("reason", F.coalesce(F.col(_EARLY), F.when(is_dup, F.lit(DUPLICATE))))
         tagged = tagged.drop(_KEEP)
     else:
-        w = Window.partitionBy("transaction_id").orderBy(F.col("ingest_seq"))
+        w = Window.partitionBy("transaction_id").orderBy(*[F.col(c) for c in order_by])
         ranked = contenders.withColumn(
             "reason", F.when(F.row_number().over(w) > 1, F.lit(DUPLICATE)))
         others = marked.filter(~(F.col(_MULTI) & F.col(_EARLY).isNull())) \

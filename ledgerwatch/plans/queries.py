@@ -391,3 +391,28 @@ def defect_injection_register(spark: SparkSession, data_dir: str, seed: int = 42
     """The given register with exactly 1% (at least one) KYC values set null."""
     from ledgerwatch.sources import synthetic
     return synthetic.inject_register_defects(register_load(spark, data_dir), seed)
+
+
+# ---------------------------------------------------- incremental facts
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the fact table by daily delivery batches and return the stored table.
+
+    All but the last two delivery days are caught up in one job; the last two
+    are merged one day at a time, and the final day is merged a second time,
+    which changes nothing.
+    """
+    from ledgerwatch.plans.incremental import FactStore, delivery_dates
+    from ledgerwatch.session import new_run_dir
+    from ledgerwatch.sources.tables import load_sources
+    src = load_sources(spark, data_dir, with_position=True)
+    store = FactStore(spark, new_run_dir(spark, "fact_store"), src.register, src.fx)
+    days = delivery_dates(src.ledger)
+    head, tail = days[:-2], days[-2:]
+    if head:
+        store.merge_pending(src.ledger, head)
+    for day in tail:
+        store.merge_batch(src.ledger, day)
+    if tail:
+        store.merge_batch(src.ledger, tail[-1])
+    return store.fact()

@@ -270,7 +270,10 @@ FROM counted, (VALUES (3), (4), (5)) k(min_count)
 GROUP BY ALL
 """
 
-VALIDATION_REPORT_SQL = _BASE + """,
+
+def _report_sql(ledger_relation: str) -> str:
+    """The ten default checks over the register, ``ledger_relation`` and the FX feed."""
+    return _BASE + """,
 reg AS (
     SELECT count(*) AS n, count(DISTINCT struct_pack(account_id)) AS d,
            count_if(risk_rating IS NULL OR risk_rating NOT IN ('LOW', 'MEDIUM', 'HIGH')) AS bad_rating,
@@ -284,32 +287,142 @@ led AS (
            count_if(NOT EXISTS (SELECT 1 FROM fx_rates f
                                 WHERE f.currency IS NOT DISTINCT FROM l.currency)) AS unknown,
            count_if(amount < 0.01) AS low
-    FROM ledger l
-)
-SELECT * FROM (
+    FROM """ + ledger_relation + """ l
+),
+report AS (
     SELECT 1 AS check_no, 'required_columns[accounts]' AS name, 'CRITICAL' AS severity, true AS passed,
-           CAST(0 AS BIGINT) AS failing_count, 'all required columns present' AS detail
-    UNION ALL SELECT 2, 'required_columns[transactions]', 'CRITICAL', true, 0, 'all required columns present'
-    UNION ALL SELECT 3, 'required_columns[fx_rates]', 'CRITICAL', true, 0, 'all required columns present'
+           CAST(0 AS BIGINT) AS failing_count, 'all required columns present' AS detail,
+           CAST(NULL AS DOUBLE) AS null_rate
+    UNION ALL SELECT 2, 'required_columns[transactions]', 'CRITICAL', true, 0, 'all required columns present', NULL
+    UNION ALL SELECT 3, 'required_columns[fx_rates]', 'CRITICAL', true, 0, 'all required columns present', NULL
     UNION ALL SELECT 4, 'accounts.account_id uniqueness', 'CRITICAL', n - d = 0, n - d,
-                     printf('%d duplicate values in ''account_id''', n - d) FROM reg
+                     printf('%d duplicate values in ''account_id''', n - d), NULL FROM reg
     UNION ALL SELECT 5, 'transactions.transaction_id uniqueness', 'CRITICAL', n - d = 0, n - d,
-                     printf('%d duplicate values in ''transaction_id''', n - d) FROM led
+                     printf('%d duplicate values in ''transaction_id''', n - d), NULL FROM led
     UNION ALL SELECT 6, 'referential_integrity[transactions.account_id -> accounts.account_id]', 'CRITICAL',
-                     orphans = 0, orphans, printf('%d transactions reference a nonexistent account_id', orphans)
-              FROM led
+                     orphans = 0, orphans, printf('%d transactions reference a nonexistent account_id', orphans),
+                     NULL FROM led
     UNION ALL SELECT 7, 'referential_integrity[transactions.currency -> fx_rates.currency]', 'CRITICAL',
-                     unknown = 0, unknown, printf('%d transactions use a currency with no FX rate on file', unknown)
-              FROM led
+                     unknown = 0, unknown, printf('%d transactions use a currency with no FX rate on file', unknown),
+                     NULL FROM led
     UNION ALL SELECT 8, 'range_check[transactions.amount]', 'CRITICAL', low = 0, low,
-                     printf('%d transactions have amount < 0.01', low) FROM led
+                     printf('%d transactions have amount < 0.01', low), NULL FROM led
     UNION ALL SELECT 9, 'accounts.risk_rating domain', 'CRITICAL', bad_rating = 0, bad_rating,
-                     printf('%d rows have a ''risk_rating'' value outside [''LOW'', ''MEDIUM'', ''HIGH'']', bad_rating)
-              FROM reg
+                     printf('%d rows have a ''risk_rating'' value outside [''LOW'', ''MEDIUM'', ''HIGH'']', bad_rating),
+                     NULL FROM reg
     UNION ALL SELECT 10, 'accounts.kyc_status null rate', 'WARNING',
                      COALESCE(kyc_nulls / n <= 0.02, false), kyc_nulls,
                      printf('null rate %s (threshold 2.00%%)',
-                            CASE WHEN n = 0 THEN 'nan%' ELSE printf('%.2f%%', 100.0 * kyc_nulls / n) END)
+                            CASE WHEN n = 0 THEN 'nan%' ELSE printf('%.2f%%', 100.0 * kyc_nulls / n) END),
+                     CASE WHEN n = 0 THEN NULL ELSE kyc_nulls / n END
               FROM reg
-) ORDER BY check_no
+)
+"""
+
+
+_REPORT_COLS = "check_no, name, severity, passed, failing_count, detail"
+
+VALIDATION_REPORT_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report ORDER BY check_no"
+
+REVALIDATION_GATE_SQL = _report_sql("clean") + f"SELECT {_REPORT_COLS} FROM report ORDER BY check_no"
+
+VALIDATION_VERDICT_SQL = _report_sql("ledger") + """
+SELECT count_if(severity = 'CRITICAL' AND NOT passed) = 0 AS is_valid,
+       COALESCE(list(name ORDER BY check_no) FILTER (WHERE severity = 'CRITICAL' AND NOT passed), [])
+           AS critical_failures,
+       COALESCE(list(name ORDER BY check_no) FILTER (WHERE severity = 'WARNING' AND NOT passed), [])
+           AS warnings
+FROM report
+"""
+
+VALIDATION_SUMMARY_TEXT_SQL = _report_sql("ledger") + """
+SELECT check_no, name, severity,
+       CASE WHEN passed THEN 'PASS' ELSE printf('FAIL (%d rows)', failing_count) END AS status,
+       detail,
+       CASE WHEN (SELECT count_if(severity = 'CRITICAL' AND NOT passed) FROM report) = 0
+            THEN 'VALID -- pipeline may proceed' ELSE 'INVALID -- pipeline halted' END AS verdict
+FROM report ORDER BY check_no
+"""
+
+CHECK_REQUIRED_COLUMNS_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no <= 3"
+
+CHECK_KEY_UNIQUENESS_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no IN (4, 5)"
+
+CHECK_ACCOUNT_REFS_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no = 6"
+
+CHECK_CURRENCY_REFS_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no = 7"
+
+CHECK_AMOUNT_RANGE_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no = 8"
+
+CHECK_RISK_RATING_DOMAIN_SQL = _report_sql("ledger") + f"SELECT {_REPORT_COLS} FROM report WHERE check_no = 9"
+
+CHECK_KYC_NULL_RATE_SQL = (_report_sql("ledger")
+                           + f"SELECT {_REPORT_COLS}, null_rate FROM report WHERE check_no = 10")
+
+CHECK_FX_CURRENCY_UNIQUENESS_SQL = """
+SELECT 'fx_rates.currency uniqueness' AS name, 'CRITICAL' AS severity,
+       count(*) - count(DISTINCT struct_pack(currency)) = 0 AS passed,
+       count(*) - count(DISTINCT struct_pack(currency)) AS failing_count,
+       printf('%d duplicate values in ''currency''', count(*) - count(DISTINCT struct_pack(currency))) AS detail
+FROM fx_rates
+"""
+
+LEDGER_LOAD_SQL = _BASE + f"SELECT {_LEDGER_COLS} FROM ledger"
+
+REGISTER_LOAD_SQL = """
+SELECT account_id, client_name, account_type, jurisdiction, risk_rating, onboarding_date, kyc_status
+FROM account_register
+"""
+
+FACT_LOOKUP_BY_ACCOUNT_TIME_SQL = _BASE + f"""
+SELECT {_FACT_COLS} FROM fact
+WHERE account_id = 'ACC-100007'
+  AND "timestamp" >= TIMESTAMP '2024-03-01 00:00:00' AND "timestamp" < TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+WAREHOUSE_PUBLISH_SQL = _BASE + """
+SELECT 'dim_accounts' AS table_name, (SELECT count(*) FROM account_register) AS row_count
+UNION ALL SELECT 'fact_transactions', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'account_summary', (SELECT count(*) FROM summary)
+UNION ALL SELECT 'structuring_flags', (SELECT count(*) FROM flags)
+"""
+
+REPORT_EXPORTS_SQL = _BASE + """
+SELECT 'account_summary' AS export_name, (SELECT count(*) FROM summary) AS row_count
+UNION ALL SELECT 'flagged_transactions',
+                 (SELECT count(*) FROM fact WHERE is_large_transaction OR is_high_risk_counterparty)
+UNION ALL SELECT 'jurisdiction_exposure', (SELECT count(*) FROM exposure)
+UNION ALL SELECT 'structuring_flags', (SELECT count(*) FROM flags)
+UNION ALL SELECT 'executive_kpis', 1
+"""
+
+RECONCILIATION_CONTROLS_SQL = _BASE + """,
+v AS (
+    SELECT (SELECT count(*) FROM ledger_entries) AS ledger_rows,
+           (SELECT count(*) FROM clean) AS clean_rows,
+           (SELECT count(*) FROM tagged WHERE reason IS NOT NULL) AS quarantined_rows,
+           (SELECT count(*) FROM fact) AS fact_rows,
+           (SELECT COALESCE(sum(cents), 0) FROM fact) AS fact_cents,
+           (SELECT count_if(is_large_transaction) FROM fact) AS fact_large,
+           (SELECT COALESCE(sum(transaction_count), 0) FROM summary) AS summary_count,
+           (SELECT COALESCE(sum(CAST(round_even(total_volume_usd * 100, 0) AS BIGINT)), 0) FROM summary)
+               AS summary_cents,
+           (SELECT COALESCE(sum(CAST(round_even(total_volume_usd * 100, 0) AS BIGINT)), 0) FROM exposure)
+               AS exposure_cents,
+           (SELECT COALESCE(sum(large_transaction_count), 0) FROM exposure) AS exposure_large
+)
+SELECT 'ledger_split' AS control, CAST(ledger_rows AS DOUBLE) AS left_value,
+       CAST(clean_rows + quarantined_rows AS DOUBLE) AS right_value,
+       ledger_rows = clean_rows + quarantined_rows AS passed FROM v
+UNION ALL SELECT 'fact_rows', fact_rows, clean_rows, fact_rows = clean_rows FROM v
+UNION ALL SELECT 'summary_count', summary_count, fact_rows, summary_count = fact_rows FROM v
+UNION ALL SELECT 'summary_volume', summary_cents / 100.0, fact_cents / 100.0, summary_cents = fact_cents FROM v
+UNION ALL SELECT 'exposure_volume', exposure_cents / 100.0, fact_cents / 100.0, exposure_cents = fact_cents FROM v
+UNION ALL SELECT 'exposure_large', exposure_large, fact_large, exposure_large = fact_large FROM v
+"""
+
+SOURCES_LOAD_OR_GENERATE_SQL = """
+SELECT 'account_register' AS source, (SELECT count(*) FROM account_register) AS row_count, false AS generated
+UNION ALL SELECT 'ledger_entries', (SELECT count(*) FROM ledger_entries), false
+UNION ALL SELECT 'fx_rates', (SELECT count(*) FROM fx_rates), false
 """
