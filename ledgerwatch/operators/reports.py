@@ -108,17 +108,24 @@ def executive_kpis(register: DataFrame, fact: DataFrame, log: DataFrame,
                       cents_to_usd(F.col("total_volume_cents")).alias("total_volume_usd"))
 
 
-def review_queue(scores: DataFrame, summary: DataFrame, flags: DataFrame) -> DataFrame:
-    """Accounts banded HIGH or flagged for structuring, reasons side by side."""
-    s = scores.select("account_id", "compliance_priority", "compliance_score")
-    v = summary.select(F.col("account_id").alias("_v_id"), "total_volume_usd")
+def review_queue(summary: DataFrame, flags: DataFrame, rate_cutoff: float = 0.15) -> DataFrame:
+    """Accounts banded HIGH or flagged for structuring, reasons side by side.
+
+    One row per account; should the register repeat an account, its highest
+    score is shown.
+    """
+    from ledgerwatch.operators.risk import compliance_score, priority_band
+    scored = summary.select("account_id", compliance_score(rate_cutoff).cast("int").alias("score"),
+                            "total_volume_usd")
+    best = scored.groupBy("account_id").agg(F.max("score").alias("compliance_score"),
+                                            F.max("total_volume_usd").alias("total_volume_usd"))
     f = flags.select(F.col("account_id").alias("_f_id"), "window_end", "transactions_in_window",
                      F.lit(True).alias("_flagged"))
-    joined = (s.join(v, s["account_id"] == v["_v_id"], "inner")
-              .join(f, s["account_id"] == f["_f_id"], "left"))
+    joined = best.join(f, best["account_id"] == f["_f_id"], "left")
     flagged = F.coalesce(F.col("_flagged"), F.lit(False))
-    return (joined.filter((F.col("compliance_priority") == "HIGH") | flagged)
-            .select("account_id", "compliance_priority",
+    band = priority_band(F.col("compliance_score"))
+    return (joined.filter((band == "HIGH") | flagged)
+            .select("account_id", band.alias("compliance_priority"),
                     F.col("compliance_score").cast("int").alias("compliance_score"),
                     "total_volume_usd", flagged.alias("structuring_flagged"),
                     "window_end", F.col("transactions_in_window").cast("bigint")))

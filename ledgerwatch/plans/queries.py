@@ -210,7 +210,7 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.review_queue(m.scores, m.summary, m.flags)
+    return reports.review_queue(m.summary, m.flags)
 
 
 def reconciliation_controls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,17 +59,29 @@ fact AS (
                AS is_high_risk_jurisdiction_account
     FROM fact0
 ),
-summary0 AS (
-    SELECT account_id, client_name, account_type, jurisdiction, risk_rating, kyc_status,
+usd AS (
+    SELECT c.*, CAST(round_even(c.amount * f.usd_rate * 100, 0) AS BIGINT) AS cents
+    FROM clean c
+    LEFT JOIN (SELECT currency, CASE WHEN isnan(usd_rate) THEN NULL ELSE usd_rate END AS usd_rate
+               FROM fx_rates) f ON c.currency IS NOT DISTINCT FROM f.currency
+),
+acct AS (
+    SELECT account_id,
            count(transaction_id) AS transaction_count,
-           COALESCE(sum(cents), 0) / 100.0 AS total_volume_usd,
-           round_even(sum(cents) / count(cents), 0) / 100.0 AS avg_transaction_usd,
-           max(amount_usd) AS max_transaction_usd,
-           CAST(count_if(is_large_transaction) AS BIGINT) AS large_transaction_count,
-           CAST(count_if(is_high_risk_counterparty) AS BIGINT) AS high_risk_counterparty_count
-    FROM fact
-    WHERE account_id IS NOT NULL
-    GROUP BY ALL
+           sum(cents) AS usd_cents, count(cents) AS usd_count,
+           max(cents) / 100.0 AS max_transaction_usd,
+           CAST(count_if(cents >= 1000000) AS BIGINT) AS large_transaction_count,
+           CAST(count_if(COALESCE(counterparty_country IN ('KP', 'IR', 'SY', 'MM', 'AF'), false)) AS BIGINT)
+               AS high_risk_counterparty_count
+    FROM usd WHERE account_id IS NOT NULL GROUP BY account_id
+),
+summary0 AS (
+    SELECT a.account_id, r.client_name, r.account_type, r.jurisdiction, r.risk_rating, r.kyc_status,
+           a.transaction_count,
+           COALESCE(a.usd_cents, 0) / 100.0 AS total_volume_usd,
+           round_even(a.usd_cents / a.usd_count, 0) / 100.0 AS avg_transaction_usd,
+           a.max_transaction_usd, a.large_transaction_count, a.high_risk_counterparty_count
+    FROM acct a JOIN account_register r ON a.account_id IS NOT DISTINCT FROM r.account_id
 ),
 scores AS (
     SELECT *,
@@ -221,14 +233,23 @@ SELECT (SELECT count(*) FROM account_register) AS accounts_reported,
        (SELECT COALESCE(sum(cents), 0) / 100.0 FROM fact) AS total_volume_usd
 """
 
-REVIEW_QUEUE_SQL = _BASE + """
-SELECT s.account_id, s.compliance_priority,
-       CAST(rating_points + large_points + high_risk_points + kyc_points AS INTEGER) AS compliance_score,
-       s.total_volume_usd, f.account_id IS NOT NULL AS structuring_flagged,
+REVIEW_QUEUE_SQL = _BASE + """,
+scored AS (
+    SELECT account_id, total_volume_usd,
+           CAST(rating_points + large_points + high_risk_points + kyc_points AS INTEGER) AS compliance_score
+    FROM scores
+),
+best AS (
+    SELECT account_id, max(compliance_score) AS compliance_score, max(total_volume_usd) AS total_volume_usd
+    FROM scored GROUP BY account_id
+)
+SELECT b.account_id,
+       CASE WHEN b.compliance_score <= 0 THEN 'LOW' WHEN b.compliance_score <= 2 THEN 'MEDIUM'
+            ELSE 'HIGH' END AS compliance_priority,
+       b.compliance_score, b.total_volume_usd, f.account_id IS NOT NULL AS structuring_flagged,
        f.window_end, f.transactions_in_window
-FROM summary s JOIN scores p USING (account_id)
-LEFT JOIN flags f ON f.account_id = s.account_id
-WHERE s.compliance_priority = 'HIGH' OR f.account_id IS NOT NULL
+FROM best b LEFT JOIN flags f ON f.account_id = b.account_id
+WHERE b.compliance_score >= 3 OR f.account_id IS NOT NULL
 """
 
 ROLLING_ACTIVITY_SQL = _BASE + """
