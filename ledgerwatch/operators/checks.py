@@ -196,7 +196,7 @@ def with_reference_markers(ledger: DataFrame, register: DataFrame, fx: DataFrame
     if "account_id" in ledger.columns and "account_id" in register.columns:
         out = mark_known(out, "account_id", register, "account_id", ACCOUNT_KNOWN)
     if "currency" in ledger.columns and "currency" in fx.columns:
-        out = mark_known(out, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=True)
+        out = mark_known(out, "currency", fx, "currency", CURRENCY_KNOWN)
     return out
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents_to_usd, usd_cents
 from ledgerwatch.functions.predicates import in_list
-from ledgerwatch.operators.joins import broadcast_if_small
 from ledgerwatch.sources.schemas import ACCOUNT_CONTEXT, FACT_COLUMNS, LEDGER_COLUMNS
 
 # Country codes treated as high-risk jurisdictions.
@@ -33,11 +32,12 @@ def with_usd(rows: DataFrame, fx: DataFrame, *,
              keep_cents: bool = False) -> DataFrame:
     """Join the FX rate and add ``usd_rate``, ``amount_usd`` and the two row flags.
 
-    The FX feed is a small dimension: it is broadcast once its size is proven.
+    The FX feed is a small dimension; Spark's planner broadcasts it when its
+    stored size is under the broadcast threshold and sort-merges it otherwise.
     With ``keep_cents`` the exact cents are kept in ``_amount_cents`` for
     summing.
     """
-    rates = broadcast_if_small(fx.select(F.col("currency").alias("_fx_currency"), "usd_rate"))
+    rates = fx.select(F.col("currency").alias("_fx_currency"), "usd_rate")
     joined = rows.join(rates, rows["currency"].eqNullSafe(rates["_fx_currency"]), "left") \
         .drop("_fx_currency")
     cents = usd_cents(F.col("amount"), F.col("usd_rate"))

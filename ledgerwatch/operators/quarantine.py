@@ -15,9 +15,11 @@ their reason, row for row, so that clean plus quarantined is the whole ledger.
 The register and FX feed are never cleaned.
 
 Scale notes.  The orphan rule is one join of the ledger with the distinct
-register keys (shuffled on account_id, or broadcast by adaptive execution when
-the register is small); the currency rule is a broadcast of the distinct FX
-currencies, whose size is checked.  The duplicate rule never moves whole
+register keys and the currency rule one join with the distinct FX currencies.
+Spark's planner broadcasts a key side whose stored size is under the broadcast
+threshold (the FX feed always is; a small register is too) and otherwise
+sort-merges it on the key, with adaptive execution splitting a hot account's
+partition.  The duplicate rule never moves whole
 ledger rows by transaction_id: the IDs that occur more than once are found by
 an aggregate over the ID column alone, and if that set is small enough to
 broadcast (checked), the winner of each repeated ID is chosen with a
@@ -54,7 +56,7 @@ _KEEP = "_keep"
 def mark_references(ledger: DataFrame, register: DataFrame, fx: DataFrame) -> DataFrame:
     """Add ``_account_known`` and ``_currency_known`` booleans to the ledger."""
     marked = mark_known(ledger, "account_id", register, "account_id", ACCOUNT_KNOWN)
-    return mark_known(marked, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=True)
+    return mark_known(marked, "currency", fx, "currency", CURRENCY_KNOWN)
 
 
 def _early_reason(min_amount: float):
@@ -166,5 +168,5 @@ def orphan_rows(ledger: DataFrame, register: DataFrame) -> DataFrame:
 
 def unknown_currency_rows(ledger: DataFrame, fx: DataFrame) -> DataFrame:
     """All ledger rows whose currency has no FX row, whatever else is wrong."""
-    marked = mark_known(ledger, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=True)
+    marked = mark_known(ledger, "currency", fx, "currency", CURRENCY_KNOWN)
     return ledger_columns(marked.filter(~F.col(CURRENCY_KNOWN)))
