@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.quarantine import ACCOUNT_KNOWN, CURRENCY_KNOWN
-from ledgerwatch.operators.joins import mark_known
+from ledgerwatch.operators.joins import mark_known, small_enough
 from ledgerwatch.sources.schemas import REPORT_SCHEMA, REQUIRED
 
 CRITICAL = "CRITICAL"
@@ -190,26 +190,30 @@ def ledger_checks(min_amount: float = DEFAULT_MIN_AMOUNT) -> list[Check]:
     ]
 
 
-def with_reference_markers(ledger: DataFrame, register: DataFrame, fx: DataFrame) -> DataFrame:
+def with_reference_markers(ledger: DataFrame, register: DataFrame, fx: DataFrame,
+                           fx_small: bool | None = None) -> DataFrame:
     """Add the account and currency markers where the needed columns exist."""
     out = ledger
     if "account_id" in ledger.columns and "account_id" in register.columns:
         out = mark_known(out, "account_id", register, "account_id", ACCOUNT_KNOWN)
     if "currency" in ledger.columns and "currency" in fx.columns:
-        out = mark_known(out, "currency", fx, "currency", CURRENCY_KNOWN)
+        if fx_small is None:
+            fx_small = small_enough(fx)
+        out = mark_known(out, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=fx_small)
     return out
 
 
 def validation_report(register: DataFrame, ledger: DataFrame, fx: DataFrame, *,
                       min_amount: float = DEFAULT_MIN_AMOUNT,
                       allowed_ratings: Sequence[str] = DEFAULT_RATINGS,
-                      max_null_rate: float = DEFAULT_MAX_NULL_RATE) -> DataFrame:
+                      max_null_rate: float = DEFAULT_MAX_NULL_RATE,
+                      fx_small: bool | None = None) -> DataFrame:
     """The ten default checks, one row each, ordered by check_no."""
     spark = ledger.sparkSession
     schema_rows = required_columns_rows(
         spark, {"accounts": register, "transactions": ledger, "fx_rates": fx})
     reg_rows = evaluate(register, register_checks(allowed_ratings, max_null_rate))
-    led_rows = evaluate(with_reference_markers(ledger, register, fx), ledger_checks(min_amount))
+    led_rows = evaluate(with_reference_markers(ledger, register, fx, fx_small), ledger_checks(min_amount))
     return schema_rows.unionByName(reg_rows).unionByName(led_rows).orderBy("check_no")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents_to_usd, usd_cents
 from ledgerwatch.functions.predicates import in_list
+from ledgerwatch.operators.joins import small_enough
 from ledgerwatch.sources.schemas import ACCOUNT_CONTEXT, FACT_COLUMNS, LEDGER_COLUMNS
 
 # Country codes treated as high-risk jurisdictions.
@@ -29,15 +30,20 @@ AMOUNT_CENTS = "_amount_cents"
 def with_usd(rows: DataFrame, fx: DataFrame, *,
              large_threshold: float = LARGE_TRANSACTION_USD,
              high_risk: Sequence[str] = HIGH_RISK_JURISDICTIONS,
-             keep_cents: bool = False) -> DataFrame:
+             keep_cents: bool = False, fx_small: bool | None = None) -> DataFrame:
     """Join the FX rate and add ``usd_rate``, ``amount_usd`` and the two row flags.
 
-    The FX feed is a small dimension; Spark's planner broadcasts it when its
-    stored size is under the broadcast threshold and sort-merges it otherwise.
+    The FX feed is a small dimension: it is broadcast when ``fx_small`` (checked
+    here with one bounded count when not given), so the rows keep their
+    partitioning; a large feed is joined by shuffle instead.
     With ``keep_cents`` the exact cents are kept in ``_amount_cents`` for
     summing.
     """
+    if fx_small is None:
+        fx_small = small_enough(fx)
     rates = fx.select(F.col("currency").alias("_fx_currency"), "usd_rate")
+    if fx_small:
+        rates = F.broadcast(rates)
     joined = rows.join(rates, rows["currency"].eqNullSafe(rates["_fx_currency"]), "left") \
         .drop("_fx_currency")
     cents = usd_cents(F.col("amount"), F.col("usd_rate"))
@@ -59,14 +65,14 @@ def with_account_context(rows: DataFrame, register: DataFrame) -> DataFrame:
 def compile_fact(clean: DataFrame, register: DataFrame, fx: DataFrame, *,
                  large_threshold: float = LARGE_TRANSACTION_USD,
                  high_risk: Sequence[str] = HIGH_RISK_JURISDICTIONS,
-                 keep_cents: bool = False) -> DataFrame:
+                 keep_cents: bool = False, fx_small: bool | None = None) -> DataFrame:
     """The fact table from clean ledger rows, in its declared column order."""
     missing = [c for c in ("account_id", "currency", "amount") if c not in clean.columns]
     if missing:
         raise ValueError(f"cannot compile the fact table: ledger lacks columns {missing}")
     rows = clean.select(*LEDGER_COLUMNS)
     fact = with_usd(with_account_context(rows, register), fx, large_threshold=large_threshold,
-                    high_risk=high_risk, keep_cents=keep_cents)
+                    high_risk=high_risk, keep_cents=keep_cents, fx_small=fx_small)
     fact = fact.withColumn("is_high_risk_jurisdiction_account",
                            in_list(F.col("jurisdiction"), high_risk))
     extra = [AMOUNT_CENTS] if keep_cents else []

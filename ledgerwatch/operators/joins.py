@@ -18,15 +18,18 @@ def bounded_count(df: DataFrame, limit: int) -> int:
     return df.limit(limit + 1).count()
 
 
+def small_enough(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (one bounded count)."""
+    return bounded_count(df, max_rows) <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
     Larger inputs are returned unchanged and joined by shuffle (adaptive
     execution may still broadcast them if they turn out small at run time).
     """
-    if bounded_count(df, max_rows) <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if small_enough(df, max_rows) else df
 
 
 def mark_known(df: DataFrame, column: str, keys: DataFrame, key_column: str,
@@ -35,11 +38,13 @@ def mark_known(df: DataFrame, column: str, keys: DataFrame, key_column: str,
 
     Comparison is exact and null-safe: a null matches only a null key.  The
     key side is de-duplicated first, so the row count of ``df`` never changes.
+    ``broadcast_keys`` hints the de-duplicated keys for broadcast; pass it only
+    when the key table's size has been checked.
     """
     ref = f"_ref_{marker}"
     distinct_keys = (keys.select(F.col(key_column).alias(ref)).distinct()
                      .withColumn(marker, F.lit(True)))
     if broadcast_keys:
-        distinct_keys = broadcast_if_small(distinct_keys)
+        distinct_keys = F.broadcast(distinct_keys)
     joined = df.join(distinct_keys, df[column].eqNullSafe(distinct_keys[ref]), "left")
     return joined.drop(ref).withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))

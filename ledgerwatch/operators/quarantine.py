@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known
+from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known, small_enough
 from ledgerwatch.sources.schemas import LEDGER_COLUMNS
 from ledgerwatch.sources.tables import POSITION_COL
 
@@ -53,10 +53,18 @@ _MULTI = "_multi_id"
 _KEEP = "_keep"
 
 
-def mark_references(ledger: DataFrame, register: DataFrame, fx: DataFrame) -> DataFrame:
-    """Add ``_account_known`` and ``_currency_known`` booleans to the ledger."""
+def mark_references(ledger: DataFrame, register: DataFrame, fx: DataFrame,
+                    fx_small: bool | None = None) -> DataFrame:
+    """Add ``_account_known`` and ``_currency_known`` booleans to the ledger.
+
+    ``fx_small`` says whether the FX feed is small enough to broadcast; it is
+    checked here when not given.  Broadcasting the currencies keeps the ledger
+    partitioned by account between the register joins.
+    """
+    if fx_small is None:
+        fx_small = small_enough(fx)
     marked = mark_known(ledger, "account_id", register, "account_id", ACCOUNT_KNOWN)
-    return mark_known(marked, "currency", fx, "currency", CURRENCY_KNOWN)
+    return mark_known(marked, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=fx_small)
 
 
 def _early_reason(min_amount: float):
@@ -68,7 +76,8 @@ def _early_reason(min_amount: float):
 def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 min_amount: float = 0.01, seen_ids: DataFrame | None = None,
                 order_by: tuple[str, ...] = ("ingest_seq",),
-                max_broadcast_ids: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_ids: int = MAX_BROADCAST_ROWS,
+                fx_small: bool | None = None) -> DataFrame:
     """The ledger with a ``reason`` column (null for clean rows).
 
     ``seen_ids`` optionally holds transaction IDs already accepted earlier (a
@@ -82,17 +91,19 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     over the repeated IDs only.
     """
     has_pos = POSITION_COL in ledger.columns
-    marked = mark_references(ledger, register, fx).withColumn(_EARLY, _early_reason(min_amount))
+    if fx_small is None:
+        fx_small = small_enough(fx)
 
-    if seen_ids is not None:
+    def early(rows: DataFrame) -> DataFrame:
+        out = mark_references(rows, register, fx, fx_small).withColumn(_EARLY, _early_reason(min_amount))
+        if seen_ids is None:
+            return out
         prior = seen_ids.select(F.col("transaction_id").alias("_seen_id")).distinct() \
             .withColumn("_seen", F.lit(True))
-        marked = (marked.join(prior, marked["transaction_id"].eqNullSafe(prior["_seen_id"]), "left")
-                  .drop("_seen_id")
-                  .withColumn(_EARLY, F.coalesce(
-                      F.col(_EARLY),
-                      F.when(F.col("_seen"), F.lit(DUPLICATE))))
-                  .drop("_seen"))
+        return (out.join(prior, out["transaction_id"].eqNullSafe(prior["_seen_id"]), "left")
+                .drop("_seen_id")
+                .withColumn(_EARLY, F.coalesce(F.col(_EARLY), F.when(F.col("_seen"), F.lit(DUPLICATE))))
+                .drop("_seen"))
 
     repeated = (ledger.groupBy("transaction_id").count()
                 .filter(F.col("count") > 1).select("transaction_id"))
@@ -101,14 +112,16 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     rank_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
 
     if broadcastable:
+        # Mark repeated IDs first, so that only their rows take part in choosing keepers.
         multi = F.broadcast(repeated.withColumn(_MULTI, F.lit(True))
                             .withColumnRenamed("transaction_id", "_multi_id_key"))
-        marked = (marked.join(multi, marked["transaction_id"].eqNullSafe(multi["_multi_id_key"]), "left")
-                  .drop("_multi_id_key")
-                  .withColumn(_MULTI, F.coalesce(F.col(_MULTI), F.lit(False))))
-        contenders = marked.filter(F.col(_MULTI) & F.col(_EARLY).isNull())
+        with_multi = (ledger.join(multi, ledger["transaction_id"].eqNullSafe(multi["_multi_id_key"]), "left")
+                      .drop("_multi_id_key")
+                      .withColumn(_MULTI, F.coalesce(F.col(_MULTI), F.lit(False))))
+        marked = early(with_multi)
+        contenders = early(with_multi.filter(F.col(_MULTI))).filter(F.col(_EARLY).isNull())
     else:
-        marked = marked.withColumn(_MULTI, F.lit(True))
+        marked = early(ledger).withColumn(_MULTI, F.lit(True))
         contenders = marked.filter(F.col(_EARLY).isNull())
 
     if has_pos:
@@ -154,9 +167,9 @@ def quarantine_log(tagged_or_quarantined: DataFrame) -> DataFrame:
 
 
 def quarantine(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
-               min_amount: float = 0.01):
+               min_amount: float = 0.01, fx_small: bool | None = None):
     """Split the ledger: returns ``(clean, quarantined, log)``."""
-    tagged = tag_reasons(ledger, register, fx, min_amount=min_amount)
+    tagged = tag_reasons(ledger, register, fx, min_amount=min_amount, fx_small=fx_small)
     return clean_rows(tagged), quarantined_rows(tagged), quarantine_log(tagged)
 
 
@@ -166,7 +179,9 @@ def orphan_rows(ledger: DataFrame, register: DataFrame) -> DataFrame:
     return ledger_columns(marked.filter(~F.col(ACCOUNT_KNOWN)))
 
 
-def unknown_currency_rows(ledger: DataFrame, fx: DataFrame) -> DataFrame:
+def unknown_currency_rows(ledger: DataFrame, fx: DataFrame, fx_small: bool | None = None) -> DataFrame:
     """All ledger rows whose currency has no FX row, whatever else is wrong."""
-    marked = mark_known(ledger, "currency", fx, "currency", CURRENCY_KNOWN)
+    if fx_small is None:
+        fx_small = small_enough(fx)
+    marked = mark_known(ledger, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=fx_small)
     return ledger_columns(marked.filter(~F.col(CURRENCY_KNOWN)))

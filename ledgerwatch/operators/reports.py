@@ -28,14 +28,15 @@ def _exposure_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc_nulls_last("total_volume_usd"), F.asc_nulls_last("jurisdiction"))
 
 
-def jurisdiction_exposure(clean: DataFrame, register: DataFrame, fx: DataFrame) -> DataFrame:
+def jurisdiction_exposure(clean: DataFrame, register: DataFrame, fx: DataFrame,
+                          fx_small: bool | None = None) -> DataFrame:
     """Exposure per account jurisdiction from clean rows, the register and FX.
 
     Equals grouping the fact table by jurisdiction: each register row of an
     account receives all of that account's clean transactions.
     """
     usd = with_usd(clean.select("account_id", "amount", "currency", "counterparty_country"),
-                   fx, keep_cents=True)
+                   fx, keep_cents=True, fx_small=fx_small)
     per_account = usd.groupBy("account_id").agg(
         F.sum(AMOUNT_CENTS).alias("cents"),
         F.count_if(F.col("is_large_transaction")).alias("large"))

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import checks, enrich, quarantine, reports, risk, structuring
+from ledgerwatch.operators.joins import small_enough
 from ledgerwatch.sources.tables import Sources, drop_position, load_sources
 
 
@@ -48,6 +49,11 @@ class ReportingModel:
     def fx(self) -> DataFrame:
         return self.sources.fx
 
+    @cached_property
+    def fx_small(self) -> bool:
+        """Whether the FX feed may be broadcast (checked once per model)."""
+        return small_enough(self.fx)
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger as delivered (ten declared columns)."""
@@ -59,20 +65,20 @@ class ReportingModel:
         p = self.params
         return checks.validation_report(self.register, self.ledger, self.fx, min_amount=p.min_amount,
                                         allowed_ratings=p.allowed_ratings,
-                                        max_null_rate=p.max_null_rate)
+                                        max_null_rate=p.max_null_rate, fx_small=self.fx_small)
 
     @cached_property
     def clean_report(self) -> DataFrame:
         p = self.params
         return checks.validation_report(self.register, self.clean, self.fx, min_amount=p.min_amount,
                                         allowed_ratings=p.allowed_ratings,
-                                        max_null_rate=p.max_null_rate)
+                                        max_null_rate=p.max_null_rate, fx_small=self.fx_small)
 
     # ------------------------------------------------------- quarantine
     @cached_property
     def tagged(self) -> DataFrame:
         return quarantine.tag_reasons(self.sources.ledger, self.register, self.fx,
-                                      min_amount=self.params.min_amount)
+                                      min_amount=self.params.min_amount, fx_small=self.fx_small)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -91,13 +97,15 @@ class ReportingModel:
     def fact(self) -> DataFrame:
         p = self.params
         return enrich.compile_fact(self.clean, self.register, self.fx,
-                                   large_threshold=p.large_threshold, high_risk=p.high_risk)
+                                   large_threshold=p.large_threshold, high_risk=p.high_risk,
+                                   fx_small=self.fx_small)
 
     @cached_property
     def summary(self) -> DataFrame:
         p = self.params
         return risk.account_summary(self.clean, self.register, self.fx, rate_cutoff=p.rate_cutoff,
-                                    large_threshold=p.large_threshold, high_risk=p.high_risk)
+                                    large_threshold=p.large_threshold, high_risk=p.high_risk,
+                                    fx_small=self.fx_small)
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -111,7 +119,7 @@ class ReportingModel:
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return reports.jurisdiction_exposure(self.clean, self.register, self.fx)
+        return reports.jurisdiction_exposure(self.clean, self.register, self.fx, self.fx_small)
 
     @cached_property
     def headline(self) -> DataFrame:

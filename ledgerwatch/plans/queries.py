@@ -70,7 +70,7 @@ def check_fx_currency_uniqueness(spark: SparkSession, data_dir: str) -> DataFram
 def _ledger_check(spark: SparkSession, data_dir: str, check_no: int) -> DataFrame:
     m = _model(spark, data_dir)
     chosen = [c for c in checks.ledger_checks() if c.check_no == check_no]
-    return checks.evaluate(checks.with_reference_markers(m.ledger, m.register, m.fx), chosen)
+    return checks.evaluate(checks.with_reference_markers(m.ledger, m.register, m.fx, m.fx_small), chosen)
 
 
 def check_account_refs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_currency_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return quarantine.unknown_currency_rows(m.ledger, m.fx)
+    return quarantine.unknown_currency_rows(m.ledger, m.fx, m.fx_small)
 
 
 # -------------------------------------------------------------- facts
@@ -416,3 +416,33 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if tail:
         store.merge_batch(src.ledger, tail[-1])
     return store.fact()
+
+
+# ------------------------------------------------------ feed monitoring
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per delivery day and reason, to watch feed quality over time."""
+    from pyspark.sql import functions as F
+    q = _model(spark, data_dir).quarantined
+    return (q.groupBy(F.to_date("received_at").alias("delivery_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("delivery_date", "reason"))
+
+
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows by delivery delay (received_at minus timestamp), in day bands.
+
+    Shows how late payments arrive, which bounds how long streaming state must
+    stay open for late rows.
+    """
+    from pyspark.sql import functions as F
+    clean = _model(spark, data_dir).clean
+    delay_days = F.floor(F.timestamp_diff("SECOND", F.col("timestamp"), F.col("received_at")) / 86400)
+    band = (F.when(F.col("timestamp").isNull(), F.lit("no event time"))
+            .when(delay_days < 1, F.lit("same day"))
+            .when(delay_days < 7, F.lit("1-6 days"))
+            .when(delay_days < 30, F.lit("7-29 days"))
+            .otherwise(F.lit("30+ days")))
+    return (clean.groupBy(band.alias("delay_band"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.max(delay_days).cast("bigint").alias("max_delay_days")))

@@ -447,3 +447,9 @@ SELECT 'account_register' AS source, (SELECT count(*) FROM account_register) AS
 UNION ALL SELECT 'ledger_entries', (SELECT count(*) FROM ledger_entries), false
 UNION ALL SELECT 'fx_rates', (SELECT count(*) FROM fx_rates), false
 """
+
+QUARANTINE_TREND_SQL = _BASE + """
+SELECT CAST(received_at AS DATE) AS delivery_date, reason, count(*) AS "rows"
+FROM tagged WHERE reason IS NOT NULL
+GROUP BY ALL ORDER BY delivery_date, reason
+"""
