@@ -62,30 +62,27 @@ def trailing_windows(cands: DataFrame, window_days: Sequence[int] = (1,), *,
     base = cands.withColumn(_T, epoch_micros(F.col("timestamp"))) \
         .withColumn(_CENTS, cents_of(F.col("amount_usd")))
 
-    # +1 at t for every window length.
-    entry_cols = [F.lit(True).alias(_DATA)]
-    for d in lengths:
-        entry_cols.append(F.lit(1).cast("bigint").alias(f"_dn_{d}"))
-        if with_totals:
-            entry_cols.append(F.col(_CENTS).alias(f"_dc_{d}"))
-    entries = base.select("account_id", _T, *carried, *entry_cols)
-
-    # -1 at t + W for each length W, zero for the other lengths.
-    exits = []
-    for d in lengths:
-        cols = [F.lit(False).alias(_DATA)]
-        for e in lengths:
-            cols.append((F.lit(-1) if e == d else F.lit(0)).cast("bigint").alias(f"_dn_{e}"))
+    def delta_fields(active: int | None, sign: int) -> list:
+        fields = []
+        for d in lengths:
+            on = active is None or d == active
+            fields.append((F.lit(sign if on else 0)).cast("bigint").alias(f"_dn_{d}"))
             if with_totals:
-                cols.append((-F.col(_CENTS) if e == d else F.lit(0)).cast("bigint").alias(f"_dc_{e}"))
-        exits.append(base.select(
-            "account_id", (F.col(_T) + F.lit(d * MICROS_PER_DAY)).alias(_T),
-            *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in carried], *cols))
-
-    events = entries
-    for ex in exits:
-        events = events.unionByName(ex)
+                fields.append((F.col(_CENTS) * F.lit(sign) if on else F.lit(0)).cast("bigint")
+                              .alias(f"_dc_{d}"))
+        return fields
+
+    # One pass over the candidates: +1 at t for every length, -1 at t + W for each length W.
+    entry = F.struct(F.col(_T).alias(_T), F.lit(True).alias(_DATA), *delta_fields(None, 1),
+                     *[F.col(c).alias(c) for c in carried])
+    exits = [F.struct((F.col(_T) + F.lit(d * MICROS_PER_DAY)).alias(_T), F.lit(False).alias(_DATA),
+                      *delta_fields(d, -1),
+                      *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in carried])
+             for d in lengths]
+    events = base.select("account_id", F.inline(F.array(entry, *exits)))
     events = events.withColumn(_B, F.floor(F.col(_T) / F.lit(bucket_micros)).cast("bigint"))
+    # One exchange serves both the running sums and the per-bucket totals.
+    events = events.repartition("account_id", _B)
     deltas = [f"_dn_{d}" for d in lengths] + ([f"_dc_{d}" for d in lengths] if with_totals else [])
 
     # Totals of each (account, bucket) and of all earlier buckets of the account.
