@@ -8,11 +8,37 @@ operator modules take the thresholds as arguments for other settings.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import checks, quarantine, reports, risk, structuring
+from ledgerwatch.plans import jobs
+from ledgerwatch.plans.exports import (
+    CSV_EXPORTS,
+    export_csv,
+    export_json_object,
+    export_row_counts,
+    write_exports,
+)
+from ledgerwatch.plans.incremental import FactStore, delivery_dates
 from ledgerwatch.plans.model import ReportingModel
-from ledgerwatch.sources.tables import read_fx, read_ledger, read_register, source_paths
+from ledgerwatch.plans.warehouse import EXPOSURE_BY_JURISDICTION_SQL, Warehouse
+from ledgerwatch.session import new_run_dir
+from ledgerwatch.sources import synthetic
+from ledgerwatch.sources.csvio import round_trip_csv
+from ledgerwatch.sources.load_or_generate import load_or_generate
+from ledgerwatch.sources.schemas import (
+    FX_SCHEMA,
+    GENERATED_LEDGER_SCHEMA,
+    HEADLINE_SCHEMA,
+    LEDGER_SCHEMA,
+    REGISTER_SCHEMA,
+)
+from ledgerwatch.sources.tables import load_sources, read_fx, read_ledger, read_register, source_paths
+
+log = logging.getLogger(__name__)
 
 
 def _model(spark: SparkSession, data_dir: str) -> ReportingModel:
@@ -230,16 +256,11 @@ def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger written as CSV with a header and read back by column name."""
-    from ledgerwatch.session import new_run_dir
-    from ledgerwatch.sources.csvio import round_trip_csv
-    from ledgerwatch.sources.schemas import LEDGER_SCHEMA
     return round_trip_csv(spark, ledger_load(spark, data_dir), new_run_dir(spark, "csv_round_trip"),
                           LEDGER_SCHEMA)
 
 
 def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    from ledgerwatch.plans.exports import CSV_EXPORTS, export_csv
-    from ledgerwatch.session import new_run_dir
     m = _model(spark, data_dir)
     table = {"account_summary": lambda: m.summary,
              "jurisdiction_exposure": lambda: m.exposure,
@@ -249,13 +270,11 @@ def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def account_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return _export(spark, data_dir, "account_summary") \
         .orderBy(F.desc("total_volume_usd"), F.asc("account_id"))
 
 
 def jurisdiction_exposure_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return _export(spark, data_dir, "jurisdiction_exposure") \
         .orderBy(F.desc_nulls_last("total_volume_usd"), F.asc_nulls_last("jurisdiction"))
 
@@ -266,8 +285,6 @@ def structuring_flags_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five exports and count the rows each reads back."""
-    from ledgerwatch.plans.exports import export_row_counts, write_exports
-    from ledgerwatch.session import new_run_dir
     m = _model(spark, data_dir)
     read_back = write_exports(spark, new_run_dir(spark, "exports"), {
         "account_summary": m.summary,
@@ -280,15 +297,11 @@ def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive KPIs written as one JSON object and read back."""
-    from ledgerwatch.plans.exports import export_json_object
-    from ledgerwatch.session import new_run_dir
     return export_json_object(spark, _model(spark, data_dir).kpis,
                               f"{new_run_dir(spark, 'exports')}/executive_kpis")
 
 
 def _published(spark: SparkSession, data_dir: str):
-    from ledgerwatch.plans.warehouse import Warehouse
-    from ledgerwatch.session import new_run_dir
     m = _model(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     run_id = wh.publish({"dim_accounts": m.register, "fact_transactions": m.fact,
@@ -313,29 +326,22 @@ def fact_lookup_by_account_time(spark: SparkSession, data_dir: str,
 
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
     """Run a SQL question over the stored tables (default: exposure per jurisdiction)."""
-    from ledgerwatch.plans.warehouse import EXPOSURE_BY_JURISDICTION_SQL
     wh, _ = _published(spark, data_dir)
     return wh.sql(query or EXPOSURE_BY_JURISDICTION_SQL)
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, split and write the ledger; returns the quarantine log."""
-    from ledgerwatch.plans import jobs
-    from ledgerwatch.session import new_run_dir
     return jobs.data_quality_run(spark, data_dir, new_run_dir(spark, "data_quality"))
 
 
 def compliance_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full job; one headline row, or no rows when the gate halts the run."""
-    import logging
 
-    from ledgerwatch.plans import jobs
-    from ledgerwatch.session import new_run_dir
-    from ledgerwatch.sources.schemas import HEADLINE_SCHEMA
     try:
         return jobs.compliance_run(spark, data_dir, new_run_dir(spark, "compliance")).headline
     except checks.ValidationFailed as failed:
-        logging.getLogger(__name__).error("compliance run halted: %s", failed)
+        log.error("compliance run halted: %s", failed)
         return spark.createDataFrame([], HEADLINE_SCHEMA)
 
 
@@ -343,11 +349,7 @@ def compliance_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sources_load_or_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each source where it exists, else build, store and read it back."""
-    from pyspark.sql import functions as F
 
-    from ledgerwatch.sources import synthetic
-    from ledgerwatch.sources.load_or_generate import load_or_generate
-    from ledgerwatch.sources.schemas import FX_SCHEMA, GENERATED_LEDGER_SCHEMA, REGISTER_SCHEMA, LEDGER_SCHEMA
     paths = source_paths(data_dir)
     register, reg_new = load_or_generate(
         spark, paths["account_register"], REGISTER_SCHEMA,
@@ -367,29 +369,24 @@ def sources_load_or_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generated_accounts(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A synthetic register as large as the given one (its rows are not read)."""
-    from ledgerwatch.sources import synthetic
     n = register_load(spark, data_dir).count()
     return synthetic.generate_accounts(spark, n, seed)
 
 
 def generated_transactions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A synthetic ledger over the given register's accounts, sized like the given ledger."""
-    from ledgerwatch.sources import synthetic
     n = ledger_load(spark, data_dir).count()
     return synthetic.generate_transactions(spark, register_load(spark, data_dir), n, seed)
 
 
 def defect_injection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The standard ledger defects planted into the given ledger's payment columns."""
-    from ledgerwatch.sources import synthetic
-    from ledgerwatch.sources.schemas import GENERATED_LEDGER_SCHEMA
     cols = [f.name for f in GENERATED_LEDGER_SCHEMA.fields]
     return synthetic.inject_defects(ledger_load(spark, data_dir).select(*cols), seed)
 
 
 def defect_injection_register(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The given register with exactly 1% (at least one) KYC values set null."""
-    from ledgerwatch.sources import synthetic
     return synthetic.inject_register_defects(register_load(spark, data_dir), seed)
 
 
@@ -402,9 +399,6 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     are merged one day at a time, and the final day is merged a second time,
     which changes nothing.
     """
-    from ledgerwatch.plans.incremental import FactStore, delivery_dates
-    from ledgerwatch.session import new_run_dir
-    from ledgerwatch.sources.tables import load_sources
     src = load_sources(spark, data_dir, with_position=True)
     store = FactStore(spark, new_run_dir(spark, "fact_store"), src.register, src.fx)
     days = delivery_dates(src.ledger)
@@ -422,7 +416,6 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per delivery day and reason, to watch feed quality over time."""
-    from pyspark.sql import functions as F
     q = _model(spark, data_dir).quarantined
     return (q.groupBy(F.to_date("received_at").alias("delivery_date"), "reason")
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -435,7 +428,6 @@ def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows how late payments arrive, which bounds how long streaming state must
     stay open for late rows.
     """
-    from pyspark.sql import functions as F
     clean = _model(spark, data_dir).clean
     delay_days = F.floor(F.timestamp_diff("SECOND", F.col("timestamp"), F.col("received_at")) / 86400)
     band = (F.when(F.col("timestamp").isNull(), F.lit("no event time"))

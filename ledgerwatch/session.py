@@ -8,7 +8,6 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,11 +74,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the working folder for one run."""
     return f"{work_dir(spark)}/ledgerwatch/{label}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local tools can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

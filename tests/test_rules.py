@@ -272,3 +272,12 @@ def test_window_counts_equal_brute_force_for_any_bucket_size(spark):
         got = {r.transaction_id: r.window_count_1
                for r in structuring.trailing_windows(cands, [1], bucket_micros=bucket).collect()}
         assert got == expected
+
+
+def test_summary_from_stored_fact_equals_summary(spark, sf0001):
+    from compare import diff_rows
+    from ledgerwatch.plans.model import ReportingModel
+    m = ReportingModel.from_dir(spark, sf0001)
+    from_fact = risk.summary_from_fact(m.fact)
+    problem = diff_rows([tuple(r) for r in from_fact.collect()], [tuple(r) for r in m.summary.collect()])
+    assert not problem, problem
