@@ -281,3 +281,44 @@ def test_summary_from_stored_fact_equals_summary(spark, sf0001):
     from_fact = risk.summary_from_fact(m.fact)
     problem = diff_rows([tuple(r) for r in from_fact.collect()], [tuple(r) for r in m.summary.collect()])
     assert not problem, problem
+
+
+def test_missing_required_column_fails_checks_but_returns_the_report(spark):
+    reg = register(spark, [("ACC-1", "LOW", "VERIFIED")])
+    led = ledger(spark, [{}]).drop("amount")
+    rows = report_dict(checks.validation_report(reg, led, fx(spark)))
+    assert len(rows) == 10
+    assert not rows[2].passed and rows[2].detail == "missing columns: ['amount']"
+    assert rows[2].failing_count == 1
+    assert not rows[8].passed and rows[8].failing_count is None
+    assert rows[8].detail.startswith("cannot run")
+    assert rows[5].passed and rows[6].passed and rows[7].passed
+
+
+def test_fact_needs_its_columns(spark):
+    reg = register(spark, [("ACC-1", "LOW", "VERIFIED")])
+    with pytest.raises(ValueError, match="amount"):
+        enrich.compile_fact(ledger(spark, [{}]).drop("amount"), reg, fx(spark))
+
+
+def test_approximate_exposure_is_close_to_exact(spark, sf001):
+    from ledgerwatch.operators import reports
+    from ledgerwatch.plans.model import ReportingModel
+    m = ReportingModel.from_dir(spark, sf001)
+    exact = {r.jurisdiction: r for r in m.exposure.collect()}
+    approx = {r.jurisdiction: r for r in reports.exposure_from_fact(m.fact, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.total_volume_usd, a.large_transaction_count) == (e.total_volume_usd, e.large_transaction_count)
+        bound = 1 if e.account_count < 20 else 0.05 * e.account_count
+        assert abs(a.account_count - e.account_count) <= bound
+
+
+def test_presence_score_flags_at_least_as_many(spark, sf0001):
+    from ledgerwatch.plans import queries
+    rows = queries.presence_score_regression(spark, sf0001).collect()
+    high = {r.score_method: r.account_count for r in rows if r.compliance_priority == "HIGH"}
+    assert high["presence"] >= high["rate"]
+    for method in ("presence", "rate"):
+        assert abs(sum(r.share for r in rows if r.score_method == method) - 1.0) < 1e-9
