@@ -6,7 +6,8 @@ Full run, in order:
 2. validate the raw sources (ten checks);
 3. quarantine the ledger once and checkpoint the tagged rows to the shared
    checkpoint folder, so every later step reads them instead of recomputing
-   the joins, and a lost executor costs a re-read, not a re-plan;
+   the joins, and a lost executor costs a re-read, not a re-plan (after the
+   gate the fact table is checkpointed the same way);
 4. validate again on the register, the clean ledger and the FX feed; a failed
    critical check stops the run here, before anything is written;
 5. compile the fact table, summary, scores, structuring flags and exposure;
@@ -45,12 +46,17 @@ class RunResult:
 
 
 class CheckpointedModel(ReportingModel):
-    """A model whose tagged ledger is a checkpointed (materialised) table."""
+    """A model whose tagged ledger (and optionally fact table) are checkpointed tables."""
 
     def __init__(self, sources: Sources, tagged: DataFrame, params: Params | None = None):
         super().__init__(sources, params)
         self.__dict__["tagged"] = tagged
 
+    def checkpoint_fact(self) -> None:
+        """Materialise the fact table once; the layout sampling, the structuring
+        flags and the flagged export then all read it instead of re-joining."""
+        self.__dict__["fact"] = self.fact.checkpoint(eager=True)
+
 
 def quarantine_checkpointed(model: ReportingModel) -> CheckpointedModel:
     """Materialise the tagged ledger once in the checkpoint folder."""
@@ -90,6 +96,7 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     for name in warnings:
         log.warning("validation warning: %s", name)
 
+    model.checkpoint_fact()
     run_dir = f"{out_root}/runs/{run_id}"
     raw_report.write.mode("overwrite").parquet(f"{run_dir}/validation_report")
     model.quarantined.write.mode("overwrite").parquet(f"{run_dir}/quarantined_rows")

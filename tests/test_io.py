@@ -128,3 +128,16 @@ def test_ledger_loader_binds_by_name_and_fills_optional_columns(spark, scratch):
     required_missing = ledger(spark, [{}]).drop("amount")
     required_missing.write.parquet(f"{scratch}/raw2")
     assert "amount" not in read_ledger(spark, f"{scratch}/raw2").columns
+
+
+def test_csv_ledger_without_sequence_keeps_the_first_copy_in_file_order(spark, scratch):
+    from ledgerwatch.operators import quarantine
+    # Two copies of one ID with different content and no ingest_seq column.
+    rows = [{"transaction_id": "T1", "amount": 5.0}, {"transaction_id": "T1", "amount": 7.0},
+            {"transaction_id": "T2", "amount": 9.0}]
+    led = ledger(spark, rows).drop("ingest_seq").coalesce(1)
+    write_csv(led, f"{scratch}/noseq")
+    back = read_csv(spark, f"{scratch}/noseq", LEDGER_SCHEMA, with_position=True)
+    tagged = quarantine.tag_reasons(back, register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark))
+    clean = sorted((r.transaction_id, r.amount) for r in quarantine.clean_rows(tagged).collect())
+    assert clean == [("T1", 5.0), ("T2", 9.0)]
