@@ -73,9 +73,9 @@ def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str,
     log computed from the written quarantined rows.
     """
     model = quarantine_checkpointed(ReportingModel(load_sources(spark, data_dir), params))
-    model.raw_report.write.mode("overwrite").parquet(f"{out_dir}/validation_report")
-    model.clean.write.mode("overwrite").parquet(f"{out_dir}/clean_transactions")
-    model.quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantined_rows")
+    model.raw_report.write.mode("errorifexists").parquet(f"{out_dir}/validation_report")
+    model.clean.write.mode("errorifexists").parquet(f"{out_dir}/clean_transactions")
+    model.quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantined_rows")
     written = spark.read.parquet(f"{out_dir}/quarantined_rows")
     return quarantine.quarantine_log(written)
 
@@ -98,9 +98,9 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
 
     model.checkpoint_fact()
     run_dir = f"{out_root}/runs/{run_id}"
-    raw_report.write.mode("overwrite").parquet(f"{run_dir}/validation_report")
-    model.quarantined.write.mode("overwrite").parquet(f"{run_dir}/quarantined_rows")
-    model.quarantine_log.write.mode("overwrite").parquet(f"{run_dir}/quarantine_log")
+    raw_report.write.mode("errorifexists").parquet(f"{run_dir}/validation_report")
+    model.quarantined.write.mode("errorifexists").parquet(f"{run_dir}/quarantined_rows")
+    model.quarantine_log.write.mode("errorifexists").parquet(f"{run_dir}/quarantine_log")
 
     wh = Warehouse(spark, f"{out_root}/warehouse")
     wh.publish({
@@ -118,7 +118,7 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     exposure = model.exposure
     controls = reports.reconciliation_controls(drop_position(model.sources.ledger), model.clean,
                                                model.quarantined, fact, summary, exposure)
-    controls.write.mode("overwrite").parquet(f"{run_dir}/reconciliation_controls")
+    controls.write.mode("errorifexists").parquet(f"{run_dir}/reconciliation_controls")
 
     kpis = reports.executive_kpis(model.register, fact, log_written, summary, flags)
     exports = write_exports(spark, f"{run_dir}/exports", {

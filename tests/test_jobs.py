@@ -115,3 +115,23 @@ def test_incremental_merge_is_idempotent_and_matches_the_batch_fact(spark, sf000
     assert not diff_rows([tuple(r) for r in store.fact().collect()], want)
     ids = store.fact().groupBy("transaction_id").count().filter("count > 1").count()
     assert ids == 0
+
+
+def test_stream_batch_replay_and_failed_attempts(spark, scratch):
+    reg = register(spark, [("ACC-1", "LOW", "VERIFIED")])
+    rates = fx(spark)
+    job = LedgerStream(spark, f"{scratch}/landing", reg, rates, f"{scratch}/out", f"{scratch}/ck")
+    batch = ledger(spark, [{"transaction_id": "A"}, {"transaction_id": "B"}, {"transaction_id": "A"}])
+    # Leftovers of an attempt that died before committing: they must never be read.
+    stray = ledger(spark, [{"transaction_id": "Z"}]).withColumn("batch_id", F.lit(0).cast("bigint")) \
+        .withColumn("attempt", F.lit("failed"))
+    stray.write.partitionBy("batch_id", "attempt").parquet(f"{scratch}/out/clean")
+    job.process_batch(batch, 0)
+    first = sorted(r.transaction_id for r in job.clean_transactions().collect())
+    job.process_batch(batch, 0)
+    assert sorted(r.transaction_id for r in job.clean_transactions().collect()) == first == ["A", "B"]
+    assert job.committed_batches() == [0]
+    job.process_batch(ledger(spark, [{"transaction_id": "A", "ingest_seq": 9}]), 1)
+    assert sorted(r.transaction_id for r in job.clean_transactions().collect()) == ["A", "B"]
+    assert [(r.transaction_id, r.reason) for r in job.quarantined_rows().collect()
+            if r.ingest_seq == 9] == [("A", "duplicate_transaction_id")]
