@@ -192,8 +192,13 @@ def ledger_checks(min_amount: float = DEFAULT_MIN_AMOUNT) -> list[Check]:
 
 def with_reference_markers(ledger: DataFrame, register: DataFrame, fx: DataFrame,
                            fx_small: bool | None = None) -> DataFrame:
-    """Add the account and currency markers where the needed columns exist."""
+    """Add the account and currency markers where the needed columns exist.
+
+    Markers already on the rows (from quarantine of the same rows) are kept.
+    """
     out = ledger
+    if ACCOUNT_KNOWN in ledger.columns and CURRENCY_KNOWN in ledger.columns:
+        return out
     if "account_id" in ledger.columns and "account_id" in register.columns:
         out = mark_known(out, "account_id", register, "account_id", ACCOUNT_KNOWN)
     if "currency" in ledger.columns and "currency" in fx.columns:

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known, small_enough
+from ledgerwatch.session import work_dir
 from ledgerwatch.sources.schemas import LEDGER_COLUMNS
 from ledgerwatch.sources.tables import POSITION_COL
 
@@ -77,7 +78,7 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 min_amount: float = 0.01, seen_ids: DataFrame | None = None,
                 order_by: tuple[str, ...] = ("ingest_seq",),
                 max_broadcast_ids: int = MAX_BROADCAST_ROWS,
-                fx_small: bool | None = None) -> DataFrame:
+                fx_small: bool | None = None, keep_markers: bool = False) -> DataFrame:
     """The ledger with a ``reason`` column (null for clean rows).
 
     ``seen_ids`` optionally holds transaction IDs already accepted earlier (a
@@ -89,6 +90,12 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     ledger may carry the hidden ``_delivery_pos`` column; it decides which of
     several identical copies stays.  Without it, copies are ranked by a window
     over the repeated IDs only.
+
+    The set of repeated IDs is checkpointed once, so the ID aggregate over the
+    whole ledger runs a single time for both its size check and the join.
+    With ``keep_markers`` the ``_account_known`` and ``_currency_known``
+    columns stay on the result, so that checks over the same rows need not
+    repeat the reference joins.
     """
     has_pos = POSITION_COL in ledger.columns
     if fx_small is None:
@@ -105,8 +112,9 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 .withColumn(_EARLY, F.coalesce(F.col(_EARLY), F.when(F.col("_seen"), F.lit(DUPLICATE))))
                 .drop("_seen"))
 
+    work_dir(ledger.sparkSession)
     repeated = (ledger.groupBy("transaction_id").count()
-                .filter(F.col("count") > 1).select("transaction_id"))
+                .filter(F.col("count") > 1).select("transaction_id")).checkpoint(eager=True)
     broadcastable = bounded_count(repeated, max_broadcast_ids) <= max_broadcast_ids
     order = [F.col(c) for c in order_by] + ([F.col(POSITION_COL)] if has_pos else [])
     rank_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
@@ -142,7 +150,8 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
             .withColumn("reason", F.col(_EARLY))
         tagged = ranked.unionByName(others)
 
-    return tagged.drop(ACCOUNT_KNOWN, CURRENCY_KNOWN, _EARLY, _MULTI)
+    tagged = tagged.drop(_EARLY, _MULTI)
+    return tagged if keep_markers else tagged.drop(ACCOUNT_KNOWN, CURRENCY_KNOWN)
 
 
 def ledger_columns(df: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import checks, quarantine, reports
 from ledgerwatch.plans.exports import write_exports
 from ledgerwatch.plans.model import Params, ReportingModel
 from ledgerwatch.plans.warehouse import Warehouse
-from ledgerwatch.sources.tables import Sources, drop_position, load_sources
+from ledgerwatch.sources.tables import POSITION_COL, Sources, drop_position, load_sources
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,24 @@ class CheckpointedModel(ReportingModel):
         super().__init__(sources, params)
         self.__dict__["tagged"] = tagged
 
+    @property
+    def raw_report(self) -> DataFrame:
+        """The ten checks over the raw ledger, reusing the markers on the tagged rows."""
+        p = self.params
+        rows = self.tagged.drop("reason", POSITION_COL)
+        return checks.validation_report(self.register, rows, self.fx, min_amount=p.min_amount,
+                                        allowed_ratings=p.allowed_ratings,
+                                        max_null_rate=p.max_null_rate, fx_small=self.fx_small)
+
+    @property
+    def clean_report(self) -> DataFrame:
+        """The ten checks over the clean rows, reusing their markers."""
+        p = self.params
+        rows = self.tagged.filter(F.col("reason").isNull()).drop("reason", POSITION_COL)
+        return checks.validation_report(self.register, rows, self.fx, min_amount=p.min_amount,
+                                        allowed_ratings=p.allowed_ratings,
+                                        max_null_rate=p.max_null_rate, fx_small=self.fx_small)
+
     def checkpoint_fact(self) -> None:
         """Materialise the fact table once; the layout sampling, the structuring
         flags and the flagged export then all read it instead of re-joining."""
@@ -59,8 +78,11 @@ class CheckpointedModel(ReportingModel):
 
 
 def quarantine_checkpointed(model: ReportingModel) -> CheckpointedModel:
-    """Materialise the tagged ledger once in the checkpoint folder."""
-    tagged = model.tagged.checkpoint(eager=True)
+    """Materialise the tagged ledger (with its reference markers) once in the checkpoint folder."""
+    p = model.params
+    tagged = quarantine.tag_reasons(model.sources.ledger, model.register, model.fx,
+                                    min_amount=p.min_amount, fx_small=model.fx_small,
+                                    keep_markers=True).checkpoint(eager=True)
     return CheckpointedModel(model.sources, tagged, model.params)
 
 
@@ -89,8 +111,8 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     """
     run_id = uuid.uuid4().hex
     base = ReportingModel(load_sources(spark, data_dir), params)
-    raw_report = base.raw_report
     model = quarantine_checkpointed(base)
+    raw_report = model.raw_report
 
     warnings = checks.gate(model.clean_report)
     for name in warnings:
