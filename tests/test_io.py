@@ -141,3 +141,26 @@ def test_csv_ledger_without_sequence_keeps_the_first_copy_in_file_order(spark, s
     tagged = quarantine.tag_reasons(back, register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark))
     clean = sorted((r.transaction_id, r.amount) for r in quarantine.clean_rows(tagged).collect())
     assert clean == [("T1", 5.0), ("T2", 9.0)]
+
+
+def test_generated_transactions_do_not_depend_on_partitioning(spark):
+    accounts = synthetic.generate_accounts(spark, 300, 11)
+    one = synthetic.generate_transactions(spark, accounts.repartition(1), 2000, 11)
+    many = synthetic.generate_transactions(spark, accounts.repartition(7), 2000, 11)
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
+    ids = sorted(r.transaction_id for r in one.select("transaction_id").distinct().collect())
+    assert len(ids) == 1996 and ids[0] == "TXN-1000000"
+
+
+def test_defect_injection_keeps_every_other_value(spark):
+    accounts = synthetic.generate_accounts(spark, 100, 5)
+    clean = synthetic.generate_clean_transactions(spark, accounts, 1000, 5).drop("_i")
+    dirty = synthetic.inject_defects(clean, seed=5)
+    assert dirty.count() == 1000
+    keep = ["timestamp", "currency", "transaction_type", "counterparty_country"]
+    assert sorted(map(tuple, dirty.select(keep).collect()), key=str) == \
+        sorted(map(tuple, clean.select(keep).collect()), key=str)
+    assert dirty.groupBy("transaction_id").count().filter("count > 1").first()["count"] == 5
+    assert dirty.filter(F.col("account_id") == "ACC-999999").count() == 3
+    assert synthetic.inject_register_defects(accounts.fillna("VERIFIED", ["kyc_status"]), 5) \
+        .filter(F.col("kyc_status").isNull()).count() == 1
