@@ -322,3 +322,20 @@ def test_presence_score_flags_at_least_as_many(spark, sf0001):
     assert high["presence"] >= high["rate"]
     for method in ("presence", "rate"):
         assert abs(sum(r.share for r in rows if r.score_method == method) - 1.0) < 1e-9
+
+
+def test_epoch_micros_ignores_the_session_time_zone(spark):
+    from ledgerwatch.functions.timeutil import epoch_micros
+    # Instants around a daylight-saving change, invented for the test.
+    times = [dt.datetime(2024, 3, 10, 1, 59, 59, 999999), dt.datetime(2024, 3, 10, 3, 0, 0, 1),
+             dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(2024, 11, 3, 1, 30)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    epoch = dt.datetime(1970, 1, 1)
+    want = [(t - epoch) // dt.timedelta(microseconds=1) for t in times]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r.m for r in df.select(epoch_micros(F.col("t")).alias("m")).collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
