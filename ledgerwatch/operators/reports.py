@@ -132,6 +132,22 @@ def review_queue(summary: DataFrame, flags: DataFrame, rate_cutoff: float = 0.15
                     "window_end", F.col("transactions_in_window").cast("bigint")))
 
 
+def structuring_by_group(summary: DataFrame, flags: DataFrame,
+                         groups: tuple[str, ...] = ("jurisdiction", "risk_rating")) -> DataFrame:
+    """Accounts and structuring-flagged accounts per group of account attributes.
+
+    One row per group of summary rows (null forms its own group), with the
+    number of accounts, the number of them flagged, and the flagged share.
+    """
+    flagged = flags.select(F.col("account_id").alias("_f_id"), F.lit(1).alias("_flag")).distinct()
+    joined = summary.join(flagged, summary["account_id"] == flagged["_f_id"], "left")
+    counts = joined.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count("_flag").alias("flagged_accounts"))
+    return (counts.withColumn("flagged_share", F.col("flagged_accounts") / F.col("accounts"))
+            .orderBy(F.desc("flagged_accounts"), *[F.asc_nulls_last(g) for g in groups]))
+
+
 def reconciliation_controls(ledger: DataFrame, clean: DataFrame, quarantined: DataFrame,
                             fact: DataFrame, summary: DataFrame, exposure: DataFrame) -> DataFrame:
     """One row per control with both sides (as doubles) and whether they agree.

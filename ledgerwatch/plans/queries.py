@@ -212,6 +212,12 @@ def structuring_flags_total_rule(spark: SparkSession, data_dir: str) -> DataFram
     return structuring.structuring_flags(_model(spark, data_dir).fact, min_total_usd=10000.0)
 
 
+def structuring_by_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and structuring-flagged accounts per jurisdiction and risk rating."""
+    m = _model(spark, data_dir)
+    return reports.structuring_by_group(m.summary, m.flags)
+
+
 def structuring_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return structuring.threshold_sweep(_model(spark, data_dir).fact)
 

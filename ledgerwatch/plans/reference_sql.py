@@ -453,3 +453,12 @@ SELECT CAST(received_at AS DATE) AS delivery_date, reason, count(*) AS "rows"
 FROM tagged WHERE reason IS NOT NULL
 GROUP BY ALL ORDER BY delivery_date, reason
 """
+
+STRUCTURING_BY_JURISDICTION_SQL = _BASE + """
+SELECT s.jurisdiction, s.risk_rating, count(*) AS accounts,
+       count(f.account_id) AS flagged_accounts,
+       count(f.account_id) / count(*) AS flagged_share
+FROM summary s LEFT JOIN flags f ON f.account_id = s.account_id
+GROUP BY ALL
+ORDER BY flagged_accounts DESC, s.jurisdiction NULLS LAST, s.risk_rating NULLS LAST
+"""
