@@ -12,8 +12,8 @@ Full run, in order:
    critical check stops the run here, before anything is written;
 5. compile the fact table, summary, scores, structuring flags and exposure;
 6. publish the four warehouse tables as one set, write the validation report,
-   quarantined rows, quarantine log and reconciliation controls with the run,
-   and write the four CSV exports and the KPI JSON.
+   quarantined rows, quarantine log, jurisdiction exposure and reconciliation
+   controls with the run, and write the four CSV exports and the KPI JSON.
 
 Every run writes into a new run folder, so a rerun replaces what readers see
 without appending to or deleting an earlier run's files.
@@ -137,7 +137,8 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     flags = wh.table("structuring_flags", run_id)
     log_written = spark.read.parquet(f"{run_dir}/quarantine_log")
 
-    exposure = model.exposure
+    model.exposure.write.mode("errorifexists").parquet(f"{run_dir}/jurisdiction_exposure")
+    exposure = spark.read.parquet(f"{run_dir}/jurisdiction_exposure")
     controls = reports.reconciliation_controls(drop_position(model.sources.ledger), model.clean,
                                                model.quarantined, fact, summary, exposure)
     controls.write.mode("errorifexists").parquet(f"{run_dir}/reconciliation_controls")
