@@ -31,3 +31,19 @@ def test_structuring_window_is_partitioned_by_account_and_bucket(spark, sf0001):
     plan = _plan(queries.structuring_flags(spark, sf0001))
     assert "Window [" in plan
     assert "_bucket" in plan
+
+
+def test_fact_plan_keeps_account_partitioning_without_auto_broadcast(spark, sf0001):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(queries.fact_transactions(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The FX feed is broadcast after its size check, so no ledger shuffle by currency.
+    assert "hashpartitioning(coalesce(currency" not in plan
+    # One account shuffle of the ledger (orphan check, reused by the register join)
+    # and one of the few rows with repeated IDs; the register side is shuffled separately.
+    ledger_side = [line for line in plan.splitlines()
+                   if "Exchange hashpartitioning(coalesce(account_id" in line]
+    assert 1 <= len(ledger_side) <= 2, ledger_side
