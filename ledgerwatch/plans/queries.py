@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.timeutil import MICROS_PER_DAY, epoch_micros
 from ledgerwatch.operators import checks, quarantine, reports, risk, structuring
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.exports import (
@@ -435,7 +436,8 @@ def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stay open for late rows.
     """
     clean = _model(spark, data_dir).clean
-    delay_days = F.floor(F.timestamp_diff("SECOND", F.col("timestamp"), F.col("received_at")) / 86400)
+    delay_days = F.floor((epoch_micros(F.col("received_at")) - epoch_micros(F.col("timestamp")))
+                         / F.lit(MICROS_PER_DAY))
     band = (F.when(F.col("timestamp").isNull(), F.lit("no event time"))
             .when(delay_days < 1, F.lit("same day"))
             .when(delay_days < 7, F.lit("1-6 days"))
