@@ -339,3 +339,15 @@ def test_epoch_micros_ignores_the_session_time_zone(spark):
             assert [r.m for r in df.select(epoch_micros(F.col("t")).alias("m")).collect()] == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_quarantine_trend_adds_up_to_the_log(spark, sf0001):
+    from ledgerwatch.plans import queries
+    trend = {}
+    for r in queries.quarantine_trend(spark, sf0001).collect():
+        trend[r.reason] = trend.get(r.reason, 0) + r.rows
+    log = {r.reason: r["count"] for r in queries.quarantine_log(spark, sf0001).collect()}
+    assert trend == log
+    groups = queries.structuring_by_jurisdiction(spark, sf0001).collect()
+    assert sum(r.flagged_accounts for r in groups) == queries.structuring_flags(spark, sf0001).count()
+    assert sum(r.accounts for r in groups) == queries.account_summary(spark, sf0001).count()
