@@ -231,7 +231,7 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = saved(found.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("of"), F.min("doc_id").alias("least"), F.max("counts").alias("counts")).select(
         "node", "of.*", "least", "counts"))
-    keys = found.select(F.explode("keys").alias("key"), "node").distinct()
+    keys = found.select(F.explode("keys").alias("key"), "node").repartition("key")  # once, for the minimum and the join
     pivots = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last").drop("last")
     ties = keys.join(pivots, "key").select(F.col("node").alias("a"), "b").union(found.select("node", F.explode("ties")))
     ties = saved(ties.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
