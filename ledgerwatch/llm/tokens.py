@@ -23,7 +23,7 @@ LONGEST_KEPT = 64
 _encoders: dict[tuple[str, int], "WordCachedEncoder"] = {}
 
 
-def encoder(path: str, cache_words: int = 400_000) -> "WordCachedEncoder":
+def encoder(path: str, cache_words: int = 600_000) -> "WordCachedEncoder":
     """The encoder of this Python process for a tokenizer file; its cache outlives a task."""
     key = (path, cache_words)
     if key not in _encoders:
@@ -34,18 +34,20 @@ def encoder(path: str, cache_words: int = 400_000) -> "WordCachedEncoder":
 class WordCachedEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``encode(text, add_special_tokens=False)`` does.
 
-    ``cache_words`` bounds the memory: a full cache is emptied and fills again.  Strings of
+    ``cache_words`` bounds the memory: words that a full cache no longer meets are dropped.  Strings of
     special tokens inside a text are read as the tokenizer file says.  A text that may hold
     one is encoded as a whole.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_words = cache_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of " word"
+        self.older: dict[str, bytes] = {}
+        self.after: dict[str, dict[str, bytes]] = {"": {}, " ": {}, "\n": {}}  # ids of parts after a separator
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
@@ -54,16 +56,18 @@ class WordCachedEncoder:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in order; many texts in one call share the work on new words."""
         if len(self.known) > self.cache_words:
-            self.known.clear()
+            self.known, self.older = {}, self.known  # words still in use move back
+            for kept in self.after.values():
+                kept.clear()
         parts = [t.split(" ") for t in texts]
-        rare = self._learn(set().union(*(p[1:-1] for p in parts)))
+        rare = self._learn(set().union(*(p[1:] for p in parts)))
+        firsts = dict(zip(firsts := [p[0] for p in parts], self._parts(firsts, "")))
         out = []
         for text, words in zip(texts, parts):
             try:
-                if len(words) < 3 or any(s in text for s in self.special):
+                if any(s in text for s in self.special):
                     raise KeyError
-                middle = b"".join(map(self.known.__getitem__, words[1:-1]))
-                out.append(self.whole(words[0]) + middle + self.whole(" " + words[-1]))
+                out.append(firsts[words[0]] + b"".join(map(self.known.__getitem__, words[1:])))
             except KeyError:
                 out.append(self._carefully(text, rare))
         return out
@@ -84,16 +88,37 @@ class WordCachedEncoder:
 
         Left out are words that end in white space: theirs depend on what follows.
         """
-        new = [w for w in words.difference(self.known) if w and not w[-1].isspace()]
+        new = []
+        for word in words.difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word and not word[-1].isspace():
+                new.append(word)
+        lines = [word.split("\n") for word in new]  # words around a line break are separate too
+        lines = [ps if all(p and not p[0].isspace() and not p[-1].isspace() for p in ps) else [w] for w, ps in zip(new, lines)]
+        first = self._parts([ps[0] for ps in lines], " ")
+        later = iter(self._parts([p for ps in lines for p in ps[1:]], "\n"))
         rare: dict[str, bytes] = {}
-        for k in range(0, len(new), WORDS_PER_CALL):
+        for word, ids, ps in zip(new, first, lines):
+            (self.known if len(word) <= LONGEST_KEPT else rare)[word] = ids + b"".join([next(later) for _ in ps[1:]])
+        return rare
+
+    def _parts(self, words: list[str], before: str) -> list[bytes]:
+        """Ids of each word with the separator ``before`` it.  A comma or full stop after a letter is a token of its own."""
+        known = self.after[before]
+        stems = [w[:-1] if w[-1:] in (",", ".") and w[-2:-1].isalnum() else w for w in words]
+        new = [w for w in dict.fromkeys(stems) if w not in known]
+        if not before:
+            known.update((w, self.whole(w)) for w in new)
+        for k in range(0, len(new) if before else 0, WORDS_PER_CALL):
             some = new[k:k + WORDS_PER_CALL]
-            found = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            found = self.tokenizer.encode(before + before.join(some), add_special_tokens=False)
             ids = np.asarray(found.ids, dtype="<u4").tobytes()
             begins = [a for a, _ in found.offsets]
             at = end = 0
             for word in some:
                 start, end = at, end + len(word) + 1
                 at = bisect_left(begins, end, at)
-                (self.known if len(word) <= LONGEST_KEPT else rare)[word] = ids[4 * start:4 * at]
-        return rare
+                known[word] = ids[4 * start:4 * at]
+        marks = {mark: self.whole(mark) for mark in (",", ".")}
+        return [known[s] if s == w else known[s] + marks[w[-1]] for w, s in zip(words, stems)]
