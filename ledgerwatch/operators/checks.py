@@ -155,6 +155,8 @@ def evaluate(df: DataFrame, checks: Sequence[Check], extra_cols: Sequence[str] =
             passed, failing, detail = c.result(values)
         else:
             missing = [r for r in c.reads if r not in df.columns and not r.startswith("_")]
+            if not missing:  # the marker is absent because the reference table lacks its key
+                missing = [c.name.rpartition("-> ")[2].rstrip("]")]
             passed = F.lit(False)
             failing = F.lit(None).cast("bigint")
             detail = F.lit(f"cannot run: missing columns {_py_list(missing)}")

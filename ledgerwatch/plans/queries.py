@@ -25,7 +25,7 @@ from ledgerwatch.plans.exports import (
 )
 from ledgerwatch.plans.incremental import FactStore, delivery_dates
 from ledgerwatch.plans.model import ReportingModel
-from ledgerwatch.plans.warehouse import EXPOSURE_BY_JURISDICTION_SQL, Warehouse
+from ledgerwatch.plans.warehouse import OPEN_KYC_BY_PRIORITY_SQL, Warehouse
 from ledgerwatch.session import new_run_dir
 from ledgerwatch.sources import synthetic
 from ledgerwatch.sources.csvio import round_trip_csv
@@ -137,7 +137,8 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).quarantined
+    """Quarantined rows with their reason, written and read back."""
+    return _written(_model(spark, data_dir).quarantined, "quarantined_rows")
 
 
 def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +162,8 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).flagged_transactions
+    """Flagged payments, written as a CSV folder with a header and read back."""
+    return _export(spark, data_dir, "flagged_transactions")
 
 
 # ------------------------------------------------------- risk scoring
@@ -238,7 +240,8 @@ def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).kpis
+    """The executive KPIs, written as one JSON object and read back."""
+    return executive_kpis_export(spark, data_dir)
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +251,15 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
-    return reports.reconciliation_controls(m.ledger, m.clean, m.quarantined, m.fact,
-                                           m.summary, m.exposure)
+    return _written(reports.reconciliation_controls(m.ledger, m.clean, m.quarantined, m.fact, m.summary, m.exposure),
+                    "reconciliation_controls")
+
+
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a new folder and read back."""
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +319,9 @@ def executive_kpis_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, data_dir: str):
-    m = _model(spark, data_dir)
+    """Publishes the reporting tables; raises ``checks.ValidationFailed`` before any write if the gate fails."""
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
+    checks.gate(m.clean_report)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     run_id = wh.publish({"dim_accounts": m.register, "fact_transactions": m.fact,
                          "account_summary": m.summary, "structuring_flags": m.flags})
@@ -317,8 +329,12 @@ def _published(spark: SparkSession, data_dir: str):
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four reporting tables and count the stored rows."""
-    wh, run_id = _published(spark, data_dir)
+    """Publish the four reporting tables and count the stored rows; no rows when the gate fails."""
+    try:
+        wh, run_id = _published(spark, data_dir)
+    except checks.ValidationFailed as failed:
+        log.error("nothing published: %s", failed)
+        return spark.createDataFrame([], "table_name string, row_count bigint")
     return wh.row_counts(run_id)
 
 
@@ -332,9 +348,9 @@ def fact_lookup_by_account_time(spark: SparkSession, data_dir: str,
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
-    """Run a SQL question over the stored tables (default: exposure per jurisdiction)."""
+    """Run a SQL question over the stored tables (default: late KYC by priority)."""
     wh, _ = _published(spark, data_dir)
-    return wh.sql(query or EXPOSURE_BY_JURISDICTION_SQL)
+    return wh.sql(query or OPEN_KYC_BY_PRIORITY_SQL)
 
 
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,10 +377,13 @@ def sources_load_or_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     register, reg_new = load_or_generate(
         spark, paths["account_register"], REGISTER_SCHEMA,
         lambda: synthetic.generate_accounts(spark, 500, 42))
-    ledger_schema = LEDGER_SCHEMA if not reg_new else GENERATED_LEDGER_SCHEMA
-    ledger, led_new = load_or_generate(
-        spark, paths["ledger_entries"], ledger_schema,
-        lambda: synthetic.generate_transactions(spark, register, 20000, 42))
+    def built_ledger() -> DataFrame:
+        """A generated ledger with every declared column, so that each run reads the same schema."""
+        rows = synthetic.generate_transactions(spark, register, 20000, 42)
+        return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in LEDGER_SCHEMA.fields])
+
+    ledger, led_new = load_or_generate(spark, paths["ledger_entries"], LEDGER_SCHEMA, built_ledger)
     fx, fx_new = load_or_generate(
         spark, paths["fx_rates"], FX_SCHEMA, lambda: synthetic.reference_fx_rates(spark, 42))
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))

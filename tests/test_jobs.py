@@ -117,6 +117,39 @@ def test_incremental_merge_is_idempotent_and_matches_the_batch_fact(spark, sf000
     assert ids == 0
 
 
+def test_merge_takes_more_rows_of_a_stored_day_and_rows_without_delivery_time(spark, scratch):
+    reg, rates = register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark)
+    store = FactStore(spark, f"{scratch}/store", reg, rates)
+    day = T0 + dt.timedelta(days=1)
+    first = ledger(spark, [{"transaction_id": "A", "received_at": day}])
+    more = ledger(spark, [{"transaction_id": "A", "received_at": day}, {"transaction_id": "B", "received_at": day},
+                          {"transaction_id": "A", "ingest_seq": 9, "received_at": day},
+                          {"transaction_id": "C", "received_at": None}])
+    assert store.merge_batch(first, str(day.date()))
+    # A merge that died before its commit record: its rows must not be seen.
+    first.write.parquet(f"{store.root}/merges/died/fact")
+    assert store.merge_pending(more, delivery_dates(more)) == 3
+    assert store.merge_pending(more, delivery_dates(more)) == 0
+    assert sorted(r.transaction_id for r in store.fact().collect()) == ["A", "B", "C"]
+    assert [(r.transaction_id, r.ingest_seq) for r in store.quarantined().collect()] == [("A", 9)]
+
+
+def test_merge_that_dies_between_its_writes_is_run_again(spark, scratch, monkeypatch):
+    reg, rates = register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark)
+    store = FactStore(spark, f"{scratch}/store", reg, rates)
+    rows = ledger(spark, [{"transaction_id": "A"}, {"transaction_id": "B", "account_id": "ACC-?"}])
+    real = store._commit
+    def dies(tagged, merged):
+        tagged.write.parquet(f"{store.root}/merges/half/fact")
+        raise OSError("lost")
+    monkeypatch.setattr(store, "_commit", dies)
+    with pytest.raises(OSError):
+        store.merge_pending(rows, delivery_dates(rows))
+    monkeypatch.setattr(store, "_commit", real)
+    assert store.fact().count() == 0 and store.merge_pending(rows, delivery_dates(rows)) == 2
+    assert store.fact().count() == 1 and store.quarantined().count() == 1
+
+
 def test_stream_batch_replay_and_failed_attempts(spark, scratch):
     reg = register(spark, [("ACC-1", "LOW", "VERIFIED")])
     rates = fx(spark)
