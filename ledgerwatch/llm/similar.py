@@ -10,7 +10,7 @@ links connect, so copies are never expanded into pairs.
 * Points of shingle counts for each hash group bound the overlap of two sets by the sum of
   their coordinates' minima.  Pairs that survive are verified on the texts.
 * Nodes that share a family of equal groups but aren't connected yet are looked up in R-trees
-  over these points, page by page.  What survives there is verified too, so no link is lost.
+  over these points, page by page, and verified in the same task.  So no link is lost.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ DIMENSIONS = 64
 #: A size class reaches to this many times its smallest size.
 CLASS_RATIO = 1.5
 #: Points in one page of a family.
-PAGE = 1024
+PAGE = 512
 
 
 def shingle_hashes(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -152,12 +152,22 @@ def _nodes(documents: DataFrame, width: int, percent: int) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, node long, counts binary, keys array<long>, ties array<long>")
 
 
+def _texts(used: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, text`` for each node in ``used(node)``: one of the texts it stands for."""
+    of = used.distinct().join(nodes, "node").select("node", F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        of, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).select("node", "text").dropDuplicates(["node"])
+
+
+def links(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingle hashes are similar enough."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that link, judged on one text of each node."""
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
-        used.select("node", F.col("doc_id").alias("d"), F.col("text_hash").alias("h")),
-        F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).select("node", "text").dropDuplicates(["node"])
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, documents)
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +177,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: i
             for b, text_a, text_b in zip(batch.column(1).to_pylist(), utf8_values(batch.column(2)), utf8_values(batch.column(3))):
                 if b != last:
                     last, known = b, shingle_hashes(text_b, width, hashes)
-                other = shingle_hashes(text_a, width, hashes)
-                common = len(np.intersect1d(known, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(known) + len(other) - common))
+                linked.append(links(shingle_hashes(text_a, width, hashes), known, percent))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -187,10 +195,11 @@ def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         possible("counts_a", "counts_b")).select("a", "b")
 
 
-def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs across classes in families that star ties have not connected, from R-trees over pages of points.
+def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between classes in families that star ties have not connected, from R-trees over pages of points.
 
     Every node outside the largest class of its family is looked up among all nodes of the family.
+    Classes that a page has already linked aren't compared again there.
     """
     members = families.select("node", F.col("component").alias("family")).join(classes.toDF("node", "class"), "node", "left").select(
         "family", "node", F.coalesce("class", "node").alias("class"))
@@ -198,27 +207,33 @@ def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, percen
     split = sizes.groupBy("family").agg(F.sum("count").alias("all"), F.max(F.struct("count", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
     members = members.join(split.select("family", "all", F.col("top.class").alias("top"), (F.col("all") - F.col("top.count")).alias("rest")), "family").join(
         nodes.select("node", "counts"), "node")
+    members = saved(members)
+    members = members.join(_texts(members.select("node"), nodes, documents), "node")
     page = lambda of: F.ceil(F.col(of) / PAGE).cast("int")
     asked = members.where("class != top").withColumn("other", F.explode(F.sequence(F.lit(0), page("all") - 1))).select(
-        "family", F.pmod("node", page("rest")).cast("int").alias("p"), F.col("other").alias("q"), "node", "class", "counts", F.lit(True).alias("asked"))
+        "family", F.pmod("node", page("rest")).cast("int").alias("p"), F.col("other").alias("q"), "node", "class", "counts", "text", F.lit(True).alias("asked"))
     held = members.withColumn("other", F.explode(F.sequence(F.lit(0), page("rest") - 1))).select(
-        "family", F.col("other").alias("p"), F.pmod("node", page("all")).cast("int").alias("q"), "node", "class", "counts", F.lit(False).alias("asked"))
+        "family", F.col("other").alias("p"), F.pmod("node", page("all")).cast("int").alias("q"), "node", "class", "counts", "text", F.lit(False).alias("asked"))
 
     def search(page: pa.Table) -> pa.Table:
-        asked = page.column("asked").to_numpy()
-        node, own = page.column("node").to_numpy(), page.column("class").to_numpy()
+        asked, node = page.column("asked").to_numpy(), page.column("node").to_pylist()
         points = np.frombuffer(b"".join(page.column("counts").to_pylist()), "<u4").reshape(-1, DIMENSIONS).astype(np.int64)
-        sizes, held, found = points.sum(1), np.flatnonzero(~asked), []
-        if len(held):
-            tree = CountTree(points[held], sizes[held])
-            for k in np.flatnonzero(asked):
-                near = held[tree.search(points[k], sizes[k], percent)]
-                near = near[own[near] != own[k]]
-                found.append(np.stack([np.maximum(node[near], node[k]), np.minimum(node[near], node[k])]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return asked.union(held).groupBy("family", "p", "q").applyInArrow(search, "a long, b long").distinct()
+        own, texts = page.column("class").to_numpy().copy(), utf8_values(page.column("text").combine_chunks())
+        sizes, held, hashes, sets, found = points.sum(1), np.flatnonzero(~asked), WordHashes(), {}, []
+        tree = CountTree(points[held], sizes[held]) if len(held) else None
+        for k in np.flatnonzero(asked) if tree else ():
+            for j in held[tree.search(points[k], sizes[k], percent)]:
+                if own[j] == own[k]:
+                    continue
+                for n in (j, k):
+                    if n not in sets:
+                        sets[n] = shingle_hashes(texts[n], width, hashes)
+                if links(sets[j], sets[k], percent):
+                    found.append((node[j], node[k]))
+                    own[own == own[j]] = own[k]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return asked.union(held).groupBy("family", "p", "q").applyInArrow(search, "a long, b long")
 
 
 def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -237,9 +252,9 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ties = saved(ties.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     linked = saved(_verified(_bounded(ties, nodes, percent), nodes, documents, width, percent))
     classes = connected_components(linked)
-    more = saved(_left_over(connected_components(ties), classes, nodes, percent))
+    more = saved(_left_over(connected_components(ties), classes, nodes, documents, width, percent))
     if not more.isEmpty():
-        classes = connected_components(linked.union(_verified(more, nodes, documents, width, percent)))
+        classes = connected_components(linked.union(more))
     named = nodes.select("node", "least").join(classes, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("least"))
