@@ -165,9 +165,8 @@ def links(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that link, judged on one text of each node."""
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, documents)
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +194,7 @@ def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         possible("counts_a", "counts_b")).select("a", "b")
 
 
-def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between classes in families that star ties have not connected, from R-trees over pages of points.
 
     Every node outside the largest class of its family is looked up among all nodes of the family.
@@ -206,9 +205,7 @@ def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, docume
     sizes = members.groupBy("family", "class").count()
     split = sizes.groupBy("family").agg(F.sum("count").alias("all"), F.max(F.struct("count", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
     members = members.join(split.select("family", "all", F.col("top.class").alias("top"), (F.col("all") - F.col("top.count")).alias("rest")), "family").join(
-        nodes.select("node", "counts"), "node")
-    members = saved(members)
-    members = members.join(_texts(members.select("node"), nodes, documents), "node")
+        nodes.select("node", "counts"), "node").join(texts, "node")
     page = lambda of: F.ceil(F.col(of) / PAGE).cast("int")
     asked = members.where("class != top").withColumn("other", F.explode(F.sequence(F.lit(0), page("all") - 1))).select(
         "family", F.pmod("node", page("rest")).cast("int").alias("p"), F.col("other").alias("q"), "node", "class", "counts", "text", F.lit(True).alias("asked"))
@@ -250,9 +247,10 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     pivots = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last").drop("last")
     ties = keys.join(pivots, "key").select(F.col("node").alias("a"), "b").union(found.select("node", F.explode("ties")))
     ties = saved(ties.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    linked = saved(_verified(_bounded(ties, nodes, percent), nodes, documents, width, percent))
+    texts = saved(_texts(ties.select(F.explode(F.array("a", "b")).alias("node")), nodes, documents))  # texts move once
+    linked = saved(_verified(_bounded(ties, nodes, percent), texts, width, percent))
     classes = connected_components(linked)
-    more = saved(_left_over(connected_components(ties), classes, nodes, documents, width, percent))
+    more = saved(_left_over(connected_components(ties), classes, nodes, texts, width, percent))
     if not more.isEmpty():
         classes = connected_components(linked.union(more))
     named = nodes.select("node", "least").join(classes, "node", "left").select(
