@@ -248,7 +248,8 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ties = keys.join(pivots, "key").select(F.col("node").alias("a"), "b").union(found.select("node", F.explode("ties")))
     ties = saved(ties.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     texts = saved(_texts(ties.select(F.explode(F.array("a", "b")).alias("node")), nodes, documents))  # texts move once
-    linked = saved(_verified(_bounded(ties, nodes, percent), texts, width, percent))
+    # One tie of each node settles most families; the pages below settle the others with all their nodes.
+    linked = saved(_verified(_bounded(ties.groupBy("a").agg(F.min("b").alias("b")), nodes, percent), texts, width, percent))
     classes = connected_components(linked)
     more = saved(_left_over(connected_components(ties), classes, nodes, texts, width, percent))
     if not more.isEmpty():
