@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.session import work_dir
+from ledgerwatch.session import new_run_dir, work_dir
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written once to the shared folder and read from there, so that Spark knows its size when it plans joins."""
+    path = new_run_dir(frame.sparkSession, "steps")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node in ``links(a, b)``; a component is named by its smallest node.
 

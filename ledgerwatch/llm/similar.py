@@ -4,13 +4,14 @@ Two documents link when the share of common shingles reaches a threshold.  Class
 links connect, so copies are never expanded into pairs.
 
 * Equal shingle sets become one node, named by a hash of the set.
-* Each node's shingles are dealt to groups by hash.  Sets that link differ in so few
-  shingles that at least one group is equal in both, so hashes of whole groups find every
-  pair that can link.  Nodes with an equal group are tied to one of them, as a star.
-* Points of shingle counts for each hash group bound the overlap of two sets by the sum of
-  their coordinates' minima.  Pairs that survive are verified on the texts.
-* Nodes that share a family of equal groups but aren't connected yet are looked up in R-trees
-  over these points, page by page, and verified in the same task.  So no link is lost.
+* Each node is a point: how many of its shingles fall to each of many hash cells.  The sum of
+  two points' coordinate minima bounds the overlap of their sets.
+* Each node's shingles are also dealt to groups by hash.  Sets that link differ in so few
+  shingles that at least one group is equal in both, so only nodes with an equal group are
+  compared: first with the smallest of them, then, where the bound rules that out, with all
+  through an R-tree over their points.  What the bound allows makes up families.
+* The texts of a family meet in pages and are verified there.  Classes that links have joined
+  aren't compared again.  Families of many pages compare what is left between pages.
 """
 
 from __future__ import annotations
@@ -23,16 +24,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.components import connected_components, saved
+from ledgerwatch.llm.components import connected_components, stored
 from ledgerwatch.llm.hashing import MIX, WordHashes, mixed
 from ledgerwatch.llm.tables import free_name, slices, utf8_values
 
-#: Coordinates of a point.
+#: Coordinates of a point in the R-tree.  Points of large sets have a multiple of them.
 DIMENSIONS = 64
 #: A size class reaches to this many times its smallest size.
 CLASS_RATIO = 1.5
-#: Points in one page of a family.
-PAGE = 512
+#: Points in one page of a group.
+PAGE = 4096
+#: Shingles of all texts in one page of a family.
+PAGE_SHINGLES = 2_000_000
 
 
 def shingle_hashes(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -81,8 +84,15 @@ def group_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def counts_of(found: np.ndarray) -> np.ndarray:
-    return np.bincount((found >> np.uint64(8)) % np.uint64(DIMENSIONS), minlength=DIMENSIONS).astype("<u4")
+def point_of(found: np.ndarray) -> np.ndarray:
+    """Counts of shingles in hash cells: two to four in each, but at least ``DIMENSIONS`` cells."""
+    cells = max(DIMENSIONS, 1 << max(0, len(found).bit_length() - 2))
+    return np.minimum(np.bincount(found >> np.uint64(8) & np.uint64(cells - 1), minlength=cells), 65535).astype("<u2")
+
+
+def folded(point: np.ndarray, cells: int) -> np.ndarray:
+    """The same point with fewer coordinates."""
+    return point.reshape(-1, cells).sum(0, dtype=np.int64)
 
 
 def least_overlap(a, b, percent: int):
@@ -90,10 +100,24 @@ def least_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the summed coordinate minima of two points allow a link."""
+    cells = min(len(a), len(b))
+    a, b = folded(a, cells), folded(b, cells)
+    return np.minimum(a, b).sum() >= least_overlap(a.sum(), b.sum(), percent)
+
+
+def links(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingle hashes are similar enough."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 class CountTree:
     """A packed R-tree over points of counts.  Each box keeps the largest counts and the smallest size in it."""
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray, fanout: int = 16):
+    def __init__(self, points: np.ndarray, fanout: int = 16):
+        sizes = points.sum(1)
         self.order = np.lexsort((points[:, 1], points[:, 0], sizes))
         self.fanout, self.levels = fanout, [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > fanout:
@@ -101,9 +125,9 @@ class CountTree:
             begins = np.arange(0, len(tops), fanout)
             self.levels.append((np.maximum.reduceat(tops, begins), np.minimum.reduceat(least, begins)))
 
-    def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
+    def search(self, point: np.ndarray, percent: int) -> np.ndarray:
         """Indexes of points whose summed coordinate minima allow a link."""
-        at = np.arange(len(self.levels[-1][0]))
+        at, size = np.arange(len(self.levels[-1][0])), point.sum()
         for tops, least in reversed(self.levels):
             at = at[at < len(tops)]
             at = at[np.minimum(tops[at], point).sum(1) >= least_overlap(least[at], size, percent)]
@@ -111,153 +135,154 @@ class CountTree:
         return self.order[inside]
 
 
-def _nodes(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: its node, and what ties the node to others.
+def joined(page: pa.Table, points: list[np.ndarray], sets: list[np.ndarray], test, percent: int) -> pa.Table:
+    """``a, b``: pairs of nodes in ``page(node, class, asked)`` that pass ``test`` and join classes.
 
-    Documents of a block are compared in the task, so a group that many share leaves it once.
+    Every asked node is looked up among all.  Classes that a pair has joined aren't compared again.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-                        ("counts", pa.binary()), ("keys", pa.list_(pa.int64())), ("ties", pa.list_(pa.int64()))])
+    node, own, found = page.column("node").to_pylist(), page.column("class").to_numpy().copy(), []
+    coarse = np.array([folded(p, DIMENSIONS) for p in points]).reshape(-1, DIMENSIONS)
+    tree = CountTree(coarse) if len(coarse) else None
+    for k in np.flatnonzero(page.column("asked").to_numpy()):
+        near = tree.search(coarse[k], percent)
+        near = near[own[near] != own[k]]
+        while len(near):
+            j, near = near[0], near[1:]
+            if test(sets[j], sets[k], percent):
+                found.append((node[j], node[k]))
+                own[own == own[j]] = own[k]
+                near = near[own[near] != own[k]]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _nodes(documents: DataFrame, width: int) -> DataFrame:
+    """``doc_id, row, n_shingles, node, point`` for each document; ``row`` is a hash of its id and text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("point", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, rows, block_keys, seen, size = WordHashes(), [], [], set(), 0
-
-        def block() -> pa.RecordBatch:
-            of = np.repeat(np.arange(len(rows)), [len(k) for k in block_keys])
-            _, first, back = np.unique(np.concatenate(block_keys), return_index=True, return_inverse=True)
-            source = of[first][back]  # the first document of the block with the same key
-            ends = np.cumsum([0, *(len(k) for k in block_keys)])
-            for k, row in enumerate(rows):
-                own = slice(ends[k], ends[k + 1])
-                row.append(block_keys[k][source[own] == k].view(np.int64))
-                row.append([rows[j][3] for j in np.unique(source[own]) if j != k])
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
+        hashes = WordHashes()
         for batch in slices(batches, 256):
-            for doc_id, text, text_hash in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1)), batch.column(2).to_pylist()):
-                found = shingle_hashes(text, width, hashes)
-                node = (xxhash.xxh3_64_intdigest(found.tobytes()) ^ 1 << 63) - (1 << 63) if len(found) else None
-                new = node is not None and node not in seen
-                seen.add(node)
-                rows.append([doc_id, text_hash, len(found), node, counts_of(found).tobytes() if new else None])
-                block_keys.append(group_keys(found, percent) if new else np.empty(0, np.uint64))
-                size += len(block_keys[-1])
-                if size > 2_000_000 or len(rows) >= 20_000:
-                    yield block()
-                    rows, block_keys, seen, size = [], [], set(), 0
-        if rows:
-            yield block()
-
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, node long, counts binary, keys array<long>, ties array<long>")
+            sets = [shingle_hashes(text, width, hashes) for text in utf8_values(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).cast(pa.int64()), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64()),
+                pa.array([point_of(s).tobytes() if len(s) else None for s in sets], pa.binary())], schema=schema)
 
+    return documents.select("doc_id", _row(), "text").mapInArrow(run, "doc_id long, row long, n_shingles long, node long, point binary")
 
-def _texts(used: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """``node, text`` for each node in ``used(node)``: one of the texts it stands for."""
-    of = used.distinct().join(nodes, "node").select("node", F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
-        of, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).select("node", "text").dropDuplicates(["node"])
 
+def _row():
+    return F.xxhash64("doc_id", "text").alias("row")
 
-def links(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets of shingle hashes are similar enough."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
 
+def node_of(found: np.ndarray) -> int | None:
+    """The name of a set of shingles."""
+    return (xxhash.xxh3_64_intdigest(found.tobytes()) ^ 1 << 63) - (1 << 63) if len(found) else None
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes that link, judged on one text of each node."""
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
+def _keys(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, node``: the group keys of each node, once for the equal sets of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, known = WordHashes(), None, None
+        hashes, seen = WordHashes(), set()
         for batch in slices(batches, 256):
-            linked = []
-            for b, text_a, text_b in zip(batch.column(1).to_pylist(), utf8_values(batch.column(2)), utf8_values(batch.column(3))):
-                if b != last:
-                    last, known = b, shingle_hashes(text_b, width, hashes)
-                linked.append(links(shingle_hashes(text_a, width, hashes), known, percent))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
+            for text in utf8_values(batch.column(0)):
+                found = shingle_hashes(text, width, hashes)
+                node = node_of(found)
+                if node is None or node in seen:
+                    continue
+                if len(seen) > 500_000:
+                    seen.clear()
+                seen.add(node)
+                keys = np.unique(group_keys(found, percent)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], names=["key", "node"])
 
-def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose summed coordinate minima allow a link."""
-    @F.arrow_udf("boolean")
-    def possible(counts_a: pa.Array, counts_b: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(c.to_pylist()), "<u4").reshape(-1, DIMENSIONS).astype(np.int64) for c in (counts_a, counts_b))
-        return pa.array(np.minimum(a, b).sum(1) >= least_overlap(a.sum(1), b.sum(1), percent))
+    return documents.select("text").mapInArrow(run, "key long, node long")
 
-    points = nodes.select("node", "counts")
-    return pairs.join(points.toDF("a", "counts_a"), "a").join(points.toDF("b", "counts_b"), "b").where(
-        possible("counts_a", "counts_b")).select("a", "b")
 
+def _paged(members: DataFrame, group: str, pages_all, pages_asked) -> DataFrame:
+    """Rows of ``members(group, node, class, asked, ...)`` dealt to pages so that each asked node meets all others."""
+    page = lambda pages: F.pmod("node", pages).cast("int")
+    every = lambda pages: F.explode(F.sequence(F.lit(0), pages - 1))
+    held = members.withColumn("p", every(pages_asked)).withColumn("q", page(pages_all)).withColumn("asked", F.col("asked") & (pages_all == 1))
+    asked = members.where(F.col("asked") & (pages_all > 1)).withColumn("p", page(pages_asked)).withColumn("q", every(pages_all))
+    return held.unionByName(asked).groupBy(group, "p", "q")
 
-def _left_over(families: DataFrame, classes: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between classes in families that star ties have not connected, from R-trees over pages of points.
 
-    Every node outside the largest class of its family is looked up among all nodes of the family.
-    Classes that a page has already linked aren't compared again there.
-    """
-    members = families.select("node", F.col("component").alias("family")).join(classes.toDF("node", "class"), "node", "left").select(
-        "family", "node", F.coalesce("class", "node").alias("class"))
-    sizes = members.groupBy("family", "class").count()
-    split = sizes.groupBy("family").agg(F.sum("count").alias("all"), F.max(F.struct("count", "class")).alias("top"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(split.select("family", "all", F.col("top.class").alias("top"), (F.col("all") - F.col("top.count")).alias("rest")), "family").join(
-        nodes.select("node", "counts"), "node").join(texts, "node")
-    page = lambda of: F.ceil(F.col(of) / PAGE).cast("int")
-    asked = members.where("class != top").withColumn("other", F.explode(F.sequence(F.lit(0), page("all") - 1))).select(
-        "family", F.pmod("node", page("rest")).cast("int").alias("p"), F.col("other").alias("q"), "node", "class", "counts", "text", F.lit(True).alias("asked"))
-    held = members.withColumn("other", F.explode(F.sequence(F.lit(0), page("rest") - 1))).select(
-        "family", F.col("other").alias("p"), F.pmod("node", page("all")).cast("int").alias("q"), "node", "class", "counts", "text", F.lit(False).alias("asked"))
+def _candidates(keys: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: ties between nodes with an equal group that connect all pairs which the points allow to link."""
+    @F.arrow_udf("boolean")
+    def possible(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([may_link(np.frombuffer(x, "<u2"), np.frombuffer(y, "<u2"), percent) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+
+    keys = keys.repartition("key")  # once, for the minimum and the join
+    firsts = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").drop("last")
+    shared = stored(keys.join(firsts, "key").distinct())
+    pairs = shared.where("node != first").select("node", "first").distinct()
+    pairs = stored(pairs.join(points, "node").join(points.toDF("first", "other"), "first").select(
+        "node", "first", possible("point", "other").alias("near")))
+    apart = shared.join(pairs.where("NOT near"), ["node", "first"]).select("key", "node", F.lit(True).alias("asked"))
+    counts = apart.groupBy("key").agg(F.count("*").alias("n_asked"))
+    members = shared.join(counts, "key").join(apart, ["key", "node"], "left").groupBy("key").agg(F.count("*").alias("n_all"))
+    open_keys = counts.join(members, "key").where("n_all > 2")  # of two nodes, the only pair is ruled out
+    rows = shared.join(open_keys, "key").join(apart, ["key", "node"], "left").join(points, "node").select(
+        "key", "node", "point", "n_all", "n_asked", F.coalesce("asked", F.lit(False)).alias("asked"),
+        F.when(F.col("asked"), F.col("node")).otherwise(F.col("first")).alias("class"))
 
     def search(page: pa.Table) -> pa.Table:
-        asked, node = page.column("asked").to_numpy(), page.column("node").to_pylist()
-        points = np.frombuffer(b"".join(page.column("counts").to_pylist()), "<u4").reshape(-1, DIMENSIONS).astype(np.int64)
-        own, texts = page.column("class").to_numpy().copy(), utf8_values(page.column("text").combine_chunks())
-        sizes, held, hashes, sets, found = points.sum(1), np.flatnonzero(~asked), WordHashes(), {}, []
-        tree = CountTree(points[held], sizes[held]) if len(held) else None
-        for k in np.flatnonzero(asked) if tree else ():
-            for j in held[tree.search(points[k], sizes[k], percent)]:
-                if own[j] == own[k]:
-                    continue
-                for n in (j, k):
-                    if n not in sets:
-                        sets[n] = shingle_hashes(texts[n], width, hashes)
-                if links(sets[j], sets[k], percent):
-                    found.append((node[j], node[k]))
-                    own[own == own[j]] = own[k]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return asked.union(held).groupBy("family", "p", "q").applyInArrow(search, "a long, b long")
+        points = [np.frombuffer(p, "<u2") for p in page.column("point").to_pylist()]
+        return joined(page, points, points, may_link, percent)
+
+    pages = lambda n: F.ceil(F.col(n) / PAGE).cast("int")
+    more = _paged(rows, "key", pages("n_all"), pages("n_asked")).applyInArrow(search, "a long, b long")
+    return pairs.where("near").select(F.col("node").alias("a"), F.col("first").alias("b")).union(more)
+
+
+def _linked(documents: DataFrame, families: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a, b``: links that connect the classes of ``families(node, component)``, verified on the texts."""
+    members = families.join(nodes.select("node", "row", "n_shingles"), "node")
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PAGE_SHINGLES).cast("int").alias("pages"))
+    members = stored(members.join(sizes, "component").select(F.col("component").alias("family"), "node", "row", "n_shingles", "pages"))
+
+    def verify(page: pa.Table) -> pa.Table:
+        hashes = WordHashes()
+        sets = [shingle_hashes(t, width, hashes) for t in utf8_values(page.column("text").combine_chunks())]
+        return joined(page, [point_of(s) for s in sets], sets, links, percent)
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        """One text of each node; a row that the table repeats counts once."""
+        return documents.select(_row(), "text").join(rows, "row").dropDuplicates(["row"])
+
+    # Each page also has the family's first node, which connects the pages of most families.
+    inside = with_texts(members).withColumn("page", F.explode(F.when(F.col("node") == F.col("family"), F.sequence(F.lit(0), F.col("pages") - 1)).otherwise(
+        F.array(F.pmod("node", "pages").cast("int"))))).select("family", "page", "node", F.col("node").alias("class"), F.lit(True).alias("asked"), "text")
+    found = stored(inside.groupBy("family", "page").applyInArrow(verify, "a long, b long"))
+    large = members.where("pages > 1")
+    if large.isEmpty():
+        return found
+    # Nodes outside the largest class of a large family are compared with all of its pages.
+    large = large.join(connected_components(found).toDF("node", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classes = large.groupBy("family", "class").agg(F.sum("n_shingles").alias("n"))
+    tops = classes.groupBy("family").agg(F.max(F.struct("n", "class")).alias("top"), F.sum("n").alias("all")).where("top.n < all").select(
+        "family", F.col("top.class").alias("top"), F.ceil((F.col("all") - F.col("top.n")) / PAGE_SHINGLES).cast("int").alias("pages_asked"))
+    rows = with_texts(large.join(tops, "family")).select("family", "node", "class", "pages", "pages_asked", (F.col("class") != F.col("top")).alias("asked"), "text")
+    return found.union(stored(_paged(rows, "family", F.col("pages"), F.col("pages_asked")).applyInArrow(verify, "a long, b long")))
 
 
 def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component, least`` for each document.
+    """``doc_id, row, n_shingles, component, least`` for each document.
 
     ``component`` names what links connect, and ``least`` is its smallest ``doc_id``; both are
     null without words.
     """
-    found = saved(_nodes(documents, width, percent))
-    nodes = saved(found.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("of"), F.min("doc_id").alias("least"), F.max("counts").alias("counts")).select(
-        "node", "of.*", "least", "counts"))
-    keys = found.select(F.explode("keys").alias("key"), "node").repartition("key")  # once, for the minimum and the join
-    pivots = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last").drop("last")
-    ties = keys.join(pivots, "key").select(F.col("node").alias("a"), "b").union(found.select("node", F.explode("ties")))
-    ties = saved(ties.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    texts = saved(_texts(ties.select(F.explode(F.array("a", "b")).alias("node")), nodes, documents))  # texts move once
-    # One tie of each node settles most families; the pages below settle the others with all their nodes.
-    linked = saved(_verified(_bounded(ties.groupBy("a").agg(F.min("b").alias("b")), nodes, percent), texts, width, percent))
-    classes = connected_components(linked)
-    more = saved(_left_over(connected_components(ties), classes, nodes, texts, width, percent))
-    if not more.isEmpty():
-        classes = connected_components(linked.union(more))
+    found = stored(_nodes(documents, width))
+    nodes = found.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point"))
+    nodes = stored(nodes)
+    ties = _candidates(_keys(documents, width, percent), nodes.select("node", "point"), percent)
+    classes = connected_components(_linked(documents, connected_components(ties), nodes, width, percent))
     named = nodes.select("node", "least").join(classes, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("least"))
-    return found.select("doc_id", "text_hash", "n_shingles", "node").join(
+    return found.select("doc_id", "row", "n_shingles", "node").join(
         named.drop("least").join(names, "component"), "node", "left").drop("node")
 
 
@@ -279,17 +304,16 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 80)
 def first_of_each_class(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` without near duplicates: of each class, the row with the smallest ``doc_id`` stays.
 
-    Of rows that share that ``doc_id``, the one with the smallest text hash stays.  Rows without
+    Of rows that share that ``doc_id``, the one with the smallest hash stays.  Rows without
     ``doc_id`` stay only if no other in their class has one.  Rows without words are like
     nothing else and stay.  Rows with equal ``doc_id`` and text become one.
     """
-    rows = saved(_classified(documents, width, percent))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
-    stay = rows.where("component IS NOT NULL").groupBy("component").agg(first.alias("f")).select("f.doc_id", "f.text_hash").union(
-        rows.where("component IS NULL").select("doc_id", "text_hash"))
-    key, hashed = free_name(documents.columns, "stays"), free_name(documents.columns, "text_hash")
-    kept = documents.withColumn(hashed, F.xxhash64("text")).join(
-        stay.toDF(key, f"{key}_hash"), F.col("doc_id").eqNullSafe(F.col(key)) & (F.col(hashed) == F.col(f"{key}_hash")), "left_semi")
-    if not rows.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", hashed])
+    rows = stored(_classified(documents, width, percent))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    stay = rows.where("component IS NOT NULL").groupBy("component").agg(first.alias("f")).select("f.row")
+    gone = stored(rows.where("component IS NOT NULL").select("row").distinct().join(stay, "row", "left_anti"))
+    name = free_name(documents.columns, "row")
+    kept = documents.withColumn(name, F.xxhash64("doc_id", "text")).join(gone.toDF(f"{name}_gone"), F.col(name) == F.col(f"{name}_gone"), "left_anti")
+    if not rows.groupBy("row").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([name])
     return kept.select(*documents.columns)
