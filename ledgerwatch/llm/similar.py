@@ -62,25 +62,23 @@ def class_bounds(size: int, percent: int) -> Iterator[tuple[int, int]]:
 
 
 def group_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of whole groups of shingles.  Any two sets that link have one in common.
+    """Hashes of whole groups of shingles, which are ranges of hashes.  Any two sets that link have one in common.
 
     If the smaller set has ``a`` shingles, linked sets differ in at most ``a * (100 - p) / p``.
     With more groups than that plus the set's empty groups, an equal group isn't empty.
     Sets with too many empty groups also give their smallest hashes: two such sets that link
     share one of these.
     """
-    keys = []
+    keys, content = [], mixed(found)
     for number, largest in class_bounds(len(found), percent):
         differ = largest * (100 - percent) // percent
         spare = 1 + differ // 20
         groups = differ + 1 + spare
-        group = (found >> np.uint64(20)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        begins = np.flatnonzero(np.diff(group[order], prepend=np.uint64(groups)))
-        content = np.add.reduceat(mixed(found)[order], begins)
-        keys.append(mixed(content + mixed(group[order][begins] + np.uint64(number << 40))))
+        group = (found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        begins = np.flatnonzero(np.diff(group, prepend=np.uint64(groups)))
+        keys.append(mixed(np.add.reduceat(content, begins) + mixed(group[begins] + np.uint64(number << 40))))
         if groups - len(begins) > spare:
-            keys.append(mixed(found[:len(found) - -(-percent * len(found) // 100) + 1]) + np.uint64(number))
+            keys.append(content[:len(found) - -(-percent * len(found) // 100) + 1] + np.uint64(number))
     return np.concatenate(keys)
 
 
@@ -155,21 +153,6 @@ def joined(page: pa.Table, points: list[np.ndarray], sets: list[np.ndarray], tes
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def _nodes(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id, row, n_shingles, node, point`` for each document; ``row`` is a hash of its id and text."""
-    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("point", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in slices(batches, 256):
-            sets = [shingle_hashes(text, width, hashes) for text in utf8_values(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).cast(pa.int64()), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64()),
-                pa.array([point_of(s).tobytes() if len(s) else None for s in sets], pa.binary())], schema=schema)
-
-    return documents.select("doc_id", _row(), "text").mapInArrow(run, "doc_id long, row long, n_shingles long, node long, point binary")
-
-
 def _row():
     return F.xxhash64("doc_id", "text").alias("row")
 
@@ -179,23 +162,31 @@ def node_of(found: np.ndarray) -> int | None:
     return (xxhash.xxh3_64_intdigest(found.tobytes()) ^ 1 << 63) - (1 << 63) if len(found) else None
 
 
-def _keys(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``key, node``: the group keys of each node, once for the equal sets of a task."""
+def _nodes(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, row, n_shingles, node, point, keys`` for each document; ``row`` is a hash of its id and text.
+
+    Of equal sets in a task, only the first has its point and group keys.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+                        ("point", pa.binary()), ("keys", pa.list_(pa.int64()))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        hashes, seen = WordHashes(), {None}
         for batch in slices(batches, 256):
-            for text in utf8_values(batch.column(0)):
+            rows = []
+            for text in utf8_values(batch.column(2)):
                 found = shingle_hashes(text, width, hashes)
                 node = node_of(found)
-                if node is None or node in seen:
-                    continue
+                new = node not in seen
                 if len(seen) > 500_000:
-                    seen.clear()
+                    seen = {None}
                 seen.add(node)
-                keys = np.unique(group_keys(found, percent)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), node))], names=["key", "node"])
+                rows.append((len(found), node, *((point_of(found).tobytes(), group_keys(found, percent).view(np.int64)) if new else (None, None))))
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), *(
+                pa.array(values, field.type) for values, field in zip(zip(*rows), list(schema)[2:]))], schema=schema)
 
-    return documents.select("text").mapInArrow(run, "key long, node long")
+    return documents.select("doc_id", _row(), "text").mapInArrow(
+        run, "doc_id long, row long, n_shingles long, node long, point binary, keys array<long>")
 
 
 def _paged(members: DataFrame, group: str, pages_all, pages_asked) -> DataFrame:
@@ -273,11 +264,11 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ``component`` names what links connect, and ``least`` is its smallest ``doc_id``; both are
     null without words.
     """
-    found = stored(_nodes(documents, width))
+    found = stored(_nodes(documents, width, percent))
     nodes = found.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point"))
+        F.min("row").alias("row"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.max("point").alias("point"))
     nodes = stored(nodes)
-    ties = _candidates(_keys(documents, width, percent), nodes.select("node", "point"), percent)
+    ties = _candidates(found.select(F.explode("keys").alias("key"), "node"), nodes.select("node", "point"), percent)
     classes = connected_components(_linked(documents, connected_components(ties), nodes, width, percent))
     named = nodes.select("node", "least").join(classes, "node", "left").select(
         "node", "least", F.coalesce("component", "node").alias("component"))
