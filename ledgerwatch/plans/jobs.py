@@ -11,9 +11,10 @@ Full run, in order:
 4. validate again on the register, the clean ledger and the FX feed; a failed
    critical check stops the run here, before anything is written;
 5. compile the fact table, summary, scores, structuring flags and exposure;
-6. publish the four warehouse tables as one set, write the validation report,
-   quarantined rows, quarantine log, jurisdiction exposure and reconciliation
-   controls with the run, and write the four CSV exports and the KPI JSON.
+6. write the four warehouse tables as one set, and with the run the validation
+   report, quarantined rows, quarantine log, jurisdiction exposure and
+   reconciliation controls; a failed control stops the run here;
+7. write the four CSV exports and the KPI JSON, then publish the run.
 
 Every run writes into a new run folder, so a rerun replaces what readers see
 without appending to or deleting an earlier run's files.
@@ -86,7 +87,11 @@ def quarantine_checkpointed(model: ReportingModel) -> CheckpointedModel:
     return CheckpointedModel(model.sources, tagged, model.params)
 
 
-def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str,
+def _sources(spark: SparkSession, data: str | Sources) -> Sources:
+    return load_sources(spark, data) if isinstance(data, str) else data
+
+
+def data_quality_run(spark: SparkSession, data: str | Sources, out_dir: str,
                      params: Params | None = None) -> DataFrame:
     """Validate the raw sources, split the ledger, and write all three results.
 
@@ -94,7 +99,7 @@ def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str,
     ``quarantined_rows`` (Parquet) under ``out_dir``; returns the quarantine
     log computed from the written quarantined rows.
     """
-    model = quarantine_checkpointed(ReportingModel(load_sources(spark, data_dir), params))
+    model = quarantine_checkpointed(ReportingModel(_sources(spark, data), params))
     model.raw_report.write.mode("errorifexists").parquet(f"{out_dir}/validation_report")
     model.clean.write.mode("errorifexists").parquet(f"{out_dir}/clean_transactions")
     model.quarantined.write.mode("errorifexists").parquet(f"{out_dir}/quarantined_rows")
@@ -102,15 +107,21 @@ def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str,
     return quarantine.quarantine_log(written)
 
 
-def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
+class ControlsFailed(RuntimeError):
+    """The written tables don't add up to the source ledger; the run isn't published."""
+
+
+def compliance_run(spark: SparkSession, data: str | Sources, out_root: str,
                    params: Params | None = None) -> RunResult:
-    """Run the whole job; raises ``checks.ValidationFailed`` at the gate.
+    """Run the whole job over a data folder, or over sources loaded before, such as CSV exports.
+
+    Raises ``checks.ValidationFailed`` at the gate and ``ControlsFailed`` if totals disagree.
 
     ``out_root`` holds the warehouse (``warehouse/``) and each run's reports
     and exports (``runs/<run_id>/``).
     """
     run_id = uuid.uuid4().hex
-    base = ReportingModel(load_sources(spark, data_dir), params)
+    base = ReportingModel(_sources(spark, data), params)
     model = quarantine_checkpointed(base)
     raw_report = model.raw_report
 
@@ -125,7 +136,7 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     model.quarantine_log.write.mode("errorifexists").parquet(f"{run_dir}/quarantine_log")
 
     wh = Warehouse(spark, f"{out_root}/warehouse")
-    wh.publish({
+    wh.write_tables({
         "dim_accounts": model.register,
         "fact_transactions": model.fact,
         "account_summary": model.summary,
@@ -142,6 +153,9 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
     controls = reports.reconciliation_controls(drop_position(model.sources.ledger), model.clean,
                                                model.quarantined, fact, summary, exposure)
     controls.write.mode("errorifexists").parquet(f"{run_dir}/reconciliation_controls")
+    failed = spark.read.parquet(f"{run_dir}/reconciliation_controls").where("NOT passed").collect()
+    if failed:
+        raise ControlsFailed(str(failed))
 
     kpis = reports.executive_kpis(model.register, fact, log_written, summary, flags)
     exports = write_exports(spark, f"{run_dir}/exports", {
@@ -150,6 +164,7 @@ def compliance_run(spark: SparkSession, data_dir: str, out_root: str,
         "jurisdiction_exposure": exposure,
         "structuring_flags": flags,
     }, kpis)
+    wh.commit(run_id)
 
     headline = reports.headline_counts(wh.table("dim_accounts", run_id), fact, log_written,
                                        summary, flags)

@@ -1,12 +1,10 @@
 """Synthetic sources for runs without real exports, and defect injection.
 
 Every random draw is a hash of (seed, purpose, row index), so the same seed
-gives the same rows at any partitioning, and no draw needs a driver-side
-random generator.  Exact-size random picks (for example "exactly 1% of the
-accounts get a null KYC status") use a seeded permutation of the row index,
-``(a * i + b) mod n`` with ``a`` coprime to ``n``: the rows whose permuted
-index falls below k are exactly k rows spread over the whole table, chosen
-without sorting or collecting anything.
+gives the same rows at any partitioning.  Exact-size random picks (for example
+"exactly 1% of the accounts get a null KYC status") take one random row from
+each of k stretches of the table, without sorting or collecting anything.  A
+handful of rows is drawn from all row indexes by a seeded generator.
 
 The values the generators draw from (categories, weights, ID formats, the
 log-normal amount parameters and the nine reference FX rates) are those of
@@ -16,6 +14,7 @@ the standard synthetic compliance workload.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,8 +49,6 @@ AMOUNT_MU, AMOUNT_SIGMA = 7.5, 1.6
 ORPHAN_ACCOUNT = "ACC-999999"
 
 _TWO_53 = float(1 << 53)
-# Multipliers for the index permutation; one that does not divide n is used.
-_PERMUTATION_PRIMES = [1_000_003, 1_000_033, 1_000_037, 1_000_039, 1_000_081, 1_000_099]
 
 
 def uniform(seed: int, purpose: str, index: Column) -> Column:
@@ -78,26 +75,17 @@ def uniform_choice(u: Column, values: list[str]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx + 1)
 
 
-def _permutation(n: int, seed: int, purpose: str) -> tuple[int, int]:
-    salt = sum(ord(c) for c in purpose) * 7919 + int(seed)
-    primes = [p for p in _PERMUTATION_PRIMES if n % p != 0]
-    a = primes[salt % len(primes)] % max(n, 1) or 1
-    while math.gcd(a, n) != 1:
-        a += 1
-    b = salt % max(n, 1)
-    return a, b
+def random_rows(n: int, k: int, seed: int, purpose: str) -> list[int]:
+    """At most ``k`` different row indexes below ``n``, for a handful of rows."""
+    return random.Random(f"{seed} {purpose}").sample(range(n), min(k, n))
 
 
-def permuted_index(index: Column, n: int, seed: int, purpose: str) -> Column:
-    """Seeded bijection of 0..n-1 onto itself."""
-    a, b = _permutation(n, seed, purpose)
-    return F.pmod(index * F.lit(a) + F.lit(b), F.lit(n))
-
-
-def permutation_preimage(target: int, n: int, seed: int, purpose: str) -> int:
-    """The index that ``permuted_index`` maps to ``target``."""
-    a, b = _permutation(n, seed, purpose)
-    return ((target - b) * pow(a, -1, n)) % n
+def one_in_each_stretch(index: Column, n: int, k: int, seed: int, purpose: str) -> Column:
+    """True for exactly ``k`` of the indexes 0..n-1: a random one in each of ``k`` stretches of nearly equal length."""
+    width = n // k
+    stretch = F.least(F.floor(index / F.lit(width)), F.lit(k - 1)).cast("bigint")
+    length = F.when(stretch == k - 1, F.lit(n - (k - 1) * width)).otherwise(F.lit(width))
+    return index == stretch * width + F.floor(uniform(seed, purpose, stretch) * length)
 
 
 def with_row_index(df: DataFrame, name: str = "_row_index") -> DataFrame:
@@ -127,7 +115,7 @@ def generate_accounts(spark: SparkSession, n: int = 500, seed: int = 42) -> Data
     nulls = max(1, n // 100) if n > 0 else 0
     kyc = weighted_choice(uniform(seed, "kyc", i), KYC_STATUSES)
     if nulls:
-        kyc = F.when(permuted_index(i, n, seed, "kyc_null") < F.lit(nulls), F.lit(None)).otherwise(kyc)
+        kyc = F.when(one_in_each_stretch(i, n, nulls, seed, "kyc_null"), F.lit(None)).otherwise(kyc)
     df = spark.range(n).select(
         F.concat(F.lit("ACC-"), (F.lit(100000) + i).cast("string")).alias("account_id"),
         F.format_string("Client %05d", i).alias("client_name"),
@@ -181,17 +169,16 @@ def inject_defects(ledger: DataFrame, seed: int = 42, index_col: str | None = No
     indexed = ledger if index_col else with_row_index(ledger, "_i")
     idx = F.col(index_col or "_i")
     n = indexed.count()
-    if n < 5:
+    if n == 0:
         return indexed.select(*cols)
-    dup_rank = permuted_index(idx, n, seed, "duplicate_id")
-    donor = permutation_preimage(0, n, seed, "duplicate_id")
+    donor, *copies = random_rows(n, 5, seed, "duplicate_id")
     donor_id = indexed.filter(idx == F.lit(donor)).select("transaction_id").first()[0]
     out = indexed.withColumn("transaction_id",
-                             F.when((dup_rank >= 1) & (dup_rank <= 4), F.lit(donor_id))
+                             F.when(idx.isin(copies), F.lit(donor_id))
                              .otherwise(F.col("transaction_id")))
-    out = out.withColumn("amount", F.when(permuted_index(idx, n, seed, "zero_amount") < 5, F.lit(0.0))
+    out = out.withColumn("amount", F.when(idx.isin(random_rows(n, 5, seed, "zero_amount")), F.lit(0.0))
                          .otherwise(F.col("amount")))
-    out = out.withColumn("account_id", F.when(permuted_index(idx, n, seed, "orphan") < 3,
+    out = out.withColumn("account_id", F.when(idx.isin(random_rows(n, 3, seed, "orphan")),
                                               F.lit(ORPHAN_ACCOUNT)).otherwise(F.col("account_id")))
     return out.select(*cols)
 
@@ -203,7 +190,7 @@ def inject_register_defects(register: DataFrame, seed: int = 42) -> DataFrame:
     if n == 0:
         return register
     k = max(1, n // 100)
-    pick = permuted_index(F.col("_i"), n, seed, "kyc_null") < F.lit(k)
+    pick = one_in_each_stretch(F.col("_i"), n, k, seed, "kyc_null")
     return indexed.withColumn("kyc_status", F.when(pick, F.lit(None).cast("string"))
                               .otherwise(F.col("kyc_status"))).select(*register.columns)
 

@@ -35,6 +35,21 @@ def test_csv_binds_columns_by_header_name(spark, scratch):
     assert tuple(back.first()) == tuple(led.first())
 
 
+def test_csv_files_of_one_folder_are_each_bound_by_their_own_header(spark, scratch):
+    led = ledger(spark, [{"transaction_id": f"TXN-{k}", "amount": k + 0.5, "currency": "EUR"} for k in range(4)])
+    path = f"{scratch}/a folder+mixed"
+    led.where("amount < 2").write.option("header", True).csv(path)
+    led.where("amount > 2").select(*reversed(led.columns)).write.mode("append").option("header", True).csv(path)
+    back = read_csv(spark, path, LEDGER_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, led.collect()), key=str)
+
+
+def test_exactly_one_row_of_each_stretch_is_picked(spark):
+    picked = [r.id for r in spark.range(1050).where(synthetic.one_in_each_stretch(F.col("id"), 1050, 10, 3, "x")).orderBy("id").collect()]
+    assert len(picked) == 10 and [min(k // 105, 9) for k in picked] == list(range(10))
+    assert len({b - a for a, b in zip(picked, picked[1:])}) > 5
+
+
 def test_empty_flags_export_keeps_header_and_types(spark, scratch):
     empty = spark.createDataFrame([], FLAGS_SCHEMA)
     back = export_csv(spark, empty, f"{scratch}/flags", FLAGS_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import diff_rows
@@ -12,6 +13,7 @@ from helpers import T0, fx, ledger, register
 from ledgerwatch.operators import checks
 from ledgerwatch.plans import jobs, queries
 from ledgerwatch.plans.incremental import FactStore, delivery_dates
+from ledgerwatch.sources.csvio import load_csv_sources, write_csv
 from ledgerwatch.sources.tables import load_sources
 from ledgerwatch.streaming.ledger_stream import LedgerStream
 
@@ -29,6 +31,23 @@ def test_compliance_run_publishes_and_reconciles(spark, sf0001, scratch):
     assert tuple(rerun.headline.first()) == tuple(headline)
 
 
+def test_compliance_run_gives_the_same_headline_from_csv_exports(spark, sf0001, scratch):
+    tables = load_sources(spark, sf0001, with_position=False)
+    for name, rows in (("account_register", tables.register), ("ledger_entries", tables.ledger), ("fx_rates", tables.fx)):
+        write_csv(rows, f"{scratch}/csv/{name}.csv")
+    result = jobs.compliance_run(spark, load_csv_sources(spark, f"{scratch}/csv"), f"{scratch}/out")
+    assert tuple(result.headline.first()) == tuple(queries.headline_counts(spark, sf0001).first())
+
+
+def test_failed_controls_publish_nothing(spark, sf0001, scratch, monkeypatch):
+    wrong = spark.createDataFrame([("rows", False)], "control string, passed boolean")
+    monkeypatch.setattr(jobs.reports, "reconciliation_controls", lambda *tables: wrong)
+    with pytest.raises(jobs.ControlsFailed):
+        jobs.compliance_run(spark, sf0001, scratch)
+    with pytest.raises(AnalysisException):
+        spark.read.json(f"{scratch}/warehouse/_commits").count()
+
+
 def test_gate_halts_before_anything_is_written(spark, scratch):
     reg = register(spark, [("ACC-1", "LOW", "VERIFIED"), ("ACC-1", "bad", "VERIFIED")])
     src = f"{scratch}/src"
@@ -38,7 +57,6 @@ def test_gate_halts_before_anything_is_written(spark, scratch):
     with pytest.raises(checks.ValidationFailed) as err:
         jobs.compliance_run(spark, src, f"{scratch}/out")
     assert "accounts.risk_rating domain" in err.value.failed
-    from pyspark.errors import AnalysisException
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{scratch}/out/warehouse/_commits").count()
 
