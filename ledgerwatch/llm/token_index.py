@@ -42,14 +42,15 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, n_bits: int) -> "WaveletMatrix":
         planes, ranks = [], []
+        ids = ids.astype(np.uint16 if n_bits <= 16 else np.uint32)
         for level in reversed(range(n_bits)):
-            ones = (ids >> level & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << level)) != 0
             packed = np.packbits(ones)
             per_byte = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8))))
             per_block = per_byte.reshape(-1, BLOCK // 8).sum(1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ranks.append(np.concatenate([[0], np.cumsum(per_block)]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes, ranks)
 
     def _ones(self, level: int, at: int) -> int:
@@ -112,14 +113,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids, unpacked from the last plane up."""
-        ids = np.zeros(self.n, "<u4")
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.n).astype(bool)
             above, zeros = np.empty_like(ids), self._zeros(level)
             above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | 1 << len(self.planes) - 1 - level
+            above[ones] = ids[zeros:] | ids.dtype.type(1 << len(self.planes) - 1 - level)
             ids = above
-        return ids
+        return ids.astype("<u4")
 
 
 def write_index(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, tokens_per_row: int = 1 << 22) -> None:

@@ -1,124 +1,90 @@
-"""Token ids of whole texts, from the ``tokenizers`` library, with a cache of words.
+"""Token ids of whole texts, from the ``tokenizers`` library, with a cache of text pieces.
 
-A byte-level BPE tokenizer first cuts a text before each run of white space, so the ids of
-" word" don't depend on the words around it.  Most words of a corpus are repeats; their
-ids come from a dictionary, and only new words go through the tokenizer, many in one call.
+A byte-level BPE tokenizer first cuts a text into runs of letters, of marks and of white space,
+and encodes each by itself.  Most of these pieces are repeats in a corpus; their ids come from a
+dictionary, and only new ones go through the tokenizer, many in one call.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 
 import numpy as np
 
-#: A space that no white space precedes: the tokenizer always cuts there.
-CUT = re.compile(r"(?<!\s) ")
-#: New words in one call of the tokenizer.
-WORDS_PER_CALL = 1000
-#: Longer words are encoded each time instead of being kept.
+FAR = r"\U00010000-\U0010ffff"
+#: The tokenizer always cuts between these pieces: English endings, words or marks with a space before them,
+#: white space.  Nothing here matches rare characters whose kind depends on the Unicode version.
+PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[^\W_{FAR}]+| ?(?:[^\s\w{FAR}]|[_\U0001f000-\U0001faff])+"
+                   r"|[^\S\x1c-\x1f]+(?!\S)|[^\S\x1c-\x1f]+")
+#: New pieces in one call of the tokenizer.
+PIECES_PER_CALL = 1000
+#: Longer pieces are encoded each time instead of being kept.
 LONGEST_KEPT = 64
 
-_encoders: dict[tuple[str, int], "WordCachedEncoder"] = {}
+_encoders: dict[tuple[str, int], "CachedEncoder"] = {}
 
 
-def encoder(path: str, cache_words: int = 600_000) -> "WordCachedEncoder":
+def encoder(path: str, cache_pieces: int = 1_200_000) -> "CachedEncoder":
     """The encoder of this Python process for a tokenizer file; its cache outlives a task."""
-    key = (path, cache_words)
+    key = (path, cache_pieces)
     if key not in _encoders:
-        _encoders[key] = WordCachedEncoder(path, cache_words)
+        _encoders[key] = CachedEncoder(path, cache_pieces)
     return _encoders[key]
 
 
-class WordCachedEncoder:
+class CachedEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``encode(text, add_special_tokens=False)`` does.
 
-    ``cache_words`` bounds the memory: words that a full cache no longer meets are dropped.  Strings of
-    special tokens inside a text are read as the tokenizer file says.  A text that may hold
-    one is encoded as a whole.
+    ``cache_pieces`` bounds the memory: a full cache starts anew.  Strings of special tokens
+    inside a text are read as the tokenizer file says; such a text is encoded as a whole.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_pieces: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache_words = cache_words
-        self.known: dict[str, bytes] = {}  # ids of " word"
-        self.older: dict[str, bytes] = {}
-        self.after: dict[str, dict[str, bytes]] = {"": {}, " ": {}, "\n": {}}  # ids of parts after a separator
+        self.cache_pieces = cache_pieces
+        self.known: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = {first: np.zeros(max(vocabulary.values()) + 1, bool) for first in " \n"}  # ids that begin with it
+        for first, written in ((" ", "Ġ"), ("\n", "Ċ")):
+            self.opens[first][[i for token, i in vocabulary.items() if token.startswith(written)]] = True
 
     def whole(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, in order; many texts in one call share the work on new words."""
-        if len(self.known) > self.cache_words:
-            self.known, self.older = {}, self.known  # words still in use move back
-            for kept in self.after.values():
-                kept.clear()
-        parts = [t.split(" ") for t in texts]
-        rare = self._learn(set().union(*(p[1:] for p in parts)))
-        firsts = dict(zip(firsts := [p[0] for p in parts], self._parts(firsts, "")))
-        out = []
-        for text, words in zip(texts, parts):
-            try:
-                if any(s in text for s in self.special):
-                    raise KeyError
-                out.append(firsts[words[0]] + b"".join(map(self.known.__getitem__, words[1:])))
-            except KeyError:
-                out.append(self._carefully(text, rare))
+        """The ids of each text, in order; many texts in one call share the work on new pieces."""
+        pieces = [PIECE.findall(t) for t in texts]
+        cut = [len("".join(p)) == len(t) and not any(s in t for s in self.special) for t, p in zip(texts, pieces)]
+        if len(self.known) > self.cache_pieces:
+            self.known = {}
+        new = set().union(*(p for p, ok in zip(pieces, cut) if ok)).difference(self.known)
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, p)) if ok else self.whole(t) for t, p, ok in zip(texts, pieces, cut)]
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del self.known[piece]
         return out
 
-    def _carefully(self, text: str, rare: dict[str, bytes]) -> bytes:
-        """For texts with runs of white space, long words or strings of special tokens."""
-        if any(s in text for s in self.special):
-            return self.whole(text)
-        first, *words = CUT.split(text)
-        if not words:
-            return self.whole(text)
-        last = words.pop()
-        rare = rare | self._learn(set(words))
-        return self.whole(first) + b"".join([self.known.get(w) or rare[w] for w in words]) + self.whole(" " + last)
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Puts new words into the cache; returns the ids of those too long to keep.
-
-        Left out are words that end in white space: theirs depend on what follows.
-        """
-        new = []
-        for word in words.difference(self.known):
-            if word in self.older:
-                self.known[word] = self.older[word]
-            elif word and not word[-1].isspace():
-                new.append(word)
-        lines = [word.split("\n") for word in new]  # words around a line break are separate too
-        lines = [ps if all(p and not p[0].isspace() and not p[-1].isspace() for p in ps) else [w] for w, ps in zip(new, lines)]
-        first = self._parts([ps[0] for ps in lines], " ")
-        later = iter(self._parts([p for ps in lines for p in ps[1:]], "\n"))
-        rare: dict[str, bytes] = {}
-        for word, ids, ps in zip(new, first, lines):
-            (self.known if len(word) <= LONGEST_KEPT else rare)[word] = ids + b"".join([next(later) for _ in ps[1:]])
-        return rare
-
-    def _parts(self, words: list[str], before: str) -> list[bytes]:
-        """Ids of each word with the separator ``before`` it.  A comma or full stop after a letter is a token of its own."""
-        known = self.after[before]
-        stems = [w[:-1] if w[-1:] in (",", ".") and w[-2:-1].isalnum() else w for w in words]
-        new = [w for w in dict.fromkeys(stems) if w not in known]
-        if not before:
-            known.update((w, self.whole(w)) for w in new)
-        for k in range(0, len(new) if before else 0, WORDS_PER_CALL):
-            some = new[k:k + WORDS_PER_CALL]
-            found = self.tokenizer.encode(before + before.join(some), add_special_tokens=False)
-            ids = np.asarray(found.ids, dtype="<u4").tobytes()
-            begins = [a for a, _ in found.offsets]
-            at = end = 0
-            for word in some:
-                start, end = at, end + len(word) + 1
-                at = bisect_left(begins, end, at)
-                known[word] = ids[4 * start:4 * at]
-        marks = {mark: self.whole(mark) for mark in (",", ".")}
-        return [known[s] if s == w else known[s] + marks[w[-1]] for w, s in zip(words, stems)]
+    def _learn(self, new: set[str]) -> None:
+        spaced = [p for p in new if p[0] == " " and not p.isspace()]
+        bare = [p for p in new if not p[0].isspace()]
+        self.known.update((p, self.whole(p)) for p in new if p.isspace())
+        for pieces, first, before in (spaced, " ", ""), (bare, "\n", "\n"):
+            for k in range(0, len(pieces), PIECES_PER_CALL):
+                self._learn_together(pieces[k:k + PIECES_PER_CALL], first, before)
+
+    def _learn_together(self, pieces: list[str], first: str, before: str) -> None:
+        """Encodes pieces in one text, with ``before`` ahead of each.  An id that begins with ``first`` starts the next."""
+        found = self.tokenizer.encode_batch_fast([before + before.join(pieces)], add_special_tokens=False)[0]
+        ids = np.asarray(found.ids, dtype="<u4")
+        begins = np.flatnonzero(self.opens[first][ids]) * 4
+        if len(begins) != len(pieces):  # a tokenizer that cuts otherwise
+            self.known.update((p, self.whole(p)) for p in pieces)
+            return
+        ends, ids, skip = [*begins[1:].tolist(), 4 * len(ids)], ids.tobytes(), 4 * len(before)
+        self.known.update((p, ids[a + skip:b]) for p, a, b in zip(pieces, begins.tolist(), ends))
