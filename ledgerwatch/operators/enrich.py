@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents_to_usd, usd_cents
 from ledgerwatch.functions.predicates import in_list
-from ledgerwatch.operators.joins import small_enough
+from ledgerwatch.operators.joins import expand_rows, small_enough
+from ledgerwatch.operators.quarantine import ACCOUNT_ROWS
 from ledgerwatch.sources.schemas import ACCOUNT_CONTEXT, FACT_COLUMNS, LEDGER_COLUMNS
 
 # Country codes treated as high-risk jurisdictions.
@@ -56,7 +57,12 @@ def with_usd(rows: DataFrame, fx: DataFrame, *,
 
 
 def with_account_context(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """Left-join the register's risk context on exact, null-safe account_id."""
+    """Left-join the register's risk context on exact, null-safe account_id.
+
+    Rows that carry their account's register rows from quarantine aren't joined again.
+    """
+    if ACCOUNT_ROWS in rows.columns:
+        return expand_rows(rows, ACCOUNT_ROWS)
     context = register.select(F.col("account_id").alias("_reg_account_id"), *ACCOUNT_CONTEXT)
     return rows.join(context, rows["account_id"].eqNullSafe(context["_reg_account_id"]), "left") \
         .drop("_reg_account_id")
@@ -70,7 +76,7 @@ def compile_fact(clean: DataFrame, register: DataFrame, fx: DataFrame, *,
     missing = [c for c in ("account_id", "currency", "amount") if c not in clean.columns]
     if missing:
         raise ValueError(f"cannot compile the fact table: ledger lacks columns {missing}")
-    rows = clean.select(*LEDGER_COLUMNS)
+    rows = clean.select(*LEDGER_COLUMNS, *[c for c in clean.columns if c == ACCOUNT_ROWS])
     fact = with_usd(with_account_context(rows, register), fx, large_threshold=large_threshold,
                     high_risk=high_risk, keep_cents=keep_cents, fx_small=fx_small)
     fact = fact.withColumn("is_high_risk_jurisdiction_account",

@@ -32,6 +32,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if small_enough(df, max_rows) else df
 
 
+def rows_by_key(table: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
+    """One row per ``key`` of ``table`` with an array ``name`` of its rows: each distinct ``row`` and how often it
+    occurs (``n``).  ``expand_rows`` turns the array back into rows."""
+    counted = table.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(key).agg(F.collect_list(F.struct(F.struct(*columns).alias("row"), "n")).alias(name))
+
+
+def expand_rows(df: DataFrame, name: str) -> DataFrame:
+    """A row of ``df`` for each table row in its array ``name``, with that row's columns; nulls if there is none."""
+    copies = F.flatten(F.transform(name, lambda r: F.array_repeat(r["row"], r["n"].cast("int"))))
+    return df.select(*[c for c in df.columns if c != name], F.inline_outer(copies))
+
+
 def mark_known(df: DataFrame, column: str, keys: DataFrame, key_column: str,
                marker: str, broadcast_keys: bool = False) -> DataFrame:
     """Add boolean ``marker``: does ``df[column]`` equal some ``keys[key_column]``?

@@ -15,7 +15,8 @@ their reason, row for row, so that clean plus quarantined is the whole ledger.
 The register and FX feed are never cleaned.
 
 Scale notes.  The orphan rule is one join of the ledger with the distinct
-register keys and the currency rule one join with the distinct FX currencies.
+register keys (or, for the fact table, with one row per account that holds its
+register rows) and the currency rule one join with the distinct FX currencies.
 Spark's planner broadcasts a key side whose stored size is under the broadcast
 threshold (the FX feed always is; a small register is too) and otherwise
 sort-merges it on the key, with adaptive execution splitting a hot account's
@@ -34,9 +35,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known, small_enough
+from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known, rows_by_key, small_enough
 from ledgerwatch.session import work_dir
-from ledgerwatch.sources.schemas import LEDGER_COLUMNS
+from ledgerwatch.sources.schemas import ACCOUNT_CONTEXT, LEDGER_COLUMNS
 from ledgerwatch.sources.tables import POSITION_COL
 
 ORPHAN = "orphan_account_reference"
@@ -49,22 +50,30 @@ REASONS = [ORPHAN, UNKNOWN_CURRENCY, NON_POSITIVE, DUPLICATE]
 
 ACCOUNT_KNOWN = "_account_known"
 CURRENCY_KNOWN = "_currency_known"
+ACCOUNT_ROWS = "_account_rows"
 _EARLY = "_early_reason"
 _MULTI = "_multi_id"
 _KEEP = "_keep"
 
 
 def mark_references(ledger: DataFrame, register: DataFrame, fx: DataFrame,
-                    fx_small: bool | None = None) -> DataFrame:
+                    fx_small: bool | None = None, with_accounts: bool = False) -> DataFrame:
     """Add ``_account_known`` and ``_currency_known`` booleans to the ledger.
 
+    ``with_accounts`` also adds ``_account_rows``, the account's register rows, from the same join.
+
     ``fx_small`` says whether the FX feed is small enough to broadcast; it is
     checked here when not given.  Broadcasting the currencies keeps the ledger
     partitioned by account between the register joins.
     """
     if fx_small is None:
         fx_small = small_enough(fx)
-    marked = mark_known(ledger, "account_id", register, "account_id", ACCOUNT_KNOWN)
+    if with_accounts:
+        accounts = rows_by_key(register, "account_id", ACCOUNT_CONTEXT, ACCOUNT_ROWS).withColumnRenamed("account_id", "_ref")
+        marked = ledger.join(accounts, ledger["account_id"].eqNullSafe(accounts["_ref"]), "left").drop("_ref") \
+            .withColumn(ACCOUNT_KNOWN, F.col(ACCOUNT_ROWS).isNotNull())
+    else:
+        marked = mark_known(ledger, "account_id", register, "account_id", ACCOUNT_KNOWN)
     return mark_known(marked, "currency", fx, "currency", CURRENCY_KNOWN, broadcast_keys=fx_small)
 
 
@@ -78,7 +87,8 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 min_amount: float = 0.01, seen_ids: DataFrame | None = None,
                 order_by: tuple[str, ...] = ("ingest_seq",),
                 max_broadcast_ids: int = MAX_BROADCAST_ROWS,
-                fx_small: bool | None = None, keep_markers: bool = False) -> DataFrame:
+                fx_small: bool | None = None, keep_markers: bool = False,
+                with_accounts: bool = False) -> DataFrame:
     """The ledger with a ``reason`` column (null for clean rows).
 
     ``seen_ids`` optionally holds transaction IDs already accepted earlier (a
@@ -95,14 +105,16 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     whole ledger runs a single time for both its size check and the join.
     With ``keep_markers`` the ``_account_known`` and ``_currency_known``
     columns stay on the result, so that checks over the same rows need not
-    repeat the reference joins.
+    repeat the reference joins.  ``with_accounts`` keeps each account's register
+    rows in ``_account_rows``, so that the fact table needs no second join by
+    account: Spark splits a hot account's rows only where one such join stands alone.
     """
     has_pos = POSITION_COL in ledger.columns
     if fx_small is None:
         fx_small = small_enough(fx)
 
-    def early(rows: DataFrame) -> DataFrame:
-        out = mark_references(rows, register, fx, fx_small).withColumn(_EARLY, _early_reason(min_amount))
+    def early(rows: DataFrame, accounts: bool = False) -> DataFrame:
+        out = mark_references(rows, register, fx, fx_small, accounts).withColumn(_EARLY, _early_reason(min_amount))
         if seen_ids is None:
             return out
         prior = seen_ids.select(F.col("transaction_id").alias("_seen_id")).distinct() \
@@ -126,10 +138,11 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
         with_multi = (ledger.join(multi, ledger["transaction_id"].eqNullSafe(multi["_multi_id_key"]), "left")
                       .drop("_multi_id_key")
                       .withColumn(_MULTI, F.coalesce(F.col(_MULTI), F.lit(False))))
-        marked = early(with_multi)
-        contenders = early(with_multi.filter(F.col(_MULTI))).filter(F.col(_EARLY).isNull())
+        marked = early(with_multi, with_accounts)
+        contenders = (marked.filter(F.col(_MULTI)) if not has_pos else
+                      early(with_multi.filter(F.col(_MULTI)))).filter(F.col(_EARLY).isNull())
     else:
-        marked = early(ledger).withColumn(_MULTI, F.lit(True))
+        marked = early(ledger, with_accounts).withColumn(_MULTI, F.lit(True))
         contenders = marked.filter(F.col(_EARLY).isNull())
 
     if has_pos:

@@ -83,7 +83,7 @@ def quarantine_checkpointed(model: ReportingModel) -> CheckpointedModel:
     p = model.params
     tagged = quarantine.tag_reasons(model.sources.ledger, model.register, model.fx,
                                     min_amount=p.min_amount, fx_small=model.fx_small,
-                                    keep_markers=True).checkpoint(eager=True)
+                                    keep_markers=True, with_accounts=True).checkpoint(eager=True)
     return CheckpointedModel(model.sources, tagged, model.params)
 
 

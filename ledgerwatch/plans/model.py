@@ -78,7 +78,8 @@ class ReportingModel:
     @cached_property
     def tagged(self) -> DataFrame:
         return quarantine.tag_reasons(self.sources.ledger, self.register, self.fx,
-                                      min_amount=self.params.min_amount, fx_small=self.fx_small)
+                                      min_amount=self.params.min_amount, fx_small=self.fx_small,
+                                      with_accounts=True)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -96,7 +97,7 @@ class ReportingModel:
     @cached_property
     def fact(self) -> DataFrame:
         p = self.params
-        return enrich.compile_fact(self.clean, self.register, self.fx,
+        return enrich.compile_fact(self.tagged.where("reason IS NULL"), self.register, self.fx,
                                    large_threshold=p.large_threshold, high_risk=p.high_risk,
                                    fx_small=self.fx_small)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerwatch.plans import queries
+from ledgerwatch.plans.model import ReportingModel
+from ledgerwatch.sources.tables import load_sources
 
 PLANNED = ["clean_transactions", "fact_transactions", "account_summary", "structuring_flags",
            "jurisdiction_exposure", "validation_report", "headline_counts", "rolling_activity"]
@@ -33,17 +35,29 @@ def test_structuring_window_is_partitioned_by_account_and_bucket(spark, sf0001):
     assert "_bucket" in plan
 
 
-def test_fact_plan_keeps_account_partitioning_without_auto_broadcast(spark, sf0001):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_fact_plan_splits_a_hot_account(spark, sf0001):
+    sources = load_sources(spark, sf0001)
+    model = ReportingModel(sources._replace(ledger=sources.ledger.repartition(8)))  # as from several files
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        plan = _plan(queries.fact_transactions(spark, sf0001))
+        fact = model.fact
+        fact.collect()
+        plan = _plan(fact).split("== Initial Plan ==")[0]
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # The FX feed is broadcast after its size check, so no ledger shuffle by currency.
     assert "hashpartitioning(coalesce(currency" not in plan
-    # One account shuffle of the ledger (orphan check, reused by the register join)
-    # and one of the few rows with repeated IDs; the register side is shuffled separately.
-    ledger_side = [line for line in plan.splitlines()
-                   if "Exchange hashpartitioning(coalesce(account_id" in line]
-    assert 1 <= len(ledger_side) <= 2, ledger_side
+    outermost = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "skew=true" in outermost
