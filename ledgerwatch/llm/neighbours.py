@@ -6,7 +6,8 @@ windows a vector lies.  Windows widen step by step (virtual rehashing) until eno
 pass the collision threshold.  These are verified with their exact inner products.
 
 Vectors are first made equally long by one more coordinate, so that the largest inner product
-is the smallest distance.
+is the smallest distance.  This coordinate would hide the others of vectors much shorter than
+the longest, so only vectors of similar length share an index.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from pyspark.sql import functions as F
 
 #: Half of a window's width at first, for vectors of length 1, and its growth with each step.
 FIRST_REACH, GROWTH = 1.25, 1.1
+#: Vectors with one index differ in length by this factor at most.
+BAND = 1.25
+#: Shorter vectors count as this long, as squares of smaller numbers vanish.
+SHORTEST = 1e-150
 
 
 class CollisionIndex:
     """Sorted projections of vectors on orthogonal directions."""
 
-    def __init__(self, vectors: np.ndarray, longest: float, seed: int = 11):
+    def __init__(self, vectors: np.ndarray, seed: int = 11):
         self.vectors, size = vectors, vectors.shape[1] + 1
         self.directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0] * np.sqrt(size)
+        longest = max(np.linalg.norm(vectors, axis=1).max(), SHORTEST)
         rest = np.sqrt(np.maximum(0, 1 - (vectors / longest) ** 2 @ np.ones(size - 1)))
         values = np.column_stack([vectors / longest, rest]) @ self.directions
         self.order = np.ascontiguousarray(np.argsort(values, axis=0).T)
@@ -55,12 +61,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, threshold: floa
     """``query_id, rank, vec_id, score``: the ``k`` found vectors with the largest inner product, for each query.
 
     Both tables have ``vec_id`` and ``embedding``.  A query's own ``vec_id`` is no candidate.
-    Scores are exact; equal ones go by ``vec_id``.  Every block of queries meets every block of
-    vectors, and in each at least ``verified_share`` of the vectors, ``verified_least`` or all are
+    Scores are exact; equal ones go by ``vec_id``.  Vectors of similar length are dealt to blocks.
+    Every block of queries meets every block of vectors, and in each at least ``verified_share`` of the vectors, ``verified_least`` or all are
     verified.  More of either finds more true neighbours.
 
     Vectors that are null, zero, or hold null or non-finite components take no part, nor do
-    rows without ``vec_id``.  Only vectors of equal length are compared.  Queries that repeat
+    rows without ``vec_id``.  Only vectors with equally many components are compared.  Queries that repeat
     entirely count once.  Either table may be empty.  Other columns don't take part.
     """
     def valid(rows: DataFrame) -> DataFrame:
@@ -70,19 +76,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, threshold: floa
 
     rows, asked = valid(vectors), valid(queries).distinct()
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    count, longest = rows.agg(F.count("*"), F.max(norm)).first()
-    blocks, query_blocks = max(1, -(-count // rows_per_block)), max(1, -(-asked.count() // queries_per_block))
-    other = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    pairs = rows.withColumn("p", block(blocks)).withColumn("q", other(query_blocks)).withColumn("asks", F.lit(False)).unionByName(
-        asked.withColumn("q", block(query_blocks)).withColumn("p", other(blocks)).withColumn("asks", F.lit(True)))
+    rows = rows.withColumn("band", F.round(F.log(F.greatest(norm, F.lit(SHORTEST))) / float(np.log(BAND))).cast("int"))
+    bands = F.broadcast(rows.groupBy("size", "band").agg(F.ceil(F.count("*") / rows_per_block).cast("int").alias("blocks")))
+    query_blocks = F.lit(max(1, -(-asked.count() // queries_per_block)))
+    other = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    pairs = rows.join(bands, ["size", "band"]).withColumn("p", block(F.col("blocks"))).withColumn("q", other(query_blocks)).withColumn(
+        "asks", F.lit(False)).unionByName(asked.join(bands, "size").withColumn("q", block(query_blocks)).withColumn(
+            "p", other(F.col("blocks"))).withColumn("asks", F.lit(True)))
 
     def search(page: pa.Table) -> pa.Table:
         asks, ids = page.column("asks").to_numpy(), page.column("vec_id").to_numpy()
         values = page.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
         held, out = np.flatnonzero(~asks), []
         if len(held) and asks.any():
-            own, index = ids[held], CollisionIndex(values[held], longest)
+            own, index = ids[held], CollisionIndex(values[held])
             enough = max(int(verified_share * len(held)), verified_least) + k
             for at in np.flatnonzero(asks):
                 near = index.candidates(values[at], threshold, enough)
@@ -93,6 +101,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, threshold: floa
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 3
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
 
-    found = pairs.groupBy("p", "q", "size").applyInArrow(search, "query_id long, vec_id long, score double")
+    found = pairs.groupBy("p", "q", "size", "band").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
