@@ -29,8 +29,6 @@ from ledgerwatch.llm.tables import slices, utf8_values
 
 #: Words of an anchor.
 ANCHOR = 8
-#: Bytes that tell windows with the same anchor apart.
-TAG = 5
 #: Consecutive windows of a document with one anchor.
 RUN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("tie", "<i4"), ("start", "<u4"), ("count", "<u2")])
 #: Windows of a document whose words also stand in an earlier place.
@@ -82,7 +80,7 @@ def copies(doc: np.ndarray, tie: np.ndarray, start: np.ndarray, key: np.ndarray)
 
 
 def _index_block(documents: list[tuple[int, int, np.ndarray]], window: int, blocks: int) -> pa.RecordBatch:
-    """Rows for the reference blocks: runs of windows that are new here with their tags, and the copies found here."""
+    """Rows for the reference blocks: runs of windows that are new here with their hashes, and the copies found here."""
     documents.sort(key=lambda d: d[:2])
     lengths = np.array([len(words) for *_, words in documents])
     words = np.concatenate([words for *_, words in documents])
@@ -112,11 +110,11 @@ def _index_block(documents: list[tuple[int, int, np.ndarray]], window: int, bloc
     block = (runs["anchor"] % np.uint64(blocks)).astype(np.int32)
     order = np.argsort(block, kind="stable")
     windows = np.repeat(heads[order] - (np.cumsum(counts[order]) - counts[order]), counts[order]) + np.arange(len(doc))
-    tags = np.ascontiguousarray(whole[windows]).view(np.uint8).reshape(-1, 8)[:, :TAG]
+    hashes = whole[windows]
     runs, block = runs[order], block[order]
     edges = np.flatnonzero(np.diff(block, prepend=-1))
     run_ends = np.append(edges[1:], len(block)) if len(edges) else edges
-    tag_ends = np.cumsum(runs["count"], dtype=np.int64)[run_ends - 1] if len(edges) else edges
+    hash_ends = np.cumsum(runs["count"], dtype=np.int64)[run_ends - 1] if len(edges) else edges
 
     def binary(data: np.ndarray, ends: np.ndarray, size: int) -> pa.Array:
         offsets = np.concatenate([[0], ends * size, [ends[-1] * size if len(ends) else 0]]).astype(np.int32)
@@ -124,24 +122,22 @@ def _index_block(documents: list[tuple[int, int, np.ndarray]], window: int, bloc
 
     home = int(documents[0][0]) % blocks  # the copies only pass through a reference block
     return pa.RecordBatch.from_arrays([
-        pa.array(np.append(block[edges], home), pa.int32()), binary(runs, run_ends, RUN.itemsize), binary(tags, tag_ends, TAG),
-        pa.array([None] * len(edges) + [found.tobytes()], pa.binary())], names=["block", "runs", "tags", "copies"])
+        pa.array(np.append(block[edges], home), pa.int32()), binary(runs, run_ends, RUN.itemsize), binary(hashes, hash_ends, hashes.itemsize),
+        pa.array([None] * len(edges) + [found.tobytes()], pa.binary())], names=["block", "runs", "hashes", "copies"])
 
 
 def _factor_reference(rows: pa.Table) -> pa.Table:
     """All copies among the runs of one reference block, and those that pass through."""
     runs = np.frombuffer(b"".join(rows.column("runs").to_pylist()), RUN)
-    tags = np.frombuffer(b"".join(rows.column("tags").to_pylist()), np.uint8).reshape(-1, TAG)
-    wide = np.zeros((len(tags), 8), np.uint8)
-    wide[:, :TAG] = tags
+    hashes = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), "<u8")
     order = np.lexsort((runs["start"], runs["tie"], runs["doc"]))
     counts = runs["count"].astype(np.int64)
     ends, before = np.cumsum(counts), np.cumsum(counts[order]) - counts[order]
-    inside = np.arange(len(tags)) - np.repeat(before, counts[order])
-    tag = wide.view("<u8").ravel()[np.repeat((ends - counts)[order], counts[order]) + inside]
+    inside = np.arange(len(hashes)) - np.repeat(before, counts[order])
+    whole = hashes[np.repeat((ends - counts)[order], counts[order]) + inside]
     runs = runs[order]
     each = lambda name: np.repeat(runs[name], counts[order])
-    _, found = copies(each("doc"), each("tie"), each("start") + inside, mixed(each("anchor") + tag * MIX))
+    _, found = copies(each("doc"), each("tie"), each("start") + inside, whole)
     found = np.concatenate([found, np.frombuffer(b"".join(c for c in rows.column("copies").to_pylist() if c), COPY)])
     return pa.table({name: found[name].astype(kind) for name, kind in
                      (("doc", "i8"), ("tie", "i4"), ("start", "i8"), ("count", "i8"), ("source", "i8"), ("source_start", "i8"))})
@@ -198,7 +194,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, words_per_block: int
         if block:
             yield _index_block(block, window, blocks)
 
-    copied = (keyed.select("text", "doc", "tie").mapInArrow(index, "block int, runs binary, tags binary, copies binary")
+    copied = (keyed.select("text", "doc", "tie").mapInArrow(index, "block int, runs binary, hashes binary, copies binary")
               .groupBy("block").applyInArrow(_factor_reference, "doc long, tie int, start long, count long, source long, source_start long")
               .groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "count", "source", "source_start")).alias("copies")))
 
