@@ -4,11 +4,13 @@ Iterative proportional fitting finds one factor for each source, language and to
 words weighted by the product of their three factors have the target shares in all three
 respects.  Documents are then sampled with probabilities in proportion to these weights.
 
-Topics are found by clustering the words of a bounded sample of documents.
+Topics are found by clustering the words of all documents.  Their counts are saved once; in each
+round, tasks add them up by nearest centre, and only these sums are collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.components import saved
+from ledgerwatch.llm.components import saved, stored
 from ledgerwatch.llm.tables import free_name, utf8_values
 
 #: Hash groups of words that a document's topic is judged by.
 WORD_GROUPS = 128
+#: Shares are added up in whole numbers of this fraction, so that sums don't depend on their order.
+FRACTION = 2.0 ** -24
 OTHER = "other"
 
 
@@ -35,50 +39,64 @@ class WordGroups(dict):
         return group
 
 
-def word_shares(texts: list[bytes | None], groups: WordGroups) -> tuple[np.ndarray, np.ndarray]:
+def count_words(text: Column) -> Column:
+    """How many words of a text are in each group, as the bytes of ``WORD_GROUPS`` numbers."""
+    groups = WordGroups()
+
+    @F.arrow_udf("binary")
+    def count(texts: pa.Array) -> pa.Array:
+        words = [np.fromiter(map(groups.__getitem__, w), np.int64, len(w)) for w in ((t or b"").split() for t in utf8_values(texts))]
+        return pa.array([np.bincount(w, minlength=WORD_GROUPS).astype("<u4").tobytes() for w in words], pa.binary())
+
+    return count(text)
+
+
+def word_shares(counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Number of words of each text, and roots of the shares of its words in each group (length 1, or 0 without words)."""
-    counts, points = np.zeros(len(texts), np.int64), np.zeros((len(texts), WORD_GROUPS))
-    for k, text in enumerate(texts):
-        words = (text or b"").split()
-        counts[k] = len(words)
-        if words:
-            points[k] = np.bincount(np.fromiter(map(groups.__getitem__, words), np.int64, len(words)), minlength=WORD_GROUPS)
-    return counts, np.sqrt(points / np.maximum(counts, 1)[:, None])
-
-
-def fit_topics(documents: DataFrame, topics: int = 8, sample: int = 4_000, rounds: int = 20, seed: int = 5) -> np.ndarray:
-    """Centres of ``topics`` clusters of word shares, from at most ``sample`` documents chosen by a hash of ``doc_id``."""
-    chosen = documents.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-
-    @F.arrow_udf("array<double>")
-    def shares(texts: pa.Array) -> pa.Array:
-        return pa.array(list(word_shares(utf8_values(texts), WordGroups())[1]), pa.list_(pa.float64()))
-
-    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", shares("text").alias("p"))
-    rows = found.orderBy("doc_id", "p").limit(sample).collect()  # sample rows of WORD_GROUPS numbers
-    points = np.array([r.p for r in rows]).reshape(-1, WORD_GROUPS)
-    points = points[points.any(axis=1)]
-    if not len(points):
+    each = np.frombuffer(b"".join(counts), "<u4").reshape(-1, WORD_GROUPS)
+    words = each.sum(1, dtype=np.int64)
+    return words, np.sqrt(each / np.maximum(words, 1)[:, None])
+
+
+def fit_topics(counted: DataFrame, topics: int = 8, rounds: int = 20, seed: int = 5) -> np.ndarray:
+    """Centres of ``topics`` clusters of word shares, from the ``counts`` of all rows; a hash chooses different ones to start from."""
+    counts = counted.select("counts")
+    hashed = counts.where(F.col("counts") != F.lit(bytes(4 * WORD_GROUPS))).withColumn("h", F.xxhash64(F.lit(seed), "counts"))
+    chosen = hashed.select("h").distinct().orderBy("h").limit(topics)
+    starts = hashed.join(F.broadcast(chosen), "h").groupBy("h").agg(F.first("counts").alias("counts")).orderBy("h").collect()
+    if not starts:
         return np.zeros((1, WORD_GROUPS))
-    centres = points[np.random.default_rng(seed).choice(len(points), min(topics, len(points)), replace=False)]
+    centres = word_shares([r.counts for r in starts])[1]
+    names = [f"g{k}" for k in range(WORD_GROUPS)]
+
     for _ in range(rounds):
-        own = (points @ centres.T).argmax(1)
-        sums = np.stack([points[own == k].sum(0) for k in range(len(centres))])
+        def add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                points = word_shares(batch.column(0).to_pylist())[1]
+                own, whole = (points @ centres.T).argmax(1), np.rint(points / FRACTION).astype(np.int64)
+                for k in range(len(centres)):
+                    sums[k] += whole[own == k].sum(0)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(centres)), pa.int32()), *map(pa.array, sums.T)], names=["topic", *names])
+
+        sums = np.zeros(centres.shape)
+        for row in counts.mapInArrow(add_up, ", ".join(["topic int", *(f"{n} long" for n in names)])).groupBy("topic").agg(*map(F.sum, names)).collect():
+            sums[row[0]] = row[1:]
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), centres)
+        before, centres = centres, np.where(lengths > 0, sums / np.maximum(lengths, 1), centres)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
-def topic_and_words(text: Column, centres: np.ndarray) -> Column:
+def topic_and_words(counts: Column, centres: np.ndarray) -> Column:
     """A struct of the nearest topic's number (0 without words) and the number of words."""
-    groups = WordGroups()
-
     @F.arrow_udf("topic int, words long")
-    def judge(texts: pa.Array) -> pa.Array:
-        words, points = word_shares(utf8_values(texts), groups)
+    def judge(rows: pa.Array) -> pa.Array:
+        words, points = word_shares(rows.to_pylist())
         return pa.StructArray.from_arrays([pa.array((points @ centres.T).argmax(1), pa.int32()), pa.array(words)], names=["topic", "words"])
 
-    return judge.asNondeterministic()(text)  # else each field would run it again
+    return judge.asNondeterministic()(counts)  # else each field would run it again
 
 
 @dataclass
@@ -179,19 +197,20 @@ def mix_table(documents: DataFrame, topics: int = 8) -> DataFrame:
     probability holds for them too, or 1 if their source has no words at all.  Rows that repeat
     are all sampled or none.  An empty table gives no rows.  Other columns don't take part.
     """
-    centres = fit_topics(documents, topics)
-    rows = saved(documents.select("doc_id", "source", "lang", F.xxhash64("text").alias("text_hash"),
-                                  topic_and_words(F.col("text"), centres).alias("t")).select("doc_id", "source", "lang", "text_hash", "t.*"))
+    counted = stored(documents.select("doc_id", "source", "lang", F.xxhash64("text").alias("text_hash"), count_words(F.col("text")).alias("counts")))
+    centres = fit_topics(counted, topics)
+    rows = saved(counted.withColumn("t", topic_and_words(F.col("counts"), centres)).select("doc_id", "source", "lang", "text_hash", "t.*"))
     mix = fit_mix(rows, len(centres))
     return sample_mix(rows, mix, F.col("topic"), ["doc_id", "text_hash"]).drop("text_hash")
 
 
 def mix_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
     """The sampled documents, with their own columns.  Odd rows are treated as in ``mix_table``."""
-    centres = fit_topics(documents, topics)
+    counted = stored(documents.select("source", "lang", count_words(F.col("text")).alias("counts")))
+    centres = fit_topics(counted, topics)
+    mix = fit_mix(counted.withColumn("t", topic_and_words(F.col("counts"), centres)).select("source", "lang", "t.*"), len(centres))
     name = free_name(documents.columns, "topic_and_words")
-    judged = documents.withColumn(name, topic_and_words(F.col("text"), centres))
-    mix = fit_mix(judged.select("source", "lang", f"{name}.*"), len(centres))
+    judged = documents.withColumn(name, topic_and_words(count_words(F.col("text")), centres))
     columns = [c for c in documents.columns if c.lower() not in ("probability", "sampled")]
     if len(columns) < len(documents.columns):
         raise ValueError("documents already has a column probability or sampled")
