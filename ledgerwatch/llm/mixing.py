@@ -26,7 +26,6 @@ from ledgerwatch.llm.tables import free_name, utf8_values
 WORD_GROUPS = 128
 #: Shares are added up in whole numbers of this fraction, so that sums don't depend on their order.
 FRACTION = 2.0 ** -24
-OTHER = "other"
 
 
 class WordGroups(dict):
@@ -101,24 +100,24 @@ def topic_and_words(counts: Column, centres: np.ndarray) -> Column:
 
 @dataclass
 class Mix:
-    """``sources`` has a factor for each source; ``factors[language][topic]`` times ``scale`` completes the probability."""
+    """``sources`` and ``languages`` have a factor for each of their values; ``topics`` times ``scale`` completes the probability."""
 
     sources: DataFrame
-    languages: list[str]
-    factors: np.ndarray
+    languages: DataFrame
+    topics: np.ndarray
     scale: float
 
-    def probability(self, factor: Column, language: Column, topic: Column) -> Column:
-        return F.least(F.lit(1.0), factor * self.scale * self._cell(language, topic))
 
-    def _cell(self, language: Column, topic: Column) -> Column:
-        return F.element_at(F.array(*map(F.lit, self.factors.ravel().tolist())), language_number(language, self.languages) * self.factors.shape[1] + topic + 1)
+def numbered(values: np.ndarray, number: Column) -> Column:
+    """The value at a position from 0."""
+    return F.element_at(F.array(*map(F.lit, values.tolist())), number + 1)
 
 
-def language_number(language: Column, languages: list[str]) -> Column:
-    """Position in ``languages``; the last one stands for all others and for null."""
-    return F.coalesce(F.array_position(F.array(*map(F.lit, languages[:-1])).cast("array<string>"), language), F.lit(0)).cast("int") + F.when(
-        F.array_contains(F.array(*map(F.lit, languages[:-1])).cast("array<string>"), language), -1).otherwise(len(languages) - 1)
+def with_values(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the other columns of ``table``, null where it lacks the key; a null key is a value like others."""
+    own = free_name([*rows.columns, *table.columns], "own_key")
+    table = table.withColumnRenamed(key, own)
+    return rows.join(table, rows[key].eqNullSafe(table[own]), "left").drop(own)
 
 
 def tempered(totals: np.ndarray, power: float) -> np.ndarray:
@@ -128,47 +127,44 @@ def tempered(totals: np.ndarray, power: float) -> np.ndarray:
 
 
 def fit_mix(words: DataFrame, n_topics: int, source_power: float = 0.7, language_power: float = 0.7, topic_power: float = 0.7,
-            most_languages: int = 50, taken_whole: float = 0.05, tolerance: float = 1e-3, most_sweeps: int = 30) -> Mix:
+            taken_whole: float = 0.05, tolerance: float = 1e-3, language_tolerance: float = 0.01, most_sweeps: int = 30) -> Mix:
     """Factors that bring ``words(source, lang, topic, words)`` to target shares.
 
-    Each target share is in proportion to the present share to the given power.  Sources are
-    unbounded and stay in Spark; languages and topics are few.  Languages after the
-    ``most_languages`` with most words share one target.  Probabilities are as large as they
-    can be while cells with at most ``taken_whole`` of the weighted words would need more than 1.
+    Each target share is in proportion to the present share to the given power.  Sources and
+    languages are unbounded and stay in Spark; topics are few.  Shares are met to within
+    ``tolerance``, and those of languages, which can be small, also to within
+    ``language_tolerance`` of themselves.  Probabilities are as large as they can be while cells
+    with at most ``taken_whole`` of the weighted words would need more than 1.
     """
-    top = words.where("lang IS NOT NULL").groupBy("lang").agg(F.sum("words").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
-    languages = [*sorted(r.lang for r in top.collect()), OTHER]
-    cells = saved(words.groupBy("source", (language_number(F.col("lang"), languages) * n_topics + F.col("topic")).alias("cell"))
-                  .agg(F.sum("words").cast("double").alias("n")).where("n > 0"))
+    cells = saved(words.groupBy("source", "lang", "topic").agg(F.sum("words").cast("double").alias("n")).where("n > 0"))
     sources = cells.groupBy("source").agg(F.pow(F.sum("n"), F.lit(source_power)).alias("target"))
-    cells = saved(cells.join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
-    shape, present = (len(languages), n_topics), np.zeros(len(languages) * n_topics)
-    for row in cells.groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        present[row.cell] = row.n
-    present = present.reshape(shape)
-    by_language, by_topic = tempered(present.sum(1), language_power), tempered(present.sum(0), topic_power)
-    all_sources = sources.agg(F.sum("target")).first()[0] or 1.0
-    factors = np.ones(shape)
+    languages = stored(cells.groupBy("lang").agg(F.pow(F.sum("n"), F.lit(language_power)).alias("share")).withColumn("language_factor", F.lit(1.0)))
+    all_sources, all_languages = (t.agg(F.sum(c)).first()[0] or 1.0 for t, c in ((sources, "target"), (languages, "share")))
+    languages = languages.withColumn("share", F.col("share") / all_languages)
+    cells = saved(with_values(cells, sources, "source"))
+    present, topics = np.zeros(n_topics), np.ones(n_topics)
+    for row in cells.groupBy("topic").agg(F.sum("n").alias("n")).collect():
+        present[row.topic] = row.n
+    by_topic = tempered(present, topic_power)
 
     def fitted() -> DataFrame:
-        """Cells with the source factors that meet the sources' targets under the present ``factors``."""
-        own = F.element_at(F.array(*map(F.lit, factors.ravel().tolist())), F.col("cell") + 1)
+        """Cells with the source factors that meet the sources' targets under the present other factors."""
+        own = F.col("language_factor") * numbered(topics, F.col("topic"))
         total = F.sum(F.col("n") * own).over(Window.partitionBy("source"))  # a row for each language and topic
-        return cells.withColumn("factor", F.col("target") / all_sources / total).withColumn("weight", F.col("factor") * own)
+        return with_values(cells, languages, "lang").withColumn("factor", F.col("target") / all_sources / total).withColumn("weight", F.col("factor") * own)
 
+    each = [F.col(f"topic_{k}") for k in range(n_topics)]
     for _ in range(most_sweeps):
-        sums = np.zeros(factors.size)
-        for row in fitted().groupBy("cell").agg(F.sum(F.col("n") * F.col("factor")).alias("n")).collect():
-            sums[row.cell] = row.n
-        sums = sums.reshape(shape)
-        error = max(np.abs((sums * factors).sum(1) - by_language).max(), np.abs((sums * factors).sum(0) - by_topic).max())
-        if error < tolerance or not sums.any():
+        in_topic = [F.sum(F.when(F.col("topic") == k, F.col("n") * F.col("factor")).otherwise(0.0)).alias(f"topic_{k}") for k in range(n_topics)]
+        sums = stored(fitted().groupBy("lang").agg(F.first("share").alias("share"), F.first("language_factor").alias("language_factor"), *in_topic))
+        weighted = sum((c * float(t) for c, t in zip(each, topics)), F.lit(0.0))
+        off, better = F.abs(F.col("language_factor") * weighted - F.col("share")), F.col("share") / weighted
+        far, far_of_own, *have = sums.agg(F.max(off), F.max(off / F.col("share")), *[F.sum(f * c) for f in (F.col("language_factor"), better) for c in each]).first()
+        if far is None or max(far, np.abs(np.array(have[:n_topics]) * topics - by_topic).max()) < tolerance and far_of_own < language_tolerance:
             break
-        for _ in range(50):
-            for axis, target in ((1, by_language), (0, by_topic)):
-                have = (sums * factors).sum(axis)
-                factors = factors * np.expand_dims(np.where(have > 0, target / np.maximum(have, 1e-300), 1), axis)
-    done = fitted()
+        languages, have = sums.select("lang", "share", better.alias("language_factor")), np.array(have[n_topics:])
+        topics = np.where(have > 0, by_topic / np.maximum(have, 1e-300), 1)
+    done = saved(fitted())
     steps = done.groupBy(F.floor(F.log2("weight") * 8).alias("step")).agg(F.sum(F.col("n") * F.col("weight")).alias("n")).orderBy(F.desc("step")).collect()
     over, scale = 0.0, 1.0
     for row in steps:  # from the largest weights down
@@ -176,25 +172,27 @@ def fit_mix(words: DataFrame, n_topics: int, source_power: float = 0.7, language
         scale = 2.0 ** (-(row.step + 1) / 8)
         if over > taken_whole:
             break
-    return Mix(done.select("source", "factor").groupBy("source").agg(F.first("factor").alias("factor")), languages, factors, scale)
+    return Mix(stored(done.groupBy("source").agg(F.first("factor").alias("factor"))),
+               stored(languages.select("lang", F.col("language_factor").alias("factor"))), topics, scale)
 
 
 def sample_mix(rows: DataFrame, mix: Mix, topic: Column, chance: list[str], seed: int = 3) -> DataFrame:
     """``rows`` with columns ``probability`` and ``sampled``; a hash of the ``chance`` columns decides, so reruns agree."""
-    source, factor = free_name(rows.columns, "mix_source"), free_name(rows.columns, "mix_factor")
-    factors = mix.sources.select(F.col("source").alias(source), F.col("factor").alias(factor))
-    probability = F.coalesce(mix.probability(F.col(factor), F.col("lang"), topic), F.lit(1.0))
+    by_source, by_language = free_name(rows.columns, "source_factor"), free_name(rows.columns, "language_factor")
+    joined = with_values(rows, mix.sources.withColumnRenamed("factor", by_source), "source")
+    joined = with_values(joined, mix.languages.withColumnRenamed("factor", by_language), "lang")
+    weight = F.col(by_source) * F.col(by_language) * numbered(mix.topics, topic)
     draw = F.pmod(F.xxhash64(F.lit(seed), *chance), F.lit(1 << 53)) / float(1 << 53)
-    return rows.join(factors, rows["source"].eqNullSafe(F.col(source)), "left").withColumn("probability", probability).withColumn(
-        "sampled", draw < F.col("probability")).drop(source, factor)
+    return joined.withColumn("probability", F.coalesce(F.least(F.lit(1.0), weight * mix.scale), F.lit(1.0))).withColumn(
+        "sampled", draw < F.col("probability")).drop(by_source, by_language)
 
 
 def mix_table(documents: DataFrame, topics: int = 8) -> DataFrame:
     """``doc_id, source, lang, topic, words, probability, sampled`` for each document.
 
-    A null source counts as a source of its own, a null language as one of the others.  Texts
-    without words, null ones included, don't count in any share and have topic 0; their cell's
-    probability holds for them too, or 1 if their source has no words at all.  Rows that repeat
+    A null source counts as a source of its own, and so does a null language.  Texts without
+    words, null ones included, don't count in any share and have topic 0; their cell's probability
+    holds for them too, or 1 if their source or language has no words at all.  Rows that repeat
     are all sampled or none.  An empty table gives no rows.  Other columns don't take part.
     """
     counted = stored(documents.select("doc_id", "source", "lang", F.xxhash64("text").alias("text_hash"), count_words(F.col("text")).alias("counts")))
