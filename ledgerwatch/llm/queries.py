@@ -11,16 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import licenses, mixing, neighbours, packing, quality, repeats, secrets, sharding, similar, token_index
+from ledgerwatch.llm import (alignment, copies, licenses, mixing, neighbours, packing, quality, repeats, secrets, sharding, similar,
+                             token_index)
 from ledgerwatch.llm.tables import read_table
 from ledgerwatch.session import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
     """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
                         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of each document, and which row of the group stays."""
+    return copies.exact_copies(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    return alignment.link_counts(read_table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(OTHER_TOKENIZER_FILE))
