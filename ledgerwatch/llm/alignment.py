@@ -28,7 +28,7 @@ from ledgerwatch.llm.tables import slices
 #: Text up to the next space or line break that follows something else than white space.
 PART = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Parts whose alignment a Python process remembers, and the longest of them.
-PARTS_KEPT, LONGEST_KEPT = 300_000, 64
+PARTS_KEPT, LONGEST_KEPT = 500_000, 64
 #: Pairs of ids whose document counts every task holds.
 PAIRS_HELD = 500_000
 
@@ -67,45 +67,70 @@ class Aligner:
         self.second_bytes = [bytes([int(model.id_to_piece(k)[3:5], 16)]) if model.is_byte(k) else model.id_to_piece(k).replace("▁", " ").encode()
                              for k in range(model.get_piece_size())]
         self.pair_type = np.min_scalar_type(len(self.first_bytes) * len(self.second_bytes)).newbyteorder("<")
+        self.first_sizes, self.second_sizes = (np.array([*map(len, known)]) for known in (self.first_bytes, self.second_bytes))
+        # Each id written out twice: inside its group, and as the group's last one of its tokenizer.
+        self.written = [f"{k}{mark}".encode() for known, end in ((self.first_bytes, "|"), (self.second_bytes, ";"))
+                        for k in range(len(known)) for mark in (",", end)]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[bytes] = []
         self.pairs: list[bytes] = []
-        self.times: list[bytes] = []
         self.counts = np.zeros((1024, 4), np.int64)
 
     def learn(self, parts: list[str]) -> None:
-        """Aligns new parts.  A part whose tokens don't give its bytes again gets -1 in its counts."""
-        first = [e.ids for e in self.first.encode_batch_fast(parts, add_special_tokens=False)]
-        second = self.second.encode(["a" + p for p in parts], num_threads=1)  # the model adds a space to what begins a text
-        for part, a, b in zip(parts, first, second):
-            number = self.known[part] = len(self.groups)
-            if number == len(self.counts):
-                self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-            groups, pairs, times, self.counts[number] = self.align(part.encode(), a, b[1:])
-            self.groups.append(groups)
-            self.pairs.append(pairs)
-            self.times.append(times)
-
-    def align(self, part: bytes, a: list[int], b: list[int]) -> tuple[bytes, bytes, bytes, tuple[int, int, int, int]]:
-        """(groups written out, linked pairs, how often each, (ids, ids, groups, links)) of one part."""
-        first, second = [self.first_bytes[k] for k in a], [self.second_bytes[k] for k in b]
-        if b"".join(first) != part or b"".join(second) != part:
-            return b"", b"", b"", (-1, -1, -1, -1)
-        ends = [dict(zip(np.cumsum([len(t) for t in tokens]).tolist(), range(1, len(tokens) + 1))) for tokens in (first, second)]
-        written, pairs, times, links, i, j = [], [], [], 0, 0, 0
-        for end in sorted(ends[0].keys() & ends[1].keys()):
-            own, other = a[i:ends[0][end]], b[j:ends[1][end]]
-            i, j = ends[0][end], ends[1][end]
-            written.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            links += len(own) * len(other)
-            (x, n), (y, m) = (np.unique(ids, return_counts=True) for ids in (own, other)) if len(own) * len(other) > 1 else ((np.array(own), np.ones(1, int)), (np.array(other), np.ones(1, int)))
-            pairs.append((x[:, None] * len(self.second_bytes) + y).ravel())
-            times.append((n[:, None] * m).ravel())
-        return (";".join(written).encode(), np.concatenate(pairs).astype(self.pair_type).tobytes(),
-                np.concatenate(times).astype("<u4").tobytes(), (len(a), len(b), len(written), links))
+        """Aligns new parts, as one text where they keep apart.  A part whose tokens don't give its bytes again gets -1 in its counts."""
+        last = [p for p in parts if p[-1].isspace()]  # the end of a text; a tokenizer could join it with the next part
+        for some in [[p for p in parts if not p[-1].isspace()], *([p] for p in last)]:
+            if some:
+                self.align(some)
+                self.known.update(zip(some, range(len(self.groups) - len(some), len(self.groups))))
+
+    def keep(self, groups: list[bytes], pairs: list[bytes], counts: np.ndarray) -> None:
+        while len(self.groups) + len(groups) > len(self.counts):
+            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
+        self.counts[len(self.groups):len(self.groups) + len(groups)] = counts
+        self.groups += groups
+        self.pairs += pairs
+
+    def align(self, parts: list[str]) -> None:
+        """Keeps the groups of each part.  The parts are one text here, in which all their ends are common."""
+        joined = "".join(parts)
+        a = np.array(self.first.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
+        b = np.array(self.second.encode("a" + joined)[1:])  # the model adds a space to what begins a text
+        text, ends = joined.encode(), np.cumsum([len(p.encode()) for p in parts])
+        index = [dict(zip(np.cumsum(sizes[ids]).tolist(), range(1, len(ids) + 1))) for sizes, ids in ((self.first_sizes, a), (self.second_sizes, b))]
+        common = sorted(index[0].keys() & index[1].keys())
+        if any(b"".join(map(known.__getitem__, ids)) != text for known, ids in ((self.first_bytes, a.tolist()), (self.second_bytes, b.tolist()))) \
+                or not set(ends.tolist()).issubset(common):
+            if len(parts) == 1:
+                return self.keep([b""], [b""], np.full((1, 4), -1))
+            half = len(parts) // 2
+            self.align(parts[:half])
+            return self.align(parts[half:])
+
+        cuts = [np.array([own[end] for end in common]) for own in index]
+        begins = [np.concatenate([[0], cut[:-1]]) for cut in cuts]
+        sizes = [cut - begin for cut, begin in zip(cuts, begins)]
+        links = sizes[0] * sizes[1]
+        group = np.repeat(np.arange(len(common)), links)
+        number = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+        pairs = (a[begins[0][group] + number // sizes[1][group]] * len(self.second_bytes) + b[begins[1][group] + number % sizes[1][group]]).astype(self.pair_type).tobytes()
+
+        # A group's ids stand behind all ids of earlier groups, those of the first tokenizer ahead.
+        order, a, b = np.empty(len(a) + len(b), np.int64), 2 * a, 2 * (b + len(self.first_bytes))
+        a[cuts[0] - 1] += 1
+        b[cuts[1] - 1] += 1
+        order[np.arange(len(a)) + np.repeat(begins[1], sizes[0])] = a
+        order[np.arange(len(b)) + np.repeat(cuts[0], sizes[1])] = b
+        written = [*map(self.written.__getitem__, order.tolist())]
+
+        last = np.searchsorted(common, ends) + 1
+        totals = np.stack([cuts[0][last - 1], cuts[1][last - 1], last, np.cumsum(links)[last - 1]], 1)
+        at, width = [0, *(totals[:, 0] + totals[:, 1]).tolist()], self.pair_type.itemsize
+        of = [0, *(width * totals[:, 3]).tolist()]
+        self.keep([b"".join(written[i:j])[:-1] for i, j in zip(at, at[1:])], [pairs[i:j] for i, j in zip(of, of[1:])], np.diff(totals, axis=0, prepend=0))
 
     def align_all(self, texts: list[str | None]) -> Iterator[tuple]:
         """(ids, ids, groups, links, groups written out, different pairs, how often each) of each text with a space ahead."""
@@ -121,14 +146,12 @@ class Aligner:
             if not own or counts[:, 0].min() < 0:
                 yield 0, 0, 0, 0, b"", b"", b""
                 continue
-            pairs, times = (np.frombuffer(b"".join([held[k] for k in numbers]), kind) for held, kind in ((self.pairs, self.pair_type), (self.times, "<u4")))
-            pairs, own_pair = np.unique(pairs, return_inverse=True)
-            times = np.bincount(own_pair, times).astype("<u4")
-            yield *counts.sum(0).tolist(), b";".join([self.groups[k] for k in numbers]), pairs.tobytes(), times.tobytes()
+            pairs, times = np.unique(np.frombuffer(b"".join([self.pairs[k] for k in numbers]), self.pair_type), return_counts=True)
+            yield *counts.sum(0).tolist(), b";".join([self.groups[k] for k in numbers]), pairs.tobytes(), times.astype("<u4").tobytes()
         for part in new:
             if len(part) > LONGEST_KEPT:
                 k = self.known.pop(part)
-                self.groups[k] = self.pairs[k] = self.times[k] = b""
+                self.groups[k] = self.pairs[k] = b""
 
 
 ALIGNED = pa.schema([
