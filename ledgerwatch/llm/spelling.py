@@ -34,7 +34,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 #: Each byte of a Latin-1 text: A-Z in lower case, other letters as they are, the rest as a space.
 LOWERED = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
 #: Different words that a task counts before it passes them on.
-WORDS_HELD = 1_000_000
+WORDS_HELD = 200_000
 #: Letters in the shortest and the longest gram; a word's begin and end count as letters.
 SHORTEST, LONGEST = 3, 12
 #: Cells of the gram dictionary, as a power of two.
@@ -43,8 +43,8 @@ CELL_BITS = 20
 WORDS_COUNTED = 1_000_000
 #: Words in a list whose pairs are compared directly.
 LONG_LIST = 500
-#: Pairs compared at once.
-PAIRS = 200_000
+#: Rows of lists that a task holds at once, and pairs compared at once.
+ROWS_HELD, PAIRS = 50_000, 100_000
 
 
 def count_words(documents: DataFrame, shortest: int, fewest: int) -> DataFrame:
@@ -247,7 +247,7 @@ def near_words(lists: DataFrame, long_list: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows >= 200_000:  # the last list may go on
+            if rows >= ROWS_HELD:  # the last list may go on
                 table = pa.Table.from_batches(held)
                 numbers = table.column("list").to_numpy()
                 whole = int(np.flatnonzero(numbers != numbers[-1])[-1]) + 1 if numbers[0] != numbers[-1] else 0
