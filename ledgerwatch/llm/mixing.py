@@ -100,12 +100,18 @@ def topic_and_words(counts: Column, centres: np.ndarray) -> Column:
 
 @dataclass
 class Mix:
-    """``sources`` and ``languages`` have a factor for each of their values; ``topics`` times ``scale`` completes the probability."""
+    """``sources`` and ``languages`` have a factor for each of their values; ``topics`` times ``scale`` completes the probability.
+
+    No product of factors counts for more than ``highest``.  ``shares(kind, name, target, reached)`` tells how close each
+    source, language and topic comes to its target; some can't be met if they contradict each other.
+    """
 
     sources: DataFrame
     languages: DataFrame
     topics: np.ndarray
     scale: float
+    highest: float
+    shares: DataFrame
 
 
 def numbered(values: np.ndarray, number: Column) -> Column:
@@ -127,43 +133,54 @@ def tempered(totals: np.ndarray, power: float) -> np.ndarray:
 
 
 def fit_mix(words: DataFrame, n_topics: int, source_power: float = 0.7, language_power: float = 0.7, topic_power: float = 0.7,
-            taken_whole: float = 0.05, tolerance: float = 1e-3, language_tolerance: float = 0.01, most_sweeps: int = 30) -> Mix:
+            most_times: float = 8.0, taken_whole: float = 0.05, tolerance: float = 1e-3, language_tolerance: float = 0.01, most_sweeps: int = 30) -> Mix:
     """Factors that bring ``words(source, lang, topic, words)`` to target shares.
 
     Each target share is in proportion to the present share to the given power.  Sources and
     languages are unbounded and stay in Spark; topics are few.  Shares are met to within
     ``tolerance``, and those of languages, which can be small, also to within
-    ``language_tolerance`` of themselves.  Probabilities are as large as they can be while cells
-    with at most ``taken_whole`` of the weighted words would need more than 1.
+    ``language_tolerance`` of themselves.
+
+    No combination's share grows to more than ``most_times`` its present one, so targets that
+    contradict each other can't blow up a rare combination at the cost of all others.  They are
+    then missed, and sweeps end when they bring nothing more.  Probabilities are as large as they
+    can be while cells with at most ``taken_whole`` of the weighted words would need more than 1.
     """
     cells = saved(words.groupBy("source", "lang", "topic").agg(F.sum("words").cast("double").alias("n")).where("n > 0"))
     sources = cells.groupBy("source").agg(F.pow(F.sum("n"), F.lit(source_power)).alias("target"))
     languages = stored(cells.groupBy("lang").agg(F.pow(F.sum("n"), F.lit(language_power)).alias("share")).withColumn("language_factor", F.lit(1.0)))
     all_sources, all_languages = (t.agg(F.sum(c)).first()[0] or 1.0 for t, c in ((sources, "target"), (languages, "share")))
     languages = languages.withColumn("share", F.col("share") / all_languages)
-    cells = saved(with_values(cells, sources, "source"))
+    cells = saved(with_values(cells, sources.withColumn("target", F.col("target") / all_sources), "source"))
     present, topics = np.zeros(n_topics), np.ones(n_topics)
     for row in cells.groupBy("topic").agg(F.sum("n").alias("n")).collect():
         present[row.topic] = row.n
-    by_topic = tempered(present, topic_power)
+    by_topic, highest = tempered(present, topic_power), most_times / max(present.sum(), 1)
 
     def fitted() -> DataFrame:
-        """Cells with the source factors that meet the sources' targets under the present other factors."""
-        own = F.col("language_factor") * numbered(topics, F.col("topic"))
-        total = F.sum(F.col("n") * own).over(Window.partitionBy("source"))  # a row for each language and topic
-        return with_values(cells, languages, "lang").withColumn("factor", F.col("target") / all_sources / total).withColumn("weight", F.col("factor") * own)
-
-    each = [F.col(f"topic_{k}") for k in range(n_topics)]
+        """Cells with the source factors that bring the sources to their targets under the present other factors."""
+        own, rows = F.col("language_factor") * numbered(topics, F.col("topic")), with_values(cells, languages, "lang")
+        in_source, factor = Window.partitionBy("source"), F.lit(1.0)  # a row for each language and topic
+        for step in range(3):  # what the highest weight holds back goes to the source's other cells
+            weight = F.least(F.col("factor") * own, F.lit(highest)) if step else own
+            rows = rows.withColumn("factor", factor * F.col("target") / F.sum(F.col("n") * weight).over(in_source))
+            factor = F.col("factor")
+        return rows.withColumn("weight", F.least(factor * own, F.lit(highest)))
+
+    each, missed = [F.col(f"topic_{k}") for k in range(n_topics)], np.inf
     for _ in range(most_sweeps):
-        in_topic = [F.sum(F.when(F.col("topic") == k, F.col("n") * F.col("factor")).otherwise(0.0)).alias(f"topic_{k}") for k in range(n_topics)]
+        in_topic = [F.sum(F.when(F.col("topic") == k, F.col("n") * F.col("weight")).otherwise(0.0)).alias(f"topic_{k}") for k in range(n_topics)]
         sums = stored(fitted().groupBy("lang").agg(F.first("share").alias("share"), F.first("language_factor").alias("language_factor"), *in_topic))
-        weighted = sum((c * float(t) for c, t in zip(each, topics)), F.lit(0.0))
-        off, better = F.abs(F.col("language_factor") * weighted - F.col("share")), F.col("share") / weighted
-        far, far_of_own, *have = sums.agg(F.max(off), F.max(off / F.col("share")), *[F.sum(f * c) for f in (F.col("language_factor"), better) for c in each]).first()
-        if far is None or max(far, np.abs(np.array(have[:n_topics]) * topics - by_topic).max()) < tolerance and far_of_own < language_tolerance:
+        reached = sum(each, F.lit(0.0))
+        off, better = F.abs(reached - F.col("share")), F.col("share") / reached
+        far, far_of_own, *have = sums.agg(F.max(off), F.max(off / F.col("share")), *[F.sum(f * c) for f in (F.lit(1.0), better) for c in each]).first()
+        if far is None:
+            break
+        before, missed = missed, max(far, np.abs(np.array(have[:n_topics]) - by_topic).max())
+        if missed < tolerance and far_of_own < language_tolerance or missed >= tolerance and missed > 0.98 * before:
             break
-        languages, have = sums.select("lang", "share", better.alias("language_factor")), np.array(have[n_topics:])
-        topics = np.where(have > 0, by_topic / np.maximum(have, 1e-300), 1)
+        languages, have = sums.select("lang", "share", (F.col("language_factor") * better).alias("language_factor")), np.array(have[n_topics:])
+        topics = topics * np.where(have > 0, by_topic / np.maximum(have, 1e-300), 1)
     done = saved(fitted())
     steps = done.groupBy(F.floor(F.log2("weight") * 8).alias("step")).agg(F.sum(F.col("n") * F.col("weight")).alias("n")).orderBy(F.desc("step")).collect()
     over, scale = 0.0, 1.0
@@ -172,19 +189,22 @@ def fit_mix(words: DataFrame, n_topics: int, source_power: float = 0.7, language
         scale = 2.0 ** (-(row.step + 1) / 8)
         if over > taken_whole:
             break
+    reached, topic = F.sum(F.col("n") * F.col("weight")).alias("reached"), numbered(by_topic, F.col("topic"))
+    shares = [done.groupBy(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("name")).agg(F.first(target).alias("target"), reached)
+              for kind, name, target in (("source", "source", F.col("target")), ("language", "lang", F.col("share")), ("topic", "topic", topic))]
     return Mix(stored(done.groupBy("source").agg(F.first("factor").alias("factor"))),
-               stored(languages.select("lang", F.col("language_factor").alias("factor"))), topics, scale)
+               stored(languages.select("lang", F.col("language_factor").alias("factor"))), topics, scale, highest, shares[0].union(shares[1]).union(shares[2]))
 
 
-def sample_mix(rows: DataFrame, mix: Mix, topic: Column, chance: list[str], seed: int = 3) -> DataFrame:
+def sample_mix(rows: DataFrame, mix: Mix, topic: Column, chance: list[str], seed: int = 3, probability: str = "probability", sampled: str = "sampled") -> DataFrame:
     """``rows`` with columns ``probability`` and ``sampled``; a hash of the ``chance`` columns decides, so reruns agree."""
     by_source, by_language = free_name(rows.columns, "source_factor"), free_name(rows.columns, "language_factor")
     joined = with_values(rows, mix.sources.withColumnRenamed("factor", by_source), "source")
     joined = with_values(joined, mix.languages.withColumnRenamed("factor", by_language), "lang")
     weight = F.col(by_source) * F.col(by_language) * numbered(mix.topics, topic)
+    known = F.when(weight.isNotNull(), F.least(F.lit(1.0), F.least(weight, F.lit(mix.highest)) * mix.scale)).otherwise(1.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), *chance), F.lit(1 << 53)) / float(1 << 53)
-    return joined.withColumn("probability", F.coalesce(F.least(F.lit(1.0), weight * mix.scale), F.lit(1.0))).withColumn(
-        "sampled", draw < F.col("probability")).drop(by_source, by_language)
+    return joined.withColumn(probability, known).withColumn(sampled, draw < F.col(probability)).drop(by_source, by_language)
 
 
 def mix_table(documents: DataFrame, topics: int = 8) -> DataFrame:
@@ -209,9 +229,7 @@ def mix_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
     mix = fit_mix(counted.withColumn("t", topic_and_words(F.col("counts"), centres)).select("source", "lang", "t.*"), len(centres))
     name = free_name(documents.columns, "topic_and_words")
     judged = documents.withColumn(name, topic_and_words(count_words(F.col("text")), centres))
-    columns = [c for c in documents.columns if c.lower() not in ("probability", "sampled")]
-    if len(columns) < len(documents.columns):
-        raise ValueError("documents already has a column probability or sampled")
     hashed = free_name(judged.columns, "text_hash")
     rows = judged.withColumn(hashed, F.xxhash64("text"))
-    return sample_mix(rows, mix, F.col(f"{name}.topic"), ["doc_id", hashed]).where("sampled").select(*columns)
+    names = [free_name(rows.columns, c) for c in ("probability", "sampled")]
+    return sample_mix(rows, mix, F.col(f"{name}.topic"), ["doc_id", hashed], probability=names[0], sampled=names[1]).where(names[1]).select(*documents.columns)

@@ -304,7 +304,8 @@ def first_of_each_class(documents: DataFrame, width: int = 5, percent: int = 80)
     stay = rows.where("component IS NOT NULL").groupBy("component").agg(first.alias("f")).select("f.row")
     gone = stored(rows.where("component IS NOT NULL").select("row").distinct().join(stay, "row", "left_anti"))
     name = free_name(documents.columns, "row")
-    kept = documents.withColumn(name, F.xxhash64("doc_id", "text")).join(gone.toDF(f"{name}_gone"), F.col(name) == F.col(f"{name}_gone"), "left_anti")
+    lost = free_name([*documents.columns, name], "row_gone")
+    kept = documents.withColumn(name, F.xxhash64("doc_id", "text")).join(gone.toDF(lost), F.col(name) == F.col(lost), "left_anti")
     if not rows.groupBy("row").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates([name])
     return kept.select(*documents.columns)
