@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.timeutil import MICROS_PER_DAY, epoch_micros
-from ledgerwatch.operators import checks, quarantine, reports, risk, structuring
+from ledgerwatch.operators import checks, enrich, episodes, history, numbering, quarantine, repair, reports, risk, structuring
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.exports import (
     CSV_EXPORTS,
@@ -155,6 +155,19 @@ def unknown_currency_transactions(spark: SparkSession, data_dir: str) -> DataFra
     return quarantine.unknown_currency_rows(m.ledger, m.fx, m.fx_small)
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows with repaired codes and the reason that is left; released rows are stored as ledger rows."""
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
+    repaired = _written(repair.repair_quarantined(m.tagged, m.register, m.fx, min_amount=m.params.min_amount, fx_small=m.fx_small), "repaired_rows")
+    _written(repair.released_rows(repaired), "released_rows")
+    return repaired.select("transaction_id", "ingest_seq", "account_id", "currency", "repaired_account_id", "repaired_currency", "reason", "remaining_reason")
+
+
+def missing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps in the core system's transaction numbers."""
+    return numbering.missing_numbers(ledger_load(spark, data_dir))
+
+
 # -------------------------------------------------------------- facts
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +238,41 @@ def structuring_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
     return structuring.threshold_sweep(_model(spark, data_dir).fact)
 
 
+def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every separate burst of sub-threshold payments; its payments are stored with their episode."""
+    return episodes.episodes(_written(episodes.episode_evidence(_model(spark, data_dir).fact), "structuring_evidence"))
+
+
+def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that speak against each account in the review queue, stored in order of account."""
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
+    m.checkpoint_fact()
+    files = episodes.case_files(m.fact, reports.review_queue(m.summary, m.flags))
+    return _written(files.repartitionByRange("account_id", "timestamp").sortWithinPartitions("account_id", "timestamp"), "case_files")
+
+
+# ------------------------------------------------------------ changes
+
+def priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account's compliance priority changed, month by month."""
+    return history.priority_history(_model(spark, data_dir).fact)
+
+
+def run_changes(spark: SparkSession, data_dir: str, moment: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Accounts whose priority or structuring flag changed with the deliveries since ``moment``."""
+    m = _model(spark, data_dir)
+    p = m.params
+    rows = history.clean_at_both(jobs.quarantine_checkpointed(m).tagged, moment)
+    usd = enrich.with_usd(rows, m.fx, large_threshold=p.large_threshold, high_risk=p.high_risk, keep_cents=True, fx_small=m.fx_small).checkpoint()
+
+    def run(name: str) -> tuple[DataFrame, DataFrame]:
+        own = usd.where(name)
+        return (risk.totals_to_summary(risk.account_totals(own), m.register, rate_cutoff=p.rate_cutoff, sort=False),
+                structuring.structuring_flags(own, threshold=p.large_threshold, window_days=p.window_days, min_count=p.min_count))
+
+    return history.compare_runs(run("before"), run("after"))
+
+
 # ------------------------------------------------------------ reports
 
 def jurisdiction_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,9 +390,12 @@ def fact_lookup_by_account_time(spark: SparkSession, data_dir: str,
                                 account_id: str = "ACC-100007",
                                 start: str = "2024-03-01 00:00:00",
                                 end: str = "2024-04-01 00:00:00") -> DataFrame:
-    """One account's fact rows in [start, end), read from the stored fact table."""
-    wh, run_id = _published(spark, data_dir)
-    return wh.lookup_account(account_id, start, end, run_id)
+    """One account's fact rows in [start, end), read from the stored fact table.
+
+    The table is stored for this lookup alone and isn't published, so the gate has no say in it.
+    """
+    wh = Warehouse(spark, new_run_dir(spark, "fact_lookup"))
+    return wh.lookup_account(account_id, start, end, wh.write_tables({"fact_transactions": _model(spark, data_dir).fact}))
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
@@ -406,7 +457,8 @@ def generated_transactions(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 
 def defect_injection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The standard ledger defects planted into the given ledger's payment columns."""
+    """The standard ledger defects planted into the given ledger's payment columns; the register gets its own and is stored beside."""
+    _written(defect_injection_register(spark, data_dir, seed), "defective_register")
     cols = [f.name for f in GENERATED_LEDGER_SCHEMA.fields]
     return synthetic.inject_defects(ledger_load(spark, data_dir).select(*cols), seed)
 

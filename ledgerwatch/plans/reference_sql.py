@@ -462,3 +462,126 @@ FROM summary s LEFT JOIN flags f ON f.account_id = s.account_id
 GROUP BY ALL
 ORDER BY flagged_accounts DESC, s.jurisdiction NULLS LAST, s.risk_rating NULLS LAST
 """
+
+# Payments in the window of at least one hit, with the start of the chain of windows they belong to.
+_EVIDENCE = _BASE + """,
+evidence AS (
+    SELECT w.*, (SELECT min(epoch_us(h.window_end)) FROM hits h
+                 WHERE h.account_id = w.account_id AND h.window_end >= w."timestamp") AS next_hit
+    FROM windows w
+    WHERE EXISTS (SELECT 1 FROM hits h WHERE h.account_id = w.account_id AND h.window_end >= w."timestamp"
+                  AND epoch_us(h.window_end) - epoch_us(w."timestamp") < 86400000000)
+)
+"""
+
+STRUCTURING_EPISODES_SQL = _EVIDENCE + """,
+begun AS (
+    SELECT *, CASE WHEN next_hit - lag(epoch_us("timestamp")) OVER (PARTITION BY account_id ORDER BY "timestamp") < 86400000000
+                   THEN 0 ELSE 1 END AS begins
+    FROM evidence
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY account_id ORDER BY "timestamp") AS episode FROM begun
+)
+SELECT account_id, min("timestamp") AS episode_start, max("timestamp") AS episode_end, count(*) AS payment_count,
+       CAST(sum(CAST(round_even(amount_usd * 100, 0) AS BIGINT)) AS BIGINT) / 100.0 AS total_amount_usd
+FROM numbered GROUP BY account_id, episode
+"""
+
+CASE_FILES_SQL = _EVIDENCE + """,
+queue AS (
+    SELECT account_id, max(compliance_priority) AS compliance_priority FROM summary GROUP BY account_id
+    HAVING max(compliance_priority) = 'HIGH' OR account_id IN (SELECT account_id FROM flags)
+),
+against AS (
+    SELECT f.account_id, f.transaction_id, f."timestamp", f.amount_usd, f.counterparty_country, f.is_large_transaction,
+           f.is_high_risk_counterparty, f.transaction_id IN (SELECT transaction_id FROM evidence) AS in_structuring_window
+    FROM fact f
+)
+SELECT q.account_id, q.compliance_priority, a.transaction_id, a."timestamp", a.amount_usd, a.counterparty_country,
+       a.is_large_transaction, a.is_high_risk_counterparty, a.in_structuring_window
+FROM queue q LEFT JOIN against a ON a.account_id = q.account_id
+     AND (a.is_large_transaction OR a.is_high_risk_counterparty OR a.in_structuring_window)
+"""
+
+PRIORITY_HISTORY_SQL = _BASE + """,
+monthly AS (
+    SELECT account_id, risk_rating, kyc_status, CAST(date_trunc('month', "timestamp") AS DATE) AS month, count(*) AS n,
+           count_if(is_large_transaction) AS large, count_if(is_high_risk_counterparty) AS risky
+    FROM fact WHERE "timestamp" IS NOT NULL AND account_id IS NOT NULL GROUP BY ALL
+),
+totals AS (
+    SELECT account_id, risk_rating, kyc_status, month, CAST(sum(n) OVER w AS BIGINT) AS transaction_count,
+           sum(large) OVER w AS large, sum(risky) OVER w AS risky
+    FROM monthly WINDOW w AS (PARTITION BY account_id, risk_rating, kyc_status ORDER BY month)
+),
+scored AS (
+    SELECT *, CAST((CASE WHEN risk_rating = 'HIGH' THEN 3 ELSE 0 END) + (CASE WHEN large / transaction_count >= 0.15 THEN 2 ELSE 0 END)
+              + (CASE WHEN risky / transaction_count >= 0.15 THEN 2 ELSE 0 END)
+              + (CASE WHEN kyc_status IS NOT DISTINCT FROM 'VERIFIED' THEN 0 ELSE 1 END) AS INTEGER) AS compliance_score
+    FROM totals
+),
+banded AS (
+    SELECT *, CASE WHEN compliance_score <= 0 THEN 'LOW' WHEN compliance_score <= 2 THEN 'MEDIUM' ELSE 'HIGH' END AS compliance_priority
+    FROM scored
+)
+SELECT account_id, month, transaction_count, compliance_score, compliance_priority,
+       lag(compliance_priority) OVER (PARTITION BY account_id, risk_rating, kyc_status ORDER BY month) AS previous_priority
+FROM banded
+QUALIFY previous_priority IS NULL OR previous_priority <> compliance_priority
+"""
+
+
+def _run_state(name: str, rows: str) -> str:
+    """CTEs ``<name>_summary`` and ``<name>_flags``: the shared definitions over a ledger of ``rows`` only."""
+    return (f"{name} AS MATERIALIZED (" + _BASE.replace("FROM ledger_entries", f"FROM ledger_entries WHERE {rows}")
+            + "SELECT account_id, s.compliance_priority, s.total_volume_usd, f.account_id IS NOT NULL AS flagged "
+              "FROM summary s LEFT JOIN flags f USING (account_id))")
+
+
+RUN_CHANGES_SQL = ("WITH " + _run_state("before", "received_at < TIMESTAMP '2024-12-01 00:00:00'") + ", " + _run_state("after", "true") + """
+SELECT account_id, b.compliance_priority AS priority_before, a.compliance_priority AS priority_after,
+       COALESCE(b.flagged, false) AS flagged_before, COALESCE(a.flagged, false) AS flagged_after,
+       b.total_volume_usd AS volume_before_usd, a.total_volume_usd AS volume_after_usd
+FROM before b FULL JOIN after a USING (account_id)
+WHERE b.compliance_priority IS DISTINCT FROM a.compliance_priority OR COALESCE(b.flagged, false) <> COALESCE(a.flagged, false)
+""")
+
+QUARANTINE_REPAIR_SQL = _BASE + """,
+bad AS (SELECT *, row_number() OVER () AS rid FROM tagged WHERE reason IS NOT NULL),
+repaired AS (
+    SELECT b.*,
+           CASE WHEN account_id NOT IN (SELECT account_id FROM account_register WHERE account_id IS NOT NULL)
+                 AND upper(trim(account_id, ' ')) IN (SELECT account_id FROM account_register)
+                THEN upper(trim(account_id, ' ')) ELSE account_id END AS repaired_account_id,
+           CASE WHEN currency NOT IN (SELECT currency FROM fx_rates WHERE currency IS NOT NULL)
+                 AND upper(trim(currency, ' ')) IN (SELECT currency FROM fx_rates)
+                THEN upper(trim(currency, ' ')) ELSE currency END AS repaired_currency
+    FROM bad b
+),
+judged AS (
+    SELECT *, CASE WHEN NOT EXISTS (SELECT 1 FROM account_register r WHERE r.account_id IS NOT DISTINCT FROM repaired_account_id)
+                        THEN 'orphan_account_reference'
+                   WHEN NOT EXISTS (SELECT 1 FROM fx_rates f WHERE f.currency IS NOT DISTINCT FROM repaired_currency) THEN 'unknown_currency'
+                   WHEN amount < 0.01 THEN 'non_positive_amount' END AS early
+    FROM repaired
+)
+SELECT transaction_id, ingest_seq, account_id, currency, repaired_account_id, repaired_currency, reason,
+       COALESCE(early, CASE WHEN transaction_id IN (SELECT transaction_id FROM clean)
+                              OR row_number() OVER (PARTITION BY transaction_id, early IS NULL ORDER BY ingest_seq, rid) > 1
+                            THEN 'duplicate_transaction_id' END) AS remaining_reason
+FROM judged
+"""
+
+MISSING_TRANSACTIONS_SQL = """
+WITH numbers AS (
+    SELECT CAST(substr(transaction_id, 5) AS BIGINT) AS number, min("timestamp") AS earliest, max("timestamp") AS latest
+    FROM ledger_entries WHERE regexp_full_match(transaction_id, 'TXN-[0-9]{1,18}') GROUP BY 1
+),
+steps AS (
+    SELECT *, lead(number) OVER w AS next, lead(latest) OVER w AS until FROM numbers WINDOW w AS (ORDER BY number)
+)
+SELECT number + 1 AS first_missing, next - 1 AS last_missing, next - number - 1 AS missing_count,
+       earliest AS search_from, until AS search_to
+FROM steps WHERE next > number + 1
+"""
