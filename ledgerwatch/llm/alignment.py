@@ -71,9 +71,6 @@ class Aligner:
         # Each id written out twice: inside its group, and as the group's last one of its tokenizer.
         self.written = [f"{k}{mark}".encode() for known, end in ((self.first_bytes, "|"), (self.second_bytes, ";"))
                         for k in range(len(known)) for mark in (",", end)]
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[bytes] = []
         self.pairs: list[bytes] = []
@@ -135,8 +132,7 @@ class Aligner:
     def align_all(self, texts: list[str | None]) -> Iterator[tuple]:
         """(ids, ids, groups, links, groups written out, different pairs, how often each) of each text with a space ahead."""
         parts = [PART.findall(" " + t) if t else [] for t in texts]
-        if len(self.known) > PARTS_KEPT:
-            self.forget()
+        before, full = len(self.groups), len(self.known) >= PARTS_KEPT
         new = list(set().union(*parts).difference(self.known))
         for start in range(0, len(new), 1000):
             self.learn(new[start:start + 1000])
@@ -148,6 +144,11 @@ class Aligner:
                 continue
             pairs, times = np.unique(np.frombuffer(b"".join([self.pairs[k] for k in numbers]), self.pair_type), return_counts=True)
             yield *counts.sum(0).tolist(), b";".join([self.groups[k] for k in numbers]), pairs.tobytes(), times.astype("<u4").tobytes()
+        if full:  # the parts met first are mostly the usual ones; new ones serve these texts only
+            for part in new:
+                del self.known[part]
+            del self.groups[before:], self.pairs[before:]
+            return
         for part in new:
             if len(part) > LONGEST_KEPT:
                 k = self.known.pop(part)
