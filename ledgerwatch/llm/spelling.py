@@ -123,9 +123,9 @@ def gram_dictionary(words: DataFrame) -> GramDictionary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for _, letters in by_length([w.encode("latin-1") for w in batch.column(0).to_pylist()]):
-                for _, found in gram_hashes(letters, LONGEST):
-                    counts += np.bincount(cell(found).ravel(), minlength=len(counts))
+            words = by_length([w.encode("latin-1") for w in batch.column(0).to_pylist()])
+            cells = [cell(found).ravel() for _, letters in words for _, found in gram_hashes(letters, LONGEST)]
+            counts += np.bincount(np.concatenate(cells), minlength=len(counts)) if cells else 0
         yield pa.RecordBatch.from_arrays([pa.array(range(1024), pa.int32()), pa.array([c.tobytes() for c in counts.reshape(1024, -1)])], names=["part", "counts"])
 
     def add(parts: pa.Table) -> pa.Table:
@@ -146,7 +146,7 @@ def gram_lists(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     list's ``own``; words with one letter less visit it at both positions the gram can have there.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4096):
+        for batch in batches:
             for rows, letters in by_length([w.encode("latin-1") for w in batch.column(0).to_pylist()]):
                 length = letters.shape[1] - 2
                 for own in True, False:
