@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import quarantine
-from ledgerwatch.operators.risk import RATE_CUTOFF, compliance_score, priority_band
+from ledgerwatch.operators.risk import BANDS, RATE_CUTOFF, compliance_score, priority_band
 from ledgerwatch.sources.schemas import LEDGER_COLUMNS
 from ledgerwatch.sources.tables import POSITION_COL
 
@@ -52,10 +52,16 @@ def clean_at_both(tagged: DataFrame, moment: str) -> DataFrame:
 
 
 def compare_runs(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Accounts whose priority or structuring flag differs between two runs, each given as (summary, flags)."""
+    """Accounts whose priority or structuring flag differs between two runs, each given as (summary, flags).
+
+    An account that the register repeats has one row, with its highest priority.
+    """
+    severity = F.array_position(F.array(*map(F.lit, BANDS)), F.col("compliance_priority"))
+
     def state(run: tuple[DataFrame, DataFrame], name: str) -> DataFrame:
         summary, flags = run
-        known = summary.select("account_id", F.col("compliance_priority").alias(f"priority_{name}"), F.col("total_volume_usd").alias(f"volume_{name}_usd"))
+        known = summary.groupBy("account_id").agg(F.max_by("compliance_priority", severity).alias(f"priority_{name}"),
+                                                  F.max("total_volume_usd").alias(f"volume_{name}_usd"))
         return known.join(flags.select("account_id", F.lit(True).alias(f"flagged_{name}")), "account_id", "full")
 
     flagged = [F.coalesce(f"flagged_{name}", F.lit(False)).alias(f"flagged_{name}") for name in ("before", "after")]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.timeutil import MICROS_PER_DAY, epoch_micros
-from ledgerwatch.operators import checks, enrich, episodes, history, numbering, quarantine, repair, reports, risk, structuring
+from ledgerwatch.operators import checks, enrich, episodes, history, numbering, quarantine, repair, reports, risk, source_quarantine, structuring
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.exports import (
     CSV_EXPORTS,
@@ -23,6 +23,7 @@ from ledgerwatch.plans.exports import (
     export_row_counts,
     write_exports,
 )
+from ledgerwatch.plans.exposure_store import ExposureStore
 from ledgerwatch.plans.incremental import FactStore, delivery_dates
 from ledgerwatch.plans.model import ReportingModel
 from ledgerwatch.plans.warehouse import OPEN_KYC_BY_PRIORITY_SQL, Warehouse
@@ -37,7 +38,7 @@ from ledgerwatch.sources.schemas import (
     LEDGER_SCHEMA,
     REGISTER_SCHEMA,
 )
-from ledgerwatch.sources.tables import load_sources, read_fx, read_ledger, read_register, source_paths
+from ledgerwatch.sources.tables import Sources, load_sources, read_fx, read_ledger, read_register, source_paths
 
 log = logging.getLogger(__name__)
 
@@ -283,6 +284,13 @@ def jurisdiction_exposure_approx(spark: SparkSession, data_dir: str) -> DataFram
     return reports.exposure_from_fact(_model(spark, data_dir).fact, approximate=True)
 
 
+def exposure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing three-month exposure at each month's end, answered from a stored daily table."""
+    store = ExposureStore(spark, new_run_dir(spark, "daily_exposure"))
+    store.add(_model(spark, data_dir).fact)
+    return store.trailing_months(3)
+
+
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).headline
 
@@ -419,6 +427,27 @@ def compliance_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], HEADLINE_SCHEMA)
 
 
+def published_summary(spark: SparkSession, data: str | Sources) -> DataFrame:
+    """Runs the full job and returns the account summary it publishes; no rows when the gate halts it."""
+    try:
+        run = jobs.compliance_run(spark, data, new_run_dir(spark, "compliance"))
+    except checks.ValidationFailed as failed:
+        log.error("compliance run halted: %s", failed)
+        return ReportingModel(load_sources(spark, data) if isinstance(data, str) else data).summary.limit(0)
+    return run.warehouse.table("account_summary", run.run_id)
+
+
+def source_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full job on a register and FX feed without their bad rows, which are stored with their reasons."""
+    sources = load_sources(spark, data_dir)
+    register = _written(source_quarantine.tag_register(sources.register), "tagged_register")
+    fx = _written(source_quarantine.tag_fx(sources.fx), "tagged_fx")
+    _written(register.where("reason IS NOT NULL"), "quarantined_register")
+    _written(fx.where("reason IS NOT NULL"), "quarantined_fx")
+    good = [t.where("reason IS NULL").drop("reason") for t in (register, fx)]
+    return published_summary(spark, Sources(register=good[0], ledger=sources.ledger, fx=good[1]))
+
+
 # ------------------------------------------------------ synthetic sources
 
 def sources_load_or_generate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -585,3 +585,13 @@ SELECT number + 1 AS first_missing, next - 1 AS last_missing, next - number - 1
        earliest AS search_from, until AS search_to
 FROM steps WHERE next > number + 1
 """
+
+SOURCE_QUARANTINE_RUN_SQL = """
+WITH good_register AS (
+    SELECT * FROM (SELECT DISTINCT * FROM account_register WHERE risk_rating IN ('LOW', 'MEDIUM', 'HIGH'))
+    QUALIFY count(*) OVER (PARTITION BY account_id) = 1
+),
+good_fx AS (
+    SELECT * FROM (SELECT DISTINCT * FROM fx_rates) QUALIFY count(*) OVER (PARTITION BY currency) = 1
+),
+""" + _BASE.replace("\nWITH ", "", 1).replace("account_register", "good_register").replace("fx_rates", "good_fx") + f"SELECT {_SUMMARY_COLS} FROM summary"
