@@ -25,6 +25,10 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long, ids binary")
 
 
+#: Bytes of ids that a task holds at once.
+BYTES_HELD = 96 << 20
+
+
 class TightestFit:
     """Open sequences by remaining capacity, under a segment tree of which capacities occur."""
 
@@ -79,8 +83,8 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
 
     Every id of every document, and the ``end_id`` after it, lies in exactly one piece.
     ``ids`` holds the piece's little-endian unsigned 32-bit ids if ``with_ids``, else null.
-    A task packs ``pieces_at_once`` pieces together, which bounds its memory.  Sequence ids
-    are unique over all tasks.
+    A task packs ``pieces_at_once`` pieces together, or fewer if it holds ``BYTES_HELD`` of their
+    ids, which bounds its memory.  Sequence ids are unique over all tasks.
 
     A null or empty text is a document of the end id alone.  A null ``doc_id`` stays null;
     rows that repeat are packed each.  An empty table gives no rows.  Other columns don't
@@ -89,7 +93,7 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path), end_id.to_bytes(4, "little")
-        first, pieces = TaskContext.get().partitionId() << 40, []
+        first, pieces, held = TaskContext.get().partitionId() << 40, [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal first, pieces
@@ -108,8 +112,10 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id
                     piece = ids[at:at + 4 * capacity]
                     pieces.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
                                    piece if with_ids else None))
-            if len(pieces) >= pieces_at_once:
+                held += len(ids) if with_ids else 0
+            if len(pieces) >= pieces_at_once or held >= BYTES_HELD:
                 yield from packed()
+                held = 0
         if pieces:
             yield from packed()
 
