@@ -14,12 +14,14 @@ re-aggregates the frame for every row, which is quadratic in a dense burst.
 Instead each candidate becomes two events: ``+1`` (and its cents) at t, and
 ``-1`` (minus its cents) at t + W.  The window count at t is then the running
 sum of all events with time <= t, because a candidate has entered once t
-reaches t_i and has left once t reaches t_i + W.  Running sums are computed
-per (account, time bucket) with a growing frame, and each bucket adds the
-total of the account's earlier buckets, taken from a small per-bucket
-aggregate.  Every task holds one bucket of one account, so a very busy
-account is spread over many tasks, and the work is one sort.  Several window
-lengths share the same pass by carrying one delta column per length.
+reaches t_i and has left once t reaches t_i + W.
+
+Events are dealt to time buckets at least as long as W, so a candidate leaves
+in its own bucket or in the next one.  A bucket therefore knows what was open
+when it began: the candidates that leave in it but entered before it.  Each
+(account, bucket) is summed by itself, with one shuffle and one sort, and a very
+busy account is spread over many tasks.  Several window lengths share the same
+pass by carrying one delta column per length.
 """
 
 from __future__ import annotations
@@ -30,17 +32,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents_of, cents_to_usd
-from ledgerwatch.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
+from ledgerwatch.functions.timeutil import MICROS_PER_DAY, epoch_micros
 from ledgerwatch.operators.enrich import LARGE_TRANSACTION_USD
 from ledgerwatch.sources.schemas import FLAGS_SCHEMA
 
 _T = "_t"          # event time, epoch microseconds
 _B = "_bucket"     # time bucket of the event
 _DATA = "_is_data"
+_ENTERED = "_entered"  # time bucket in which the event's candidate entered
 _CENTS = "_cents"
 
-DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
-
 
 def candidates(fact: DataFrame, threshold: float = LARGE_TRANSACTION_USD) -> DataFrame:
     """Sub-threshold payments that take part in detection."""
@@ -50,14 +51,16 @@ def candidates(fact: DataFrame, threshold: float = LARGE_TRANSACTION_USD) -> Dat
 
 
 def trailing_windows(cands: DataFrame, window_days: Sequence[int] = (1,), *,
-                     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+                     bucket_micros: int = 0,
                      with_totals: bool = True) -> DataFrame:
     """Each candidate with ``window_count_<d>`` (and ``window_cents_<d>``) per length d.
 
     ``cands`` needs ``account_id``, ``timestamp`` and ``amount_usd``; other
-    columns are carried through on the candidate rows.
+    columns are carried through on the candidate rows.  Time buckets are as long as
+    the longest window, or ``bucket_micros`` if that is longer.
     """
     lengths = [int(d) for d in window_days]
+    bucket_micros = max(bucket_micros, max(lengths) * MICROS_PER_DAY)
     carried = [c for c in cands.columns if c not in ("account_id",)]
     base = cands.withColumn(_T, epoch_micros(F.col("timestamp"))) \
         .withColumn(_CENTS, cents_of(F.col("amount_usd")))
@@ -79,37 +82,27 @@ def trailing_windows(cands: DataFrame, window_days: Sequence[int] = (1,), *,
                       *delta_fields(d, -1),
                       *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in carried])
              for d in lengths]
-    events = base.select("account_id", F.inline(F.array(entry, *exits)))
-    events = events.withColumn(_B, F.floor(F.col(_T) / F.lit(bucket_micros)).cast("bigint"))
-    # One exchange serves both the running sums and the per-bucket totals.
-    events = events.repartition("account_id", _B)
-    deltas = [f"_dn_{d}" for d in lengths] + ([f"_dc_{d}" for d in lengths] if with_totals else [])
-
-    # Totals of each (account, bucket) and of all earlier buckets of the account.
-    per_bucket = events.groupBy("account_id", _B).agg(*[F.sum(c).alias(c) for c in deltas])
-    earlier = Window.partitionBy("account_id").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        F.col("account_id").alias("_off_account"), F.col(_B).alias("_off_bucket"),
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off{c}") for c in deltas])
-
+    bucket = F.floor(F.col(_T) / F.lit(bucket_micros)).cast("bigint")
+    events = base.select("account_id", bucket.alias(_ENTERED), F.inline(F.array(entry, *exits))).withColumn(_B, bucket)
     # Running sums inside the bucket; RANGE includes every event at the same instant.
-    within = Window.partitionBy("account_id", _B).orderBy(_T) \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = events.select("account_id", _B, _DATA, *carried,
-                            *[F.sum(c).over(within).alias(f"_run{c}") for c in deltas])
-    data = running.filter(F.col(_DATA))
-    joined = data.join(offsets, (data["account_id"] == offsets["_off_account"])
-                       & (data[_B] == offsets["_off_bucket"]), "inner")
-    out_cols = ["account_id", *carried]
+    bucket_rows = Window.partitionBy("account_id", _B).orderBy(_T)
+    so_far = bucket_rows.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = bucket_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_window(delta: str):
+        left_open = F.sum(F.when(F.col(_ENTERED) < F.col(_B), -F.col(delta)).otherwise(0)).over(whole)
+        return F.sum(delta).over(so_far) + left_open
+
+    out_cols = []
     for d in lengths:
-        out_cols.append((F.col(f"_run_dn_{d}") + F.col(f"_off_dn_{d}")).alias(f"window_count_{d}"))
+        out_cols.append(in_window(f"_dn_{d}").alias(f"window_count_{d}"))
         if with_totals:
-            out_cols.append((F.col(f"_run_dc_{d}") + F.col(f"_off_dc_{d}")).alias(f"window_cents_{d}"))
-    return joined.select(*out_cols)
+            out_cols.append(in_window(f"_dc_{d}").alias(f"window_cents_{d}"))
+    return events.select("account_id", _DATA, *carried, *out_cols).filter(F.col(_DATA)).drop(_DATA)
 
 
 def rolling_activity(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_USD,
-                     window_days: int = 1, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                     window_days: int = 1, bucket_micros: int = 0) -> DataFrame:
     """Trailing window count and USD total at every candidate."""
     w = trailing_windows(candidates(fact, threshold), [window_days], bucket_micros=bucket_micros)
     return w.select("transaction_id", "account_id", "timestamp", "amount_usd",
@@ -120,7 +113,7 @@ def rolling_activity(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_US
 def structuring_hits(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_USD,
                      window_days: int = 1, min_count: int = 3,
                      min_total_usd: float | None = None,
-                     bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                     bucket_micros: int = 0) -> DataFrame:
     """Candidates whose window holds at least ``min_count`` candidates.
 
     With ``min_total_usd`` a hit also needs its window total to reach it.
@@ -153,7 +146,7 @@ def earliest_hit(hits: DataFrame) -> DataFrame:
 def structuring_flags(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_USD,
                       window_days: int = 1, min_count: int = 3,
                       min_total_usd: float | None = None,
-                      bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                      bucket_micros: int = 0) -> DataFrame:
     """Flagged accounts with their earliest hit; an empty typed table if none."""
     hits = structuring_hits(fact, threshold=threshold, window_days=window_days,
                             min_count=min_count, min_total_usd=min_total_usd,
@@ -165,7 +158,7 @@ def structuring_flags(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_U
 def threshold_sweep(fact: DataFrame, *, threshold: float = LARGE_TRANSACTION_USD,
                     window_days: Sequence[int] = (1, 2, 3, 7),
                     min_counts: Sequence[int] = (3, 4, 5),
-                    bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                    bucket_micros: int = 0) -> DataFrame:
     """Flagged accounts and hit rows for every (window length, minimum count)."""
     lengths = [int(d) for d in window_days]
     w = trailing_windows(candidates(fact, threshold).select("account_id", "timestamp", "amount_usd"),

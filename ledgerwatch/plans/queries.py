@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.timeutil import MICROS_PER_DAY, epoch_micros
-from ledgerwatch.operators import checks, enrich, episodes, history, numbering, quarantine, repair, reports, risk, source_quarantine, structuring
+from ledgerwatch.operators import (
+    checks,
+    clients,
+    enrich,
+    episodes,
+    history,
+    numbering,
+    quarantine,
+    repair,
+    reports,
+    restatement,
+    risk,
+    source_quarantine,
+    structuring,
+)
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.exports import (
     CSV_EXPORTS,
@@ -244,6 +258,11 @@ def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.episodes(_written(episodes.episode_evidence(_model(spark, data_dir).fact), "structuring_evidence"))
 
 
+def client_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who spread a burst over accounts, none of which shows it; the payments of each window are stored."""
+    return clients.client_flags(_written(clients.spread_payments(_model(spark, data_dir).fact), "client_structuring"))
+
+
 def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that speak against each account in the review queue, stored in order of account."""
     m = jobs.quarantine_checkpointed(_model(spark, data_dir))
@@ -259,6 +278,13 @@ def priority_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.priority_history(_model(spark, data_dir).fact)
 
 
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures at its close beside those of the whole ledger, by jurisdiction."""
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
+    return restatement.restated_months(m.tagged, m.register, m.fx, large_threshold=m.params.large_threshold,
+                                       high_risk=m.params.high_risk, fx_small=m.fx_small)
+
+
 def run_changes(spark: SparkSession, data_dir: str, moment: str = "2024-12-01 00:00:00") -> DataFrame:
     """Accounts whose priority or structuring flag changed with the deliveries since ``moment``."""
     m = _model(spark, data_dir)

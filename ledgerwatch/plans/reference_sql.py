@@ -532,6 +532,55 @@ QUALIFY previous_priority IS NULL OR previous_priority <> compliance_priority
 """
 
 
+CLIENT_STRUCTURING_SQL = _BASE + """,
+payments AS (
+    SELECT trim(regexp_replace(lower(client_name), '\\s+', ' ', 'g')) AS client_name, account_id, "timestamp", cents
+    FROM fact WHERE amount_usd < 10000 AND "timestamp" IS NOT NULL AND account_id IS NOT NULL AND trim(client_name) <> ''
+),
+per_account AS (
+    SELECT e.client_name, e."timestamp" AS window_end, p.account_id, count(*) AS n, sum(p.cents) AS cents
+    FROM (SELECT DISTINCT client_name, "timestamp" FROM payments) e JOIN payments p ON p.client_name = e.client_name
+         AND p."timestamp" <= e."timestamp" AND p."timestamp" > e."timestamp" - INTERVAL 1 DAY
+    GROUP BY ALL
+)
+SELECT client_name, window_end, count(*) AS account_count, CAST(sum(n) AS BIGINT) AS transactions_in_window,
+       sum(cents) / 100.0 AS total_amount_usd
+FROM per_account GROUP BY client_name, window_end HAVING sum(n) >= 3 AND max(n) < 3
+QUALIFY row_number() OVER (PARTITION BY client_name ORDER BY window_end) = 1
+"""
+
+# Quarantines the ledger anew for each month, with the rows delivered before its close.
+MONTH_CLOSE_RESTATEMENT_SQL = _BASE + """,
+months AS (
+    SELECT DISTINCT CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM early WHERE "timestamp" IS NOT NULL
+),
+at_close AS (
+    SELECT m.month, e.* FROM months m JOIN early e ON e.received_at < m.month + INTERVAL 1 MONTH
+    WHERE e.early_reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY m.month, e.transaction_id ORDER BY e.ingest_seq) = 1
+),
+rows_of_both AS (
+    SELECT true AS reported, account_id, currency, amount, month FROM at_close WHERE date_trunc('month', "timestamp") = month
+    UNION ALL
+    SELECT false, account_id, currency, amount, date_trunc('month', "timestamp") FROM clean WHERE "timestamp" IS NOT NULL
+),
+priced AS (
+    SELECT b.*, r.jurisdiction, CAST(round_even(b.amount * CASE WHEN isnan(f.usd_rate) THEN NULL ELSE f.usd_rate END * 100, 0) AS BIGINT) AS cents
+    FROM rows_of_both b LEFT JOIN account_register r ON b.account_id IS NOT DISTINCT FROM r.account_id
+    LEFT JOIN fx_rates f ON b.currency IS NOT DISTINCT FROM f.currency
+)
+SELECT CAST(month AS DATE) AS month, jurisdiction,
+       count_if(reported) AS reported_count, count_if(NOT reported) AS restated_count,
+       COALESCE(sum(cents) FILTER (reported), 0) / 100.0 AS reported_volume_usd,
+       COALESCE(sum(cents) FILTER (NOT reported), 0) / 100.0 AS restated_volume_usd,
+       count_if(reported AND cents >= 1000000) AS reported_large_count,
+       count_if(NOT reported AND cents >= 1000000) AS restated_large_count,
+       count(DISTINCT account_id) FILTER (reported) AS reported_account_count,
+       count(DISTINCT account_id) FILTER (NOT reported) AS restated_account_count
+FROM priced GROUP BY ALL
+"""
+
+
 def _run_state(name: str, rows: str) -> str:
     """CTEs ``<name>_summary`` and ``<name>_flags``: the shared definitions over a ledger of ``rows`` only."""
     return (f"{name} AS MATERIALIZED (" + _BASE.replace("FROM ledger_entries", f"FROM ledger_entries WHERE {rows}")
