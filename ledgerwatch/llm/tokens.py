@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -33,6 +34,16 @@ def encoder(path: str, cache_pieces: int = 1_200_000) -> "CachedEncoder":
     return _encoders[key]
 
 
+class _Pieces(dict):
+    """Ids of known pieces.  Looking up a new one gives an empty place in ``new``, to be filled before it is read."""
+
+    def __init__(self):
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, piece: str) -> bytearray:
+        return self.new.setdefault(piece, bytearray())
+
+
 class CachedEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``encode(text, add_special_tokens=False)`` does.
 
@@ -46,7 +57,7 @@ class CachedEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_pieces = cache_pieces
-        self.known: dict[str, bytes] = {}
+        self.known = _Pieces()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.opens = {first: np.zeros(max(vocabulary.values()) + 1, bool) for first in " \n"}  # ids that begin with it
@@ -61,16 +72,17 @@ class CachedEncoder:
         pieces = [PIECE.findall(t) for t in texts]
         cut = [len("".join(p)) == len(t) and not any(s in t for s in self.special) for t, p in zip(texts, pieces)]
         if len(self.known) > self.cache_pieces:
-            self.known = {}
-        new = set().union(*(p for p, ok in zip(pieces, cut) if ok)).difference(self.known)
+            self.known = _Pieces()
+        found = [list(map(self.known.__getitem__, p)) if ok else [self.whole(t)] for t, p, ok in zip(texts, pieces, cut)]
+        new, self.known.new = self.known.new, {}
         self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, p)) if ok else self.whole(t) for t, p, ok in zip(texts, pieces, cut)]
-        for piece in new:
+        for piece, place in new.items():
+            place += self.known[piece]
             if len(piece) > LONGEST_KEPT:
                 del self.known[piece]
-        return out
+        return [b"".join(f) for f in found]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: Iterable[str]) -> None:
         spaced = [p for p in new if p[0] == " " and not p.isspace()]
         bare = [p for p in new if not p[0].isspace()]
         self.known.update((p, self.whole(p)) for p in new if p.isspace())
