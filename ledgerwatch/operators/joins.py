@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import new_run_dir
+
 # Largest number of rows a side may have to be broadcast by these helpers.
 # Dimension keys beyond it are joined by shuffle instead.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -32,6 +34,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if small_enough(df, max_rows) else df
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that it is computed once and Spark knows its size when it plans joins."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def rows_by_key(table: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
     """One row per ``key`` of ``table`` with an array ``name`` of its rows: each distinct ``row`` and how often it
     occurs (``n``).  ``expand_rows`` turns the array back into rows."""

@@ -20,14 +20,13 @@ register rows) and the currency rule one join with the distinct FX currencies.
 Spark's planner broadcasts a key side whose stored size is under the broadcast
 threshold (the FX feed always is; a small register is too) and otherwise
 sort-merges it on the key, with adaptive execution splitting a hot account's
-partition.  The duplicate rule never moves whole
-ledger rows by transaction_id: the IDs that occur more than once are found by
-an aggregate over the ID column alone, and if that set is small enough to
-broadcast (checked), the winner of each repeated ID is chosen with a
-``min(struct(ingest_seq, position))`` aggregate over just those rows, which
-combines map-side even when one ID or one group of copies holds a large share
-of the ledger.  Beyond the bound the same aggregate runs for all IDs with a
-shuffle join instead.
+partition.  The duplicate rule works on narrow rows: the IDs that occur more than
+once come from an aggregate over the ID column alone, the row that stays of each
+from a ``min(struct(ingest_seq, position))`` aggregate, which combines map-side
+even when one ID or one group of copies holds a large share of the ledger.  Only
+the positions of the other rows are then joined to the ledger.  They are stored
+first, so Spark broadcasts them if they are few.  Otherwise it deals the ledger by
+position, which no hot ID can skew.
 """
 
 from __future__ import annotations
@@ -35,8 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import MAX_BROADCAST_ROWS, bounded_count, mark_known, rows_by_key, small_enough
-from ledgerwatch.session import work_dir
+from ledgerwatch.operators.joins import mark_known, rows_by_key, small_enough, stored
 from ledgerwatch.sources.schemas import ACCOUNT_CONTEXT, LEDGER_COLUMNS
 from ledgerwatch.sources.tables import POSITION_COL
 
@@ -53,7 +51,7 @@ CURRENCY_KNOWN = "_currency_known"
 ACCOUNT_ROWS = "_account_rows"
 _EARLY = "_early_reason"
 _MULTI = "_multi_id"
-_KEEP = "_keep"
+_LOSES = "_loses"
 
 
 def mark_references(ledger: DataFrame, register: DataFrame, fx: DataFrame,
@@ -86,7 +84,6 @@ def _early_reason(min_amount: float):
 def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 min_amount: float = 0.01, seen_ids: DataFrame | None = None,
                 order_by: tuple[str, ...] = ("ingest_seq",),
-                max_broadcast_ids: int = MAX_BROADCAST_ROWS,
                 fx_small: bool | None = None, keep_markers: bool = False,
                 with_accounts: bool = False) -> DataFrame:
     """The ledger with a ``reason`` column (null for clean rows).
@@ -101,8 +98,7 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
     several identical copies stays.  Without it, copies are ranked by a window
     over the repeated IDs only.
 
-    The set of repeated IDs is checkpointed once, so the ID aggregate over the
-    whole ledger runs a single time for both its size check and the join.
+    The repeated IDs and the positions of duplicates are computed and stored by this call.
     With ``keep_markers`` the ``_account_known`` and ``_currency_known``
     columns stay on the result, so that checks over the same rows need not
     repeat the reference joins.  ``with_accounts`` keeps each account's register
@@ -124,44 +120,24 @@ def tag_reasons(ledger: DataFrame, register: DataFrame, fx: DataFrame, *,
                 .withColumn(_EARLY, F.coalesce(F.col(_EARLY), F.when(F.col("_seen"), F.lit(DUPLICATE))))
                 .drop("_seen"))
 
-    work_dir(ledger.sparkSession)
-    repeated = (ledger.groupBy("transaction_id").count()
-                .filter(F.col("count") > 1).select("transaction_id")).checkpoint(eager=True)
-    broadcastable = bounded_count(repeated, max_broadcast_ids) <= max_broadcast_ids
-    order = [F.col(c) for c in order_by] + ([F.col(POSITION_COL)] if has_pos else [])
-    rank_key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-
-    if broadcastable:
-        # Mark repeated IDs first, so that only their rows take part in choosing keepers.
-        multi = F.broadcast(repeated.withColumn(_MULTI, F.lit(True))
-                            .withColumnRenamed("transaction_id", "_multi_id_key"))
-        with_multi = (ledger.join(multi, ledger["transaction_id"].eqNullSafe(multi["_multi_id_key"]), "left")
-                      .drop("_multi_id_key")
-                      .withColumn(_MULTI, F.coalesce(F.col(_MULTI), F.lit(False))))
-        marked = early(with_multi, with_accounts)
-        contenders = (marked.filter(F.col(_MULTI)) if not has_pos else
-                      early(with_multi.filter(F.col(_MULTI)))).filter(F.col(_EARLY).isNull())
-    else:
-        marked = early(ledger, with_accounts).withColumn(_MULTI, F.lit(True))
-        contenders = marked.filter(F.col(_EARLY).isNull())
-
+    repeated = stored(ledger.groupBy(F.col("transaction_id").alias("_multi_id_key")).count().where("count > 1").drop("count"), "repeated_ids")
     if has_pos:
-        keepers = (contenders.groupBy(F.col("transaction_id").alias("_keep_id"))
-                   .agg(F.min(rank_key).alias(_KEEP)))
-        if broadcastable:
-            keepers = F.broadcast(keepers)
-        tagged = marked.join(keepers, marked["transaction_id"].eqNullSafe(keepers["_keep_id"]), "left") \
-            .drop("_keep_id")
-        is_dup = (F.col(_EARLY).isNull() & F.col(_KEEP).isNotNull() & (rank_key != F.col(_KEEP)))
-        tagged = tagged.withColumn("reason", F.coalesce(F.col(_EARLY), F.when(is_dup, F.lit(DUPLICATE))))
-        tagged = tagged.drop(_KEEP)
+        narrow = ledger.select(*{c: None for c in ("transaction_id", "account_id", "currency", "amount", *order_by, POSITION_COL)})
+        narrow = narrow.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_multi_id_key")), "left_semi")
+        rank = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate((*order_by, POSITION_COL))])
+        contenders = early(narrow).where(F.col(_EARLY).isNull()).select("transaction_id", POSITION_COL, rank.alias("_rank"))
+        keepers = contenders.groupBy(F.col("transaction_id").alias("_keep_id")).agg(F.min("_rank").alias("_keep"))
+        losers = contenders.join(keepers, F.col("transaction_id").eqNullSafe(F.col("_keep_id"))).where("_rank != _keep")
+        losers = stored(losers.select(POSITION_COL, F.lit(True).alias(_LOSES)), "duplicates")
+        tagged = early(ledger.join(losers, POSITION_COL, "left"), with_accounts).withColumn(
+            "reason", F.coalesce(F.col(_EARLY), F.when(F.col(_LOSES), F.lit(DUPLICATE)))).drop(_LOSES)
     else:
-        w = Window.partitionBy("transaction_id").orderBy(*[F.col(c) for c in order_by])
-        ranked = contenders.withColumn(
-            "reason", F.when(F.row_number().over(w) > 1, F.lit(DUPLICATE)))
-        others = marked.filter(~(F.col(_MULTI) & F.col(_EARLY).isNull())) \
-            .withColumn("reason", F.col(_EARLY))
-        tagged = ranked.unionByName(others)
+        multi = repeated.withColumn(_MULTI, F.lit(True))
+        marked = early(ledger.join(multi, ledger["transaction_id"].eqNullSafe(multi["_multi_id_key"]), "left").drop("_multi_id_key"), with_accounts)
+        contends = F.col(_MULTI).isNotNull() & F.col(_EARLY).isNull()
+        w = Window.partitionBy("transaction_id").orderBy(*order_by)
+        ranked = marked.where(contends).withColumn("reason", F.when(F.row_number().over(w) > 1, F.lit(DUPLICATE)))
+        tagged = ranked.unionByName(marked.where(~contends).withColumn("reason", F.col(_EARLY)))
 
     tagged = tagged.drop(_EARLY, _MULTI)
     return tagged if keep_markers else tagged.drop(ACCOUNT_KNOWN, CURRENCY_KNOWN)

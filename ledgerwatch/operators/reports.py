@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import cents_of, cents_to_usd
-from ledgerwatch.operators.enrich import AMOUNT_CENTS, with_usd
+from ledgerwatch.operators.enrich import AMOUNT_CENTS, LARGE_TRANSACTION_USD, with_usd
 
 EXPOSURE_COLUMNS = ["jurisdiction", "account_count", "total_volume_usd", "large_transaction_count"]
 
@@ -29,14 +29,15 @@ def _exposure_order(df: DataFrame) -> DataFrame:
 
 
 def jurisdiction_exposure(clean: DataFrame, register: DataFrame, fx: DataFrame,
-                          fx_small: bool | None = None) -> DataFrame:
+                          fx_small: bool | None = None, *,
+                          large_threshold: float = LARGE_TRANSACTION_USD) -> DataFrame:
     """Exposure per account jurisdiction from clean rows, the register and FX.
 
     Equals grouping the fact table by jurisdiction: each register row of an
     account receives all of that account's clean transactions.
     """
     usd = with_usd(clean.select("account_id", "amount", "currency", "counterparty_country"),
-                   fx, keep_cents=True, fx_small=fx_small)
+                   fx, keep_cents=True, fx_small=fx_small, large_threshold=large_threshold)
     per_account = usd.groupBy("account_id").agg(
         F.sum(AMOUNT_CENTS).alias("cents"),
         F.count_if(F.col("is_large_transaction")).alias("large"))

@@ -120,7 +120,8 @@ class ReportingModel:
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return reports.jurisdiction_exposure(self.clean, self.register, self.fx, self.fx_small)
+        return reports.jurisdiction_exposure(self.clean, self.register, self.fx, self.fx_small,
+                                             large_threshold=self.params.large_threshold)
 
     @cached_property
     def headline(self) -> DataFrame:

@@ -29,6 +29,7 @@ from ledgerwatch.operators import (
     source_quarantine,
     structuring,
 )
+from ledgerwatch.operators.joins import stored
 from ledgerwatch.plans import jobs
 from ledgerwatch.plans.exports import (
     CSV_EXPORTS,
@@ -153,7 +154,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows with their reason, written and read back."""
-    return _written(_model(spark, data_dir).quarantined, "quarantined_rows")
+    return stored(_model(spark, data_dir).quarantined, "quarantined_rows")
 
 
 def quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +174,8 @@ def unknown_currency_transactions(spark: SparkSession, data_dir: str) -> DataFra
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows with repaired codes and the reason that is left; released rows are stored as ledger rows."""
     m = jobs.quarantine_checkpointed(_model(spark, data_dir))
-    repaired = _written(repair.repair_quarantined(m.tagged, m.register, m.fx, min_amount=m.params.min_amount, fx_small=m.fx_small), "repaired_rows")
-    _written(repair.released_rows(repaired), "released_rows")
+    repaired = stored(repair.repair_quarantined(m.tagged, m.register, m.fx, min_amount=m.params.min_amount, fx_small=m.fx_small), "repaired_rows")
+    stored(repair.released_rows(repaired), "released_rows")
     return repaired.select("transaction_id", "ingest_seq", "account_id", "currency", "repaired_account_id", "repaired_currency", "reason", "remaining_reason")
 
 
@@ -255,12 +256,12 @@ def structuring_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 def structuring_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every separate burst of sub-threshold payments; its payments are stored with their episode."""
-    return episodes.episodes(_written(episodes.episode_evidence(_model(spark, data_dir).fact), "structuring_evidence"))
+    return episodes.episodes(stored(episodes.episode_evidence(_model(spark, data_dir).fact), "structuring_evidence"))
 
 
 def client_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients who spread a burst over accounts, none of which shows it; the payments of each window are stored."""
-    return clients.client_flags(_written(clients.spread_payments(_model(spark, data_dir).fact), "client_structuring"))
+    return clients.client_flags(stored(clients.spread_payments(_model(spark, data_dir).fact), "client_structuring"))
 
 
 def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +269,7 @@ def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     m = jobs.quarantine_checkpointed(_model(spark, data_dir))
     m.checkpoint_fact()
     files = episodes.case_files(m.fact, reports.review_queue(m.summary, m.flags))
-    return _written(files.repartitionByRange("account_id", "timestamp").sortWithinPartitions("account_id", "timestamp"), "case_files")
+    return stored(files.repartitionByRange("account_id", "timestamp").sortWithinPartitions("account_id", "timestamp"), "case_files")
 
 
 # ------------------------------------------------------------ changes
@@ -318,7 +319,7 @@ def exposure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).headline
+    return jobs.quarantine_checkpointed(_model(spark, data_dir)).headline
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,16 +333,9 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation_controls(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
-    return _written(reports.reconciliation_controls(m.ledger, m.clean, m.quarantined, m.fact, m.summary, m.exposure),
-                    "reconciliation_controls")
-
-
-def _written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to a new folder and read back."""
-    path = new_run_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
+    return stored(reports.reconciliation_controls(m.ledger, m.clean, m.quarantined, m.fact, m.summary, m.exposure),
+                  "reconciliation_controls")
 
 
 def fx_rates_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +378,7 @@ def structuring_flags_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five exports and count the rows each reads back."""
-    m = _model(spark, data_dir)
+    m = jobs.quarantine_checkpointed(_model(spark, data_dir))
     read_back = write_exports(spark, new_run_dir(spark, "exports"), {
         "account_summary": m.summary,
         "flagged_transactions": m.flagged_transactions,
@@ -396,7 +390,7 @@ def report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_kpis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive KPIs written as one JSON object and read back."""
-    return export_json_object(spark, _model(spark, data_dir).kpis,
+    return export_json_object(spark, jobs.quarantine_checkpointed(_model(spark, data_dir)).kpis,
                               f"{new_run_dir(spark, 'exports')}/executive_kpis")
 
 
@@ -466,10 +460,10 @@ def published_summary(spark: SparkSession, data: str | Sources) -> DataFrame:
 def source_quarantine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full job on a register and FX feed without their bad rows, which are stored with their reasons."""
     sources = load_sources(spark, data_dir)
-    register = _written(source_quarantine.tag_register(sources.register), "tagged_register")
-    fx = _written(source_quarantine.tag_fx(sources.fx), "tagged_fx")
-    _written(register.where("reason IS NOT NULL"), "quarantined_register")
-    _written(fx.where("reason IS NOT NULL"), "quarantined_fx")
+    register = stored(source_quarantine.tag_register(sources.register), "tagged_register")
+    fx = stored(source_quarantine.tag_fx(sources.fx), "tagged_fx")
+    stored(register.where("reason IS NOT NULL"), "quarantined_register")
+    stored(fx.where("reason IS NOT NULL"), "quarantined_fx")
     good = [t.where("reason IS NULL").drop("reason") for t in (register, fx)]
     return published_summary(spark, Sources(register=good[0], ledger=sources.ledger, fx=good[1]))
 
@@ -513,7 +507,7 @@ def generated_transactions(spark: SparkSession, data_dir: str, seed: int = 42) -
 
 def defect_injection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The standard ledger defects planted into the given ledger's payment columns; the register gets its own and is stored beside."""
-    _written(defect_injection_register(spark, data_dir, seed), "defective_register")
+    stored(defect_injection_register(spark, data_dir, seed), "defective_register")
     cols = [f.name for f in GENERATED_LEDGER_SCHEMA.fields]
     return synthetic.inject_defects(ledger_load(spark, data_dir).select(*cols), seed)
 

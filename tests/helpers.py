@@ -6,6 +6,7 @@ All rows are invented for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from ledgerwatch.sources.schemas import FX_SCHEMA, LEDGER_SCHEMA, REGISTER_SCHEMA
 
@@ -43,3 +44,15 @@ def ledger(spark, rows):
             r.get("ingest_seq", i + 1),
         ))
     return spark.createDataFrame(out, LEDGER_SCHEMA)
+
+
+@contextmanager
+def broadcasts_up_to(spark, size: str):
+    """Plans joins as if only tables below ``size`` were small; ``-1`` broadcasts none by itself."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

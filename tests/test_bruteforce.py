@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import T0, fx, ledger, register
+from helpers import T0, broadcasts_up_to, fx, ledger, register
 from ledgerwatch.operators import quarantine
 from ledgerwatch.sources.tables import POSITION_COL
 
@@ -70,9 +70,10 @@ def test_quarantine_matches_brute_force(spark, seed):
     want = brute_force(rows, set(ACCOUNTS), {"USD", "EUR"})
     positioned = led.withColumn(POSITION_COL, F.struct(F.lit("f").alias("file"),
                                                        F.monotonically_increasing_id().alias("row")))
-    for df, bound in ((led, 1_000_000), (positioned, 1_000_000), (positioned, 0)):
-        tagged = quarantine.tag_reasons(df, reg, rates, max_broadcast_ids=bound)
-        got = Counter((r.transaction_id, r.ingest_seq, r.reason) for r in tagged.collect())
-        assert got == want
-        clean = tagged.filter(F.col("reason").isNull())
-        assert clean.select("transaction_id").distinct().count() == clean.count()
+    for df, small in ((led, "10m"), (positioned, "10m"), (positioned, "-1")):
+        with broadcasts_up_to(spark, small):
+            tagged = quarantine.tag_reasons(df, reg, rates)
+            got = Counter((r.transaction_id, r.ingest_seq, r.reason) for r in tagged.collect())
+            assert got == want
+            clean = tagged.filter(F.col("reason").isNull())
+            assert clean.select("transaction_id").distinct().count() == clean.count()

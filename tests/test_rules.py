@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import T0, fx, ledger, register
+from helpers import T0, broadcasts_up_to, fx, ledger, register
 from ledgerwatch.functions.money import round_cents
 from ledgerwatch.operators import checks, enrich, quarantine, risk, structuring
 from ledgerwatch.sources.tables import POSITION_COL
@@ -139,17 +139,21 @@ def test_identical_copies_keep_exactly_one(spark):
         assert tagged.filter(F.col("reason") == "duplicate_transaction_id").count() == 2
 
 
-def test_duplicates_judged_by_shuffle_when_repeated_ids_exceed_broadcast_bound(spark):
+def test_many_duplicates_are_joined_by_position(spark):
     reg = register(spark, [("ACC-1", "LOW", "VERIFIED")])
     led = ledger(spark, [{"transaction_id": f"T{i % 3}"} for i in range(9)])
     led = led.withColumn(POSITION_COL, F.struct(F.lit("f").alias("file"),
                                                 F.col("ingest_seq").alias("row")))
-    small = quarantine.tag_reasons(led, reg, fx(spark), max_broadcast_ids=1)
-    big = quarantine.tag_reasons(led, reg, fx(spark))
     def key(df):
         return sorted((r.ingest_seq, r.reason) for r in df.collect())
-    assert key(small) == key(big)
-    assert sum(1 for _, reason in key(big) if reason is None) == 3
+    few = key(quarantine.tag_reasons(led, reg, fx(spark)))
+    with broadcasts_up_to(spark, "-1"):
+        tagged = quarantine.tag_reasons(led, reg, fx(spark))
+        assert key(tagged) == few
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_delivery_pos" in plan
+    assert "hashpartitioning(transaction_id" not in plan and "hashpartitioning(coalesce(transaction_id" not in plan
+    assert sum(1 for _, reason in few if reason is None) == 3
 
 
 def test_register_is_never_cleaned_and_revalidation_fails(spark):
