@@ -64,7 +64,8 @@ def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in each document."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda p: p["rule"] < len(secrets.BASE_RULES))
-    counts = [F.size(F.filter("secrets", lambda p, n=n: p["rule"] == n)).cast("long").alias(f"n_{rule.kind}")
+    found_by = F.transform("secrets", lambda p: p["rule"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(found_by, n))).cast("long").alias(f"n_{rule.kind}")
               for n, rule in enumerate(secrets.BASE_RULES)]
     return found.select("doc_id", *counts, F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
                         secrets.span_list(F.col("secrets")).alias("spans"))
