@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from helpers import broadcasts_up_to, fx, ledger, register
+from pyspark.sql import functions as F
+
+from ledgerwatch.operators import enrich, joins, quarantine
 from ledgerwatch.plans import queries
 from ledgerwatch.plans.model import ReportingModel
 from ledgerwatch.sources.tables import load_sources
@@ -61,3 +65,22 @@ def test_fact_plan_splits_a_hot_account(spark, sf0001):
     assert "hashpartitioning(coalesce(currency" not in plan
     outermost = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
     assert "skew=true" in outermost
+
+
+def test_a_large_ledger_is_dealt_evenly(spark, monkeypatch):
+    accounts = ["HOT"] * 600 + [None] * 100 + [f"ACC-{n % 40}" for n in range(300)]
+    rows = ledger(spark, [{"account_id": a, "transaction_id": f"TXN-{n % 950}"} for n, a in enumerate(accounts)])
+    known = register(spark, [("HOT", "HIGH", "VERIFIED"), ("HOT", "LOW", None), (None, "LOW", "VERIFIED"), ("ACC-1", "LOW", "VERIFIED")])
+    rates = fx(spark)
+
+    def fact_rows():
+        tagged = quarantine.tag_reasons(rows, known, rates, with_accounts=True)
+        per_task = [r["count"] for r in tagged.groupBy(F.spark_partition_id()).count().collect()]
+        return sorted(map(str, enrich.compile_fact(tagged.where("reason IS NULL"), known, rates).collect())), max(per_task)
+
+    with broadcasts_up_to(spark, "-1"):
+        plain, _ = fact_rows()
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+        monkeypatch.setattr(joins, "LARGE_TABLE_ROWS", 0)
+        spread, most = fact_rows()
+    assert spread == plain and most < 400
