@@ -186,3 +186,16 @@ def test_stream_batch_replay_and_failed_attempts(spark, scratch):
     assert sorted(r.transaction_id for r in job.clean_transactions().collect()) == ["A", "B"]
     assert [(r.transaction_id, r.reason) for r in job.quarantined_rows().collect()
             if r.ingest_seq == 9] == [("A", "duplicate_transaction_id")]
+
+
+def test_stream_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
+    job = LedgerStream(spark, f"{scratch}/landing", register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark), f"{scratch}/out", f"{scratch}/ck")
+    held, update = [], job._update_flags
+
+    def look(fact, batch_id):
+        held.append(fact.storageLevel.useMemory)
+        update(fact, batch_id)
+
+    monkeypatch.setattr(job, "_update_flags", look)
+    job.process_batch(ledger(spark, [{"transaction_id": "A"}]), 0)
+    assert held == [False] and job.fact_transactions().count() == 1
