@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.tables import free_name
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words.  Spark splits there several times faster than it extracts words.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -67,7 +69,7 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     """
     if free_name(documents.columns, name) != name:
         raise ValueError(f"documents already has a column {name}")
-    words = F.coalesce(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), _strings([]))
+    words = F.coalesce(F.array_remove(F.split(F.lower("text"), GAP), ""), _strings([]))
     quoted = {label: set(split_words(text)) for label, text in notices.items()}
     known = sorted(set().union(*quoted.values()))
     held = documents.select(words.alias("w")).select(F.explode(F.array_intersect(_strings(known), "w")).alias("w"))
