@@ -15,7 +15,7 @@ from ledgerwatch.plans import jobs, queries
 from ledgerwatch.plans.incremental import FactStore, delivery_dates
 from ledgerwatch.sources.csvio import load_csv_sources, write_csv
 from ledgerwatch.sources.tables import load_sources
-from ledgerwatch.streaming.ledger_stream import LedgerStream
+from ledgerwatch.streaming.ledger_stream import LedgerStream, StreamParams
 
 
 def test_compliance_run_publishes_and_reconciles(spark, sf0001, scratch):
@@ -199,3 +199,13 @@ def test_stream_batches_are_not_held_in_memory(spark, scratch, monkeypatch):
     monkeypatch.setattr(job, "_update_flags", look)
     job.process_batch(ledger(spark, [{"transaction_id": "A"}]), 0)
     assert held == [False] and job.fact_transactions().count() == 1
+
+
+def test_stream_takes_all_landed_files_as_one_batch(spark, scratch):
+    job = LedgerStream(spark, f"{scratch}/landing", register(spark, [("ACC-1", "LOW", "VERIFIED")]), fx(spark), f"{scratch}/out", f"{scratch}/ck",
+                       StreamParams(files_per_batch=None))
+    rows = ledger(spark, [{"transaction_id": "A"}, {"transaction_id": "B"}, {"transaction_id": "A"}])
+    rows.repartition(3, "ingest_seq").write.parquet(f"{scratch}/landing/0")
+    job.run_available()
+    assert job.committed_batches() == [0]
+    assert sorted((r.transaction_id, r.ingest_seq) for r in job.clean_transactions().collect()) == [("A", 1), ("B", 2)]
