@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import T0, fx, ledger, register
-from ledgerwatch.operators import episodes, history, numbering, quarantine, repair, source_quarantine
+from helpers import T0, broadcasts_up_to, fx, ledger, register
+from ledgerwatch.operators import episodes, history, joins, numbering, quarantine, repair, source_quarantine
 from ledgerwatch.plans.exposure_store import ExposureStore
 from ledgerwatch.plans.model import ReportingModel
 from ledgerwatch.sources.csvio import load_csv_sources, write_csv
@@ -41,6 +42,22 @@ def test_episodes_match_chains_of_windows(spark):
     assert found == sorted((a, round(x, 6), round(y, 6), n, 1001 * n) for a, times in accounts.items() for x, y, n in chains(times))
 
 
+def test_a_busy_account_s_case_file_is_dealt_over_tasks(spark, monkeypatch):
+    accounts = ["BUSY"] * 600 + [f"ACC-{n % 40}" for n in range(200)]
+    fact = spark.createDataFrame([(a, f"TXN-{n}", T0 + dt.timedelta(days=3 * n), 20000.0 if n % 4 else 5.0, "US", n % 4 > 0, False) for n, a in enumerate(accounts)],
+                                 f"{FACT}, counterparty_country string, is_large_transaction boolean, is_high_risk_counterparty boolean")
+    queue = spark.createDataFrame([("BUSY", "HIGH"), ("ACC-1", "LOW"), ("ACC-0", "HIGH"), ("ACC-none", "HIGH")], "account_id string, compliance_priority string")
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "LARGE_TABLE_ROWS", 0)
+    with broadcasts_up_to(spark, "-1"):
+        files = episodes.case_files(fact, queue).withColumn("task", F.spark_partition_id()).collect()
+    priorities = {r.account_id: r.compliance_priority for r in queue.collect()}
+    due = [(a, priorities[a], f"TXN-{n}") for n, a in enumerate(accounts) if a in priorities and n % 4]
+    without = [(a, priorities[a], None) for a in priorities if a not in {d[0] for d in due}]
+    assert sorted(map(str, (tuple(r[:3]) for r in files))) == sorted(map(str, due + without))
+    assert max(Counter(r.task for r in files).values()) < 300
+
+
 def test_gaps_between_numbers(spark):
     ids = ["TXN-5", "TXN-6", "TXN-006", "TXN-9", "TXN-11", "txn-8", "TXN-8\n", "TXN-", "TXN-10x"]
     rows = ledger(spark, [{"transaction_id": t} for t in ids])
