@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import enrich, joins, quarantine
 from ledgerwatch.plans import queries
 from ledgerwatch.plans.model import ReportingModel
-from ledgerwatch.sources.tables import load_sources
+from ledgerwatch.sources.tables import POSITION_COL, load_sources
 
 PLANNED = ["clean_transactions", "fact_transactions", "account_summary", "structuring_flags",
            "jurisdiction_exposure", "validation_report", "headline_counts", "rolling_activity"]
@@ -84,3 +84,21 @@ def test_a_large_ledger_is_dealt_evenly(spark, monkeypatch):
         monkeypatch.setattr(joins, "LARGE_TABLE_ROWS", 0)
         spread, most = fact_rows()
     assert spread == plain and most < 400
+
+
+def test_a_large_ledger_is_dealt_evenly_by_position(spark, monkeypatch):
+    rows = ledger(spark, [{"transaction_id": f"TXN-{n % 600}"} for n in range(1000)]).coalesce(1).withColumn(
+        POSITION_COL, F.struct(F.lit("f").alias("file"), F.monotonically_increasing_id().alias("row")))
+    marked = joins.stored(rows.where("ingest_seq > 600").select(POSITION_COL, F.lit(True).alias("marked")), "marked")
+    spread = joins.KeySpread(25, spark.createDataFrame([], "heavy_key string, n_slices long"))
+
+    def joined():
+        found = joins.join_positions(rows, marked, spread)
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        return sorted((r.ingest_seq, r.marked) for r in found.collect()), max(per_task)
+
+    expected = [(n, True if n > 600 else None) for n in range(1, 1001)]
+    assert joined()[0] == expected
+    monkeypatch.setattr(joins, "MAX_BROADCAST_POSITIONS", 10)
+    found, most = joined()
+    assert found == expected and most < 100
