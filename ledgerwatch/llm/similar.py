@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.components import connected_components, stored
 from ledgerwatch.llm.hashing import MIX, WordHashes, mixed
 from ledgerwatch.llm.tables import free_name, slices, utf8_values
+from ledgerwatch.operators.joins import broadcast_if_small
 
 #: Coordinates of a point in the R-tree.  Points of large sets have a multiple of them.
 DIMENSIONS = 64
@@ -36,6 +37,8 @@ CLASS_RATIO = 1.5
 PAGE = 4096
 #: Shingles of all texts in one page of a family.
 PAGE_SHINGLES = 2_000_000
+#: Up to this many row hashes are sent to where the texts are, so that texts that aren't looked for stay in place.
+FEW_ROWS = 2_000_000
 
 
 def shingle_hashes(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -240,7 +243,8 @@ def _linked(documents: DataFrame, families: DataFrame, nodes: DataFrame, width:
 
     def with_texts(rows: DataFrame) -> DataFrame:
         """One text of each node; a row that the table repeats counts once."""
-        return documents.select(_row(), "text").join(rows, "row").dropDuplicates(["row"])
+        wanted = broadcast_if_small(rows.select("row").distinct(), FEW_ROWS)
+        return documents.select(_row(), "text").join(wanted, "row", "left_semi").join(rows, "row").dropDuplicates(["row"])
 
     # Each page also has the family's first node, which connects the pages of most families.
     inside = with_texts(members).withColumn("page", F.explode(F.when(F.col("node") == F.col("family"), F.sequence(F.lit(0), F.col("pages") - 1)).otherwise(
@@ -302,7 +306,7 @@ def first_of_each_class(documents: DataFrame, width: int = 5, percent: int = 80)
     rows = stored(_classified(documents, width, percent))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     stay = rows.where("component IS NOT NULL").groupBy("component").agg(first.alias("f")).select("f.row")
-    gone = stored(rows.where("component IS NOT NULL").select("row").distinct().join(stay, "row", "left_anti"))
+    gone = broadcast_if_small(stored(rows.where("component IS NOT NULL").select("row").distinct().join(stay, "row", "left_anti")), FEW_ROWS)
     name = free_name(documents.columns, "row")
     lost = free_name([*documents.columns, name], "row_gone")
     kept = documents.withColumn(name, F.xxhash64("doc_id", "text")).join(gone.toDF(lost), F.col(name) == F.col(lost), "left_anti")

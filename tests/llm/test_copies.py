@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerwatch.llm import copies
+from helpers import broadcasts_up_to
+
+from ledgerwatch.llm import copies, similar
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +50,13 @@ def test_table_compares_complete_texts():
     assert [table.add(7, t) for t in texts[:50]] == [*range(50)]  # all with one hash
     assert [table.add(n, t) for n, t in enumerate(texts[50:])] == [*range(50, 5000)]
     assert [table.find(7, t) for t in texts[:50]] == [*range(50)] and table.find(7, b"absent") == -1
+
+
+def test_dropping_a_few_near_copies_moves_no_texts(spark):
+    texts = [" ".join(f"w{n}-{k}" for k in range(40)) for n in range(30)]
+    documents = spark.createDataFrame([*enumerate(texts), (90, texts[4] + " end"), (91, texts[7])], "doc_id long, text string")
+    with broadcasts_up_to(spark, "-1"):
+        kept = similar.first_of_each_class(documents)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(30))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
